@@ -44,15 +44,28 @@ def country_totals(spark: SparkSession, tables_dir: str, as_of: dt.date = preset
     )
 
 
-def active_frame(spark: SparkSession, tables_dir: str, as_of: dt.date = presets.AS_OF) -> DataFrame:
-    """(Country, Infected): confirmed - deaths - recovered for countries in all three panels."""
-    wide, _ = wide_totals(world_panels(spark, tables_dir), [COUNTRY], [as_of])
+def active_from_totals(wide: DataFrame, as_of: dt.date) -> DataFrame:
+    """(Country, Infected) from ``wide_totals`` of the three world panels."""
     c, d, r = (F.col(total_col(m, as_of)) for m in MEASURES)
     return wide.where(present_in(MEASURES)).select(
         F.col(COUNTRY).alias("Country"), (c - d - r).alias("Infected")
     )
 
 
+def active_frame(spark: SparkSession, tables_dir: str, as_of: dt.date = presets.AS_OF) -> DataFrame:
+    """(Country, Infected): confirmed - deaths - recovered for countries in all three panels."""
+    wide, _ = wide_totals(world_panels(spark, tables_dir), [COUNTRY], [as_of])
+    return active_from_totals(wide, as_of)
+
+
+def rank_most(active: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(active, [F.desc_nulls_last("Infected"), F.asc("Country")], k)
+
+
+def rank_least(active: DataFrame, k: int = 10, above: int = 1) -> DataFrame:
+    return top_k(active.where(F.col("Infected") > above), [F.asc("Infected"), F.asc("Country")], k)
+
+
 def active_cases(spark: SparkSession, tables_dir: str, as_of: dt.date = presets.AS_OF) -> DataFrame:
     """Active cases per country on ``as_of``, most first, ties by name."""
     return active_frame(spark, tables_dir, as_of).orderBy(
@@ -63,15 +76,13 @@ def active_cases(spark: SparkSession, tables_dir: str, as_of: dt.date = presets.
 def most_active(spark: SparkSession, tables_dir: str, as_of: dt.date = presets.AS_OF,
                 k: int = 10) -> DataFrame:
     """The ``k`` countries with the most active cases."""
-    return top_k(active_frame(spark, tables_dir, as_of),
-                 [F.desc_nulls_last("Infected"), F.asc("Country")], k)
+    return rank_most(active_frame(spark, tables_dir, as_of), k)
 
 
 def least_active(spark: SparkSession, tables_dir: str, as_of: dt.date = presets.AS_OF,
                  k: int = 10, above: int = 1) -> DataFrame:
     """The ``k`` countries with the fewest active cases above ``above``."""
-    df = active_frame(spark, tables_dir, as_of).where(F.col("Infected") > above)
-    return top_k(df, [F.asc("Infected"), F.asc("Country")], k)
+    return rank_least(active_frame(spark, tables_dir, as_of), k, above)
 
 
 def outcome_ratios_by_country(spark: SparkSession, tables_dir: str,
@@ -139,9 +150,16 @@ def monthly_balance(spark: SparkSession, tables_dir: str,
     ``Progress_by_<last month>`` (NULL if any month is NULL).  Countries
     must be present in both panels.  Unordered.
     """
-    wide, dates, incs = _monthly_increment_wide(spark, tables_dir, ("confirmed", "recovered"), months)
-    nets = [(ci - ri).alias(f"{presets.month_label(d)}_rc")
-            for d, ci, ri in zip(dates, incs["confirmed"], incs["recovered"])]
+    wide, dates = wide_totals(world_panels(spark, tables_dir, ("confirmed", "recovered")),
+                              [COUNTRY], _months(months))
+    return balance_from_totals(wide, dates)
+
+
+def balance_from_totals(wide: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """``monthly_balance`` from ``wide_totals`` holding confirmed and recovered on ``dates``."""
+    c_inc = column_increments([F.col(total_col("confirmed", d)) for d in dates])
+    r_inc = column_increments([F.col(total_col("recovered", d)) for d in dates])
+    nets = [(ci - ri).alias(f"{presets.month_label(d)}_rc") for d, ci, ri in zip(dates, c_inc, r_inc)]
     out = wide.where(present_in(("confirmed", "recovered"))).select(COUNTRY, *nets)
     labels = [f"{presets.month_label(d)}_rc" for d in dates]
     return out.withColumn(f"Progress_by_{dates[-1]:%B}", add_all([F.col(c) for c in labels]))
