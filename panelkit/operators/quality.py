@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.dates import date_columns
+from panelkit.operators.reshape import q
 
 
 def consecutive_pairs(df: DataFrame) -> list[tuple[dt.date, str, str]]:
@@ -18,9 +19,13 @@ def consecutive_pairs(df: DataFrame) -> list[tuple[dt.date, str, str]]:
             if d - dt.timedelta(days=1) in cols]
 
 
-def count_where(values: list[Column], pred) -> Column:
-    """Number of ``values`` of a row for which ``pred`` holds (NULL counts as false)."""
-    return F.size(F.filter(F.array(*values), pred))
+def _array(cols: Sequence[str]) -> str:
+    return "array(" + ", ".join(f"CAST({q(c)} AS BIGINT)" for c in cols) + ")"
+
+
+def count_where(columns: Sequence[str], predicate: str) -> Column:
+    """Number of a row's ``columns`` whose value ``x`` satisfies the SQL ``predicate`` (NULL is false)."""
+    return F.expr(f"size(filter({_array(columns)}, x -> {predicate}))")
 
 
 def decreases(df: DataFrame) -> Column:
@@ -28,10 +33,10 @@ def decreases(df: DataFrame) -> Column:
     pairs = consecutive_pairs(df)
     if not pairs:
         return F.lit(0)
-    prev = F.array(*[F.col(p).cast("bigint") for _, p, _ in pairs])
-    cur = F.array(*[F.col(c).cast("bigint") for _, _, c in pairs])
-    flags = F.zip_with(prev, cur, lambda a, b: F.coalesce((b < a).cast("int"), F.lit(0)))
-    return F.aggregate(flags, F.lit(0), lambda acc, x: acc + x)
+    prev = _array([p for _, p, _ in pairs])
+    cur = _array([c for _, _, c in pairs])
+    flags = f"zip_with({prev}, {cur}, (a, b) -> coalesce(CAST(b < a AS INT), 0))"
+    return F.expr(f"aggregate({flags}, 0, (acc, x) -> acc + x)")
 
 
 def repeated_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -43,8 +48,7 @@ def repeated_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     final grouping is exact: a hash collision only adds a candidate.
     """
     cols = list(columns or df.columns)
-    h = F.xxhash64(*[F.col(c) for c in cols]).alias("_h")
-    hashed = df.select(h, *cols)
+    hashed = df.selectExpr(f"xxhash64({', '.join(map(q, cols))}) AS _h", *map(q, cols))
     repeated_hashes = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
     candidates = hashed.join(repeated_hashes, "_h", "left_semi").drop("_h")
     return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)

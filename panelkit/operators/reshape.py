@@ -17,14 +17,18 @@ from pyspark.sql import functions as F
 from panelkit.functions.dates import date_columns
 
 
-def _q(name: str) -> str:
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
     return "`" + name.replace("`", "``") + "`"
 
 
+_q = q
+
+
 def stack_columns(
     df: DataFrame,
     keep: Sequence[str],
-    cells: Sequence[tuple[dt.date, str | Sequence[str]]],
+    cells: Sequence[tuple[dt.date, str | Sequence[str | None]]],
     value_names: Sequence[str] = ("value",),
     date_name: str = "obs_date",
     value_type: str = "bigint",
@@ -32,7 +36,8 @@ def stack_columns(
     """One output row per input row and listed day.
 
     ``cells`` pairs each day with the column (or columns, one per value
-    name) holding its values; the day becomes ``date_name``.
+    name) holding its values, None standing for NULL; the day becomes
+    ``date_name``.
     """
     if not cells:
         raise ValueError("nothing to stack")
@@ -42,7 +47,7 @@ def stack_columns(
         if len(cols) != len(value_names):
             raise ValueError("each day needs one column per value name")
         parts.append(f"DATE'{d.isoformat()}'")
-        parts.extend(f"CAST({_q(c)} AS {value_type})" for c in cols)
+        parts.extend(f"CAST({_q(c) if c is not None else 'NULL'} AS {value_type})" for c in cols)
     gen = f"stack({len(cells)}, {', '.join(parts)}) AS ({_q(date_name)}, {', '.join(map(_q, value_names))})"
     return df.selectExpr(*[_q(k) for k in keep], gen)
 
@@ -74,9 +79,9 @@ def tag_panels(
     common = sorted(set.intersection(*[set(c) for c in per_panel.values()]))
     frames = []
     for m, p in panels.items():
-        cols = [F.lit(m).alias(measure_col), *[F.col(k) for k in keys]]
-        cols += [F.col(per_panel[m][d]).cast("bigint").alias(f"d_{d:%Y_%m_%d}") for d in common]
-        frames.append(p.select(*cols))
+        cols = [f"'{m}' AS {q(measure_col)}", *[q(k) for k in keys]]
+        cols += [f"CAST({q(per_panel[m][d])} AS BIGINT) AS d_{d:%Y_%m_%d}" for d in common]
+        frames.append(p.selectExpr(*cols))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

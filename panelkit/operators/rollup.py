@@ -44,15 +44,19 @@ def wide_totals(
     if drop_null_keys:
         for k in keys:
             tagged = tagged.where(F.col(k).isNotNull())
-    m = F.col("measure")
     aggs = []
     for name in panels:
-        aggs.append(F.count(F.when(m == name, F.lit(1))).alias(rows_col(name)))
+        aggs.append(F.expr(f"count(CASE WHEN measure = '{name}' THEN 1 END) AS {rows_col(name)}"))
         for d, c in cols:
-            aggs.append(F.sum(F.when(m == name, F.col(c))).alias(total_col(name, d)))
+            aggs.append(F.expr(f"sum(CASE WHEN measure = '{name}' THEN {c} END) AS {total_col(name, d)}"))
     return tagged.groupBy(*keys).agg(*aggs), [d for d, _ in cols]
 
 
+def grouped_sums(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``groupBy(keys)`` with ``sum`` of each column, keeping the column names."""
+    return df.groupBy(*keys).agg(*[F.expr(f"sum({c}) AS {c}") for c in columns])
+
+
 def daily_totals(
     panels: Mapping[str, DataFrame],
     keys: Sequence[str],

@@ -28,6 +28,18 @@ def column_increments(values: Sequence[Column], first_keeps: bool = True) -> lis
     return out
 
 
+def increment_exprs(values: Sequence[str], first_keeps: bool = True) -> list[str]:
+    """SQL text of ``column_increments`` for SQL expressions in period order.
+
+    Wide rows have one column per day; building hundreds of expressions as
+    SQL text and passing them to ``selectExpr`` in one call keeps plan
+    construction fast.
+    """
+    out = [f"({values[0]})" if first_keeps else "CAST(NULL AS BIGINT)"]
+    out += [f"(({cur}) - ({prev}))" for prev, cur in zip(values, values[1:])]
+    return out
+
+
 def previous_period(period: Column, step: str) -> Column:
     """The period before ``period`` on a calendar of days, weeks or month ends."""
     if step == "day":

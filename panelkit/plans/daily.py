@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from panelkit import presets
 from panelkit.functions.dates import date_columns
-from panelkit.functions.measures import safe_ratio
-from panelkit.operators.reshape import stack_columns, stack_panels, tag_panels
-from panelkit.operators.rollup import daily_totals, present_in, rows_col
+from panelkit.operators.reshape import q, stack_columns, stack_panels, tag_panels
+from panelkit.operators.rollup import daily_totals, grouped_sums, present_in, rows_col
 from panelkit.operators.selection import in_any_region, tag_regions
-from panelkit.operators.series import column_increments, increments
+from panelkit.operators.series import increment_exprs, increments
 from panelkit.plans.common import COUNTRY, calendar_grid, world_panels
 from panelkit.sources.tables import read_table
 
@@ -109,11 +108,9 @@ def weekly_new_cases(spark: SparkSession, tables_dir: str, week_end_day: int = 6
     panels = world_panels(spark, tables_dir, ("confirmed",))
     ends = [d for d, _ in date_columns(panels["confirmed"]) if d.weekday() == week_end_day]
     tagged, cols = tag_panels(panels, [COUNTRY], ends)
-    wide = tagged.where(F.col(COUNTRY).isNotNull()).groupBy(COUNTRY).agg(
-        *[F.sum(c).alias(c) for _, c in cols]
-    )
-    incs = column_increments([F.col(c) for _, c in cols])
-    wide = wide.select(COUNTRY, *[i.alias(c) for i, (_, c) in zip(incs, cols)])
+    wide = grouped_sums(tagged.where(F.col(COUNTRY).isNotNull()), [COUNTRY], [c for _, c in cols])
+    incs = increment_exprs([c for _, c in cols])
+    wide = wide.selectExpr(q(COUNTRY), *[f"{i} AS {c}" for i, (_, c) in zip(incs, cols)])
     return stack_columns(wide, [COUNTRY], cols, ("new_confirmed",), "week_end")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit import presets
 from panelkit.functions.dates import date_columns
-from panelkit.operators.quality import consecutive_pairs, count_where, decreases, repeated_rows
+from panelkit.operators.quality import consecutive_pairs, repeated_rows
 from panelkit.operators.reshape import stack_columns, stack_panels
 from panelkit.plans.common import COUNTRY, STATE, world_panels
 from panelkit.session import default_output
@@ -63,13 +63,17 @@ PANEL_KEYS = {
 
 def _panel_summary(spark: SparkSession, tables_dir: str, name: str, key: str) -> DataFrame:
     panel = read_table(spark, tables_dir, name)
-    cells = [F.col(c).cast("bigint") for _, c in date_columns(panel)]
-    stats = panel.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(count_where(cells, lambda x: x.isNull())).alias("null_cells"),
-        F.sum(count_where(cells, lambda x: x < 0)).alias("negative_cells"),
-        F.sum(decreases(panel)).alias("decreases"),
-        F.count(F.when(F.col(key).isNull(), F.lit(1))).alias("null_keys"),
+    cols = date_columns(panel)
+    first = cols[0][0]
+    prev = {d: p for d, p, _ in consecutive_pairs(panel)}
+    long = stack_columns(panel, [key], [(d, (c, prev.get(d))) for d, c in cols], ("value", "previous"))
+    v, first_day = F.col("value"), F.col("obs_date") == F.lit(first)
+    stats = long.agg(
+        F.count(F.when(first_day, F.lit(1))).alias("rows"),
+        F.count(F.when(v.isNull(), F.lit(1))).alias("null_cells"),
+        F.count(F.when(v < 0, F.lit(1))).alias("negative_cells"),
+        F.count(F.when(v < F.col("previous"), F.lit(1))).alias("decreases"),
+        F.count(F.when(first_day & F.col(key).isNull(), F.lit(1))).alias("null_keys"),
     )
     dups = repeated_rows(panel).agg(F.sum(F.col("copies") - 1).alias("repeated_rows"))
     joined = stats.withColumn("panel", F.lit(name)).join(dups.withColumn("panel", F.lit(name)), "panel")

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit import presets
-from panelkit.functions.dates import date_column, date_columns
+from panelkit.functions.dates import date_columns
 from panelkit.functions.measures import rate_decimal, row_mean, safe_ratio
 from panelkit.operators.isotonic import nondecreasing_fit
-from panelkit.operators.reshape import stack_columns, tag_panels
-from panelkit.operators.rollup import daily_totals, present_in, total_col, wide_totals
+from panelkit.operators.reshape import q, stack_columns, tag_panels
+from panelkit.operators.rollup import daily_totals, grouped_sums, present_in, total_col, wide_totals
 from panelkit.operators.selection import exclude, top_k, top_k_per_group
-from panelkit.operators.series import column_increments
+from panelkit.operators.series import increment_exprs
 from panelkit.plans.common import STATE, us_panels
 from panelkit.session import default_output
 from panelkit.sources.tables import read_table
@@ -49,10 +49,11 @@ def monthly_death_ratios(spark: SparkSession, tables_dir: str,
     if excluded:
         panels = {m: exclude(p, STATE, excluded) for m, p in panels.items()}
     wide, dates = wide_totals(panels, [STATE], _months(months))
-    c_inc = column_increments([F.col(total_col("confirmed", d)) for d in dates])
-    d_inc = column_increments([F.col(total_col("deaths", d)) for d in dates])
-    ratios = [safe_ratio(di, ci).alias(f"r_{d:%Y%m%d}") for d, ci, di in zip(dates, c_inc, d_inc)]
-    return wide.where(present_in(MEASURES)).select(STATE, *ratios), dates
+    c_inc = increment_exprs([total_col("confirmed", d) for d in dates])
+    d_inc = increment_exprs([total_col("deaths", d) for d in dates])
+    ratios = [f"try_divide(CAST({di} AS DOUBLE), CAST({ci} AS DOUBLE)) AS r_{d:%Y%m%d}"
+              for d, ci, di in zip(dates, c_inc, d_inc)]
+    return wide.where(present_in(MEASURES)).selectExpr(q(STATE), *ratios), dates
 
 
 def state_death_rates(spark: SparkSession, tables_dir: str,
@@ -92,16 +93,16 @@ def state_month_end_totals(spark: SparkSession, tables_dir: str,
                            months: Sequence[dt.date] | None = None) -> DataFrame:
     """Total of each US panel per state at each month end."""
     tagged, cols = tag_panels(us_panels(spark, tables_dir), [STATE], _months(months))
-    wide = tagged.groupBy("measure", STATE).agg(*[F.sum(c).alias(c) for _, c in cols])
+    wide = grouped_sums(tagged, ["measure", STATE], [c for _, c in cols])
     return stack_columns(wide, ["measure", STATE], cols, ("total",), "month_end")
 
 
 def _state_increments_wide(spark, tables_dir, measures, months):
     panels = us_panels(spark, tables_dir, measures)
     tagged, cols = tag_panels(panels, [STATE], _months(months))
-    wide = tagged.groupBy("measure", STATE).agg(*[F.sum(c).alias(c) for _, c in cols])
-    incs = column_increments([F.col(c) for _, c in cols])
-    return wide.select("measure", STATE, *[i.alias(c) for i, (_, c) in zip(incs, cols)]), cols
+    wide = grouped_sums(tagged, ["measure", STATE], [c for _, c in cols])
+    incs = increment_exprs([c for _, c in cols])
+    return wide.selectExpr("measure", q(STATE), *[f"{i} AS {c}" for i, (_, c) in zip(incs, cols)]), cols
 
 
 def state_monthly_increments(spark: SparkSession, tables_dir: str,
@@ -209,20 +210,22 @@ def _joined_county_panels(spark, tables_dir, extra_confirmed=(), extra_deaths=()
     dc = dict(date_columns(conf))
     dd = dict(date_columns(deaths))
     days = sorted(set(dc) & set(dd))
-    left = conf.select("uid", *extra_confirmed, *[F.col(dc[d]).alias(f"c_{d:%Y%m%d}") for d in days])
-    right = deaths.select("uid", *extra_deaths, *[F.col(dd[d]).alias(f"x_{d:%Y%m%d}") for d in days])
+    left = conf.selectExpr("uid", *map(q, extra_confirmed),
+                           *[f"CAST({q(dc[d])} AS BIGINT) AS c_{d:%Y%m%d}" for d in days])
+    right = deaths.selectExpr("uid", *map(q, extra_deaths),
+                              *[f"CAST({q(dd[d])} AS BIGINT) AS x_{d:%Y%m%d}" for d in days])
     return left.join(right, "uid"), days
 
 
 def county_daily_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily new confirmed cases and deaths for every county and day (first day keeps its cell)."""
     joined, days = _joined_county_panels(spark, tables_dir)
-    c_new = column_increments([F.col(f"c_{d:%Y%m%d}").cast("bigint") for d in days])
-    d_new = column_increments([F.col(f"x_{d:%Y%m%d}").cast("bigint") for d in days])
-    wide = joined.select(
+    c_new = increment_exprs([f"c_{d:%Y%m%d}" for d in days])
+    d_new = increment_exprs([f"x_{d:%Y%m%d}" for d in days])
+    wide = joined.selectExpr(
         "uid",
-        *[c.alias(f"nc_{d:%Y%m%d}") for c, d in zip(c_new, days)],
-        *[x.alias(f"nd_{d:%Y%m%d}") for x, d in zip(d_new, days)],
+        *[f"{c} AS nc_{d:%Y%m%d}" for c, d in zip(c_new, days)],
+        *[f"{x} AS nd_{d:%Y%m%d}" for x, d in zip(d_new, days)],
     )
     cells = [(d, (f"nc_{d:%Y%m%d}", f"nd_{d:%Y%m%d}")) for d in days]
     return stack_columns(wide, ["uid"], cells, ("new_confirmed", "new_deaths"))
@@ -301,5 +304,6 @@ def monotone_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     conf = read_table(spark, tables_dir, presets.US_PANELS["confirmed"])
     cols = date_columns(conf)
-    series = conf.select("uid", F.array(*[F.col(c).cast("bigint") for _, c in cols]).alias("cells"))
+    cells = ", ".join(f"CAST({q(c)} AS BIGINT)" for _, c in cols)
+    series = conf.selectExpr("uid", f"array({cells}) AS cells")
     return series.mapInPandas(_repair_batches([d for d, _ in cols]), FIT_SCHEMA)

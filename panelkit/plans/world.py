@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from panelkit import presets
 from panelkit.functions.measures import safe_ratio
-from panelkit.operators.reshape import stack_columns, tag_panels
-from panelkit.operators.rollup import present_in, total_col, wide_totals
+from panelkit.operators.reshape import q, stack_columns, tag_panels
+from panelkit.operators.rollup import grouped_sums, present_in, total_col, wide_totals
 from panelkit.operators.selection import in_region, tag_regions, top_k, top_k_per_group
-from panelkit.operators.series import column_increments
-from panelkit.plans.common import COUNTRY, add_all, calendar_grid, csv_round_trip, world_panels
+from panelkit.operators.series import increment_exprs
+from panelkit.plans.common import COUNTRY, calendar_grid, csv_round_trip, world_panels
 from panelkit.session import default_output
 from panelkit.sources.tables import read_table
 
@@ -107,26 +107,18 @@ def country_month_end_totals(spark: SparkSession, tables_dir: str,
                              months: Sequence[dt.date] | None = None) -> DataFrame:
     """Total of each world panel per country at each month end (NULL names form one group)."""
     tagged, cols = tag_panels(world_panels(spark, tables_dir), [COUNTRY], _months(months))
-    wide = tagged.groupBy("measure", COUNTRY).agg(*[F.sum(c).alias(c) for _, c in cols])
+    wide = grouped_sums(tagged, ["measure", COUNTRY], [c for _, c in cols])
     return stack_columns(wide, ["measure", COUNTRY], cols, ("total",), "month_end")
 
 
-def _monthly_increment_wide(spark, tables_dir, measures, months):
-    wide, dates = wide_totals(world_panels(spark, tables_dir, measures), [COUNTRY], _months(months))
-    incs = {}
-    for m in measures:
-        incs[m] = column_increments([F.col(total_col(m, d)) for d in dates])
-    return wide, dates, incs
-
-
 def country_monthly_increments(spark: SparkSession, tables_dir: str,
                                months: Sequence[dt.date] | None = None) -> DataFrame:
     """Monthly new counts per country for each world panel."""
     tagged, cols = tag_panels(world_panels(spark, tables_dir), [COUNTRY], _months(months))
     tagged = tagged.where(F.col(COUNTRY).isNotNull())
-    wide = tagged.groupBy("measure", COUNTRY).agg(*[F.sum(c).alias(c) for _, c in cols])
-    incs = column_increments([F.col(c) for _, c in cols])
-    wide = wide.select("measure", COUNTRY, *[i.alias(c) for i, (_, c) in zip(incs, cols)])
+    wide = grouped_sums(tagged, ["measure", COUNTRY], [c for _, c in cols])
+    incs = increment_exprs([c for _, c in cols])
+    wide = wide.selectExpr("measure", q(COUNTRY), *[f"{i} AS {c}" for i, (_, c) in zip(incs, cols)])
     return stack_columns(wide, ["measure", COUNTRY], cols, ("increment",), "month_end")
 
 
@@ -136,9 +128,9 @@ def active_cases_month_end(spark: SparkSession, tables_dir: str,
     wide, dates = wide_totals(world_panels(spark, tables_dir), [COUNTRY], _months(months))
     cols = []
     for d in dates:
-        c, de, r = (F.col(total_col(m, d)) for m in MEASURES)
-        cols.append((c - de - r).alias(f"a_{d:%Y%m%d}"))
-    wide = wide.where(present_in(MEASURES)).select(COUNTRY, *cols)
+        c, de, r = (total_col(m, d) for m in MEASURES)
+        cols.append(f"{c} - {de} - {r} AS a_{d:%Y%m%d}")
+    wide = wide.where(present_in(MEASURES)).selectExpr(q(COUNTRY), *cols)
     return stack_columns(wide, [COUNTRY], [(d, f"a_{d:%Y%m%d}") for d in dates], ("active",), "month_end")
 
 
@@ -157,12 +149,12 @@ def monthly_balance(spark: SparkSession, tables_dir: str,
 
 def balance_from_totals(wide: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     """``monthly_balance`` from ``wide_totals`` holding confirmed and recovered on ``dates``."""
-    c_inc = column_increments([F.col(total_col("confirmed", d)) for d in dates])
-    r_inc = column_increments([F.col(total_col("recovered", d)) for d in dates])
-    nets = [(ci - ri).alias(f"{presets.month_label(d)}_rc") for d, ci, ri in zip(dates, c_inc, r_inc)]
-    out = wide.where(present_in(("confirmed", "recovered"))).select(COUNTRY, *nets)
+    c_inc = increment_exprs([total_col("confirmed", d) for d in dates])
+    r_inc = increment_exprs([total_col("recovered", d) for d in dates])
     labels = [f"{presets.month_label(d)}_rc" for d in dates]
-    return out.withColumn(f"Progress_by_{dates[-1]:%B}", add_all([F.col(c) for c in labels]))
+    nets = [f"{ci} - {ri} AS {lbl}" for lbl, ci, ri in zip(labels, c_inc, r_inc)]
+    out = wide.where(present_in(("confirmed", "recovered"))).selectExpr(q(COUNTRY), *nets)
+    return out.selectExpr("*", f"{' + '.join(labels)} AS Progress_by_{dates[-1]:%B}")
 
 
 def monthly_balance_long(spark: SparkSession, tables_dir: str,
@@ -266,9 +258,10 @@ def excess_recovery_months(spark: SparkSession, tables_dir: str,
 # ------------------------------------------------- monthly confirmed trends
 
 def _confirmed_increments_wide(spark, tables_dir, months):
-    wide, dates, incs = _monthly_increment_wide(spark, tables_dir, ("confirmed",), months)
+    wide, dates = wide_totals(world_panels(spark, tables_dir, ("confirmed",)), [COUNTRY], _months(months))
     labels = [f"i_{d:%Y%m%d}" for d in dates]
-    wide = wide.select(COUNTRY, *[i.alias(lbl) for i, lbl in zip(incs["confirmed"], labels)])
+    incs = increment_exprs([total_col("confirmed", d) for d in dates])
+    wide = wide.selectExpr(q(COUNTRY), *[f"{i} AS {lbl}" for i, lbl in zip(incs, labels)])
     return wide, dates, labels
 
 
@@ -286,11 +279,11 @@ def peak_month_by_country(spark: SparkSession, tables_dir: str,
                           months: Sequence[dt.date] | None = None) -> DataFrame:
     """Month with the most new confirmed cases per country, earliest on ties."""
     wide, dates, labels = _confirmed_increments_wide(spark, tables_dir, months)
-    peak = F.greatest(*[F.col(c) for c in labels])
-    when_peak = F.coalesce(*[F.when(F.col(c) == F.col("peak_new"), F.lit(d)) for d, c in zip(dates, labels)])
+    peak = f"greatest({', '.join(labels)}) AS peak_new"
+    when_peak = ", ".join(f"CASE WHEN {c} = peak_new THEN DATE'{d}' END" for d, c in zip(dates, labels))
     return (
-        wide.withColumn("peak_new", peak)
-        .select(COUNTRY, when_peak.alias("peak_month_end"), "peak_new")
+        wide.selectExpr("*", peak)
+        .selectExpr(q(COUNTRY), f"coalesce({when_peak}) AS peak_month_end", "peak_new")
     )
 
 
@@ -298,10 +291,10 @@ def month_over_month_growth(spark: SparkSession, tables_dir: str,
                             months: Sequence[dt.date] | None = None) -> DataFrame:
     """(increment - previous increment) / previous increment per country and month."""
     wide, dates, labels = _confirmed_increments_wide(spark, tables_dir, months)
-    growth = []
-    for prev, cur, d in zip(labels, labels[1:], dates[1:]):
-        p = F.col(prev)
-        growth.append(F.when(p != 0, safe_ratio(F.col(cur) - p, p)).alias(f"g_{d:%Y%m%d}"))
-    wide = wide.select(COUNTRY, *growth)
+    growth = [
+        f"CASE WHEN {p} <> 0 THEN try_divide(CAST({c} - {p} AS DOUBLE), CAST({p} AS DOUBLE)) END AS g_{d:%Y%m%d}"
+        for p, c, d in zip(labels, labels[1:], dates[1:])
+    ]
+    wide = wide.selectExpr(q(COUNTRY), *growth)
     return stack_columns(wide, [COUNTRY], [(d, f"g_{d:%Y%m%d}") for d in dates[1:]],
                          ("growth",), "month_end", value_type="double")
