@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,17 +36,15 @@ def add_all(cols: Sequence[Column]) -> Column:
     return out
 
 
-def csv_round_trip(spark: SparkSession, df: DataFrame, path: str,
-                   partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Write ``df`` as a CSV folder (replacing it) and read it back with the same schema."""
+def write_report_csv(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Write a report as a CSV folder (replacing it) and return the same rows.
+
+    The rows are persisted first, so the input is scanned once for both the
+    write and whatever the caller does with the result.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     export_csv(df, path, mode="overwrite", header=True, partition_by=list(partition_by or []))
-    return (
-        spark.read.schema(df.schema)
-        .options(header="true", nullValue="", ignoreLeadingWhiteSpace="false",
-                 ignoreTrailingWhiteSpace="false")
-        .csv(path)
-        .select(*df.columns)
-    )
+    return df
 
 
 def calendar_grid(spark: SparkSession, name: str, values: Sequence[str],

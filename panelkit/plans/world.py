@@ -20,7 +20,7 @@ from panelkit.operators.reshape import q, stack_columns, tag_panels
 from panelkit.operators.rollup import grouped_sums, present_in, total_col, wide_totals
 from panelkit.operators.selection import in_region, tag_regions, top_k, top_k_per_group
 from panelkit.operators.series import increment_exprs
-from panelkit.plans.common import COUNTRY, calendar_grid, csv_round_trip, world_panels
+from panelkit.plans.common import COUNTRY, calendar_grid, world_panels, write_report_csv
 from panelkit.session import default_output
 from panelkit.sources.tables import read_table
 
@@ -170,12 +170,12 @@ def recovery_world(spark: SparkSession, tables_dir: str, output_dir: str | None
                    months: Sequence[dt.date] | None = None) -> DataFrame:
     """Monthly recovery balance of every country, written as a CSV folder.
 
-    The folder is replaced on every run.  Returns the written rows read
-    back, sorted by country.
+    The folder is replaced on every run.  Returns the written rows, sorted
+    by country.
     """
     path = output_dir or default_output(spark, "recovery_world")
     df = monthly_balance(spark, tables_dir, months)
-    return csv_round_trip(spark, df, path).orderBy(COUNTRY)
+    return write_report_csv(df, path).orderBy(COUNTRY)
 
 
 def recovery_region(spark: SparkSession, tables_dir: str, region: str,
@@ -184,7 +184,7 @@ def recovery_region(spark: SparkSession, tables_dir: str, region: str,
     """One region's slice of the recovery balance, written as a CSV folder."""
     path = output_dir or default_output(spark, "recovery_" + region.lower().replace(" ", "_"))
     df = monthly_balance(spark, tables_dir, months).where(in_region(F.col(COUNTRY), region))
-    return csv_round_trip(spark, df, path).orderBy(COUNTRY)
+    return write_report_csv(df, path).orderBy(COUNTRY)
 
 
 def recovery_asia(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -215,11 +215,11 @@ def recovery_by_region(spark: SparkSession, tables_dir: str, output_dir: str | N
                        months: Sequence[dt.date] | None = None) -> DataFrame:
     """All regional slices in one CSV folder partitioned by region, written in one pass.
 
-    The folder is replaced on every run.  Returns the written rows read back.
+    The folder is replaced on every run.  Returns the written rows.
     """
     path = output_dir or default_output(spark, "recovery_by_region")
     df = tag_regions(monthly_balance(spark, tables_dir, months), COUNTRY)
-    return csv_round_trip(spark, df, path, partition_by=["region"]).orderBy("region", COUNTRY)
+    return write_report_csv(df, path, partition_by=["region"]).orderBy("region", COUNTRY)
 
 
 def region_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
