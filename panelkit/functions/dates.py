@@ -79,7 +79,12 @@ def report_date_outcome(text: Column | str) -> Column:
     )
 
 
-def parse_update_time(text: Column | str, formats: list[str] = presets.UPDATE_TIME_FORMATS) -> Column:
-    """last_update text read in any of its formats; NULL when none fits."""
+def parse_update_time(text: Column | str,
+                      formats: list[tuple[str, str]] = presets.UPDATE_TIME_FORMATS) -> Column:
+    """last_update text read in any of its formats; NULL when none fits.
+
+    Each format is tried only on text of its shape, so the parser never
+    has to reject text written in another format.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.when(c.rlike(shape), F.try_to_timestamp(c, F.lit(f))) for f, shape in formats])
