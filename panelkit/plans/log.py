@@ -60,7 +60,7 @@ def observation_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str
     Returns the typed table (one row per line with a valid date, repeated
     lines kept) read back from the written folder.
     """
-    path = output_dir or default_output(spark, "observation_log")
+    path = output_dir or default_output(spark, "observation_log", tables_dir)
     write_ingest(read_log(spark, tables_dir), path)
     return typed_table(spark, path)
 
@@ -121,7 +121,7 @@ def current_reports(spark: SparkSession, table_path: str) -> DataFrame:
 
 def daily_report_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the observation log into the current-report table and return the table."""
-    path = table_dir or default_output(spark, "current_reports")
+    path = table_dir or default_output(spark, "current_reports", tables_dir)
     merge_reports(spark, read_log(spark, tables_dir), path)
     return current_reports(spark, path)
 

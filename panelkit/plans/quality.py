@@ -20,7 +20,7 @@ def world_panel_unpivot(spark: SparkSession, tables_dir: str, output_dir: str |
     One row per panel row and day column, NULL cells kept.  The folder is
     replaced on every run; the written rows are returned.
     """
-    path = output_dir or default_output(spark, "world_panel_long")
+    path = output_dir or default_output(spark, "world_panel_long", tables_dir)
     long = stack_panels(world_panels(spark, tables_dir), [STATE, COUNTRY])
     long.write.mode("overwrite").partitionBy("measure").parquet(path)
     return spark.read.parquet(path).select("measure", STATE, COUNTRY, "obs_date", "value")

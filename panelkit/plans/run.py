@@ -36,7 +36,7 @@ def analysis_run(spark: SparkSession, tables_dir: str, output_dir: str | None =
     slices are one folder partitioned by region.  Returns one row per
     output with the number of rows written.
     """
-    out = (output_dir or default_output(spark, "analysis_run")).rstrip("/")
+    out = (output_dir or default_output(spark, "analysis_run", tables_dir)).rstrip("/")
     months = presets.month_ends()
     wide, _ = wide_totals(world_panels(spark, tables_dir), [COUNTRY], sorted(set(months) | {as_of}))
     wide = wide.persist()

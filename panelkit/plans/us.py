@@ -237,7 +237,7 @@ def us_panel_unpivot(spark: SparkSession, tables_dir: str, output_dir: str | Non
     The Parquet folder is partitioned by ``month`` (yyyy-MM) and replaced on
     every run.  Returns the written rows read back.
     """
-    path = output_dir or default_output(spark, "us_panel_unpivot")
+    path = output_dir or default_output(spark, "us_panel_unpivot", tables_dir)
     joined, days = _joined_county_panels(spark, tables_dir, (STATE, "admin2"), ("population",))
     cells = [(d, (f"c_{d:%Y%m%d}", f"x_{d:%Y%m%d}")) for d in days]
     long = stack_columns(joined, ["uid", STATE, "admin2", "population"], cells, ("confirmed", "deaths"))

@@ -173,7 +173,7 @@ def recovery_world(spark: SparkSession, tables_dir: str, output_dir: str | None
     The folder is replaced on every run.  Returns the written rows, sorted
     by country.
     """
-    path = output_dir or default_output(spark, "recovery_world")
+    path = output_dir or default_output(spark, "recovery_world", tables_dir)
     df = monthly_balance(spark, tables_dir, months)
     return write_report_csv(df, path).orderBy(COUNTRY)
 
@@ -182,7 +182,7 @@ def recovery_region(spark: SparkSession, tables_dir: str, region: str,
                     output_dir: str | None = None,
                     months: Sequence[dt.date] | None = None) -> DataFrame:
     """One region's slice of the recovery balance, written as a CSV folder."""
-    path = output_dir or default_output(spark, "recovery_" + region.lower().replace(" ", "_"))
+    path = output_dir or default_output(spark, "recovery_" + region.lower().replace(" ", "_"), tables_dir)
     df = monthly_balance(spark, tables_dir, months).where(in_region(F.col(COUNTRY), region))
     return write_report_csv(df, path).orderBy(COUNTRY)
 
@@ -217,7 +217,7 @@ def recovery_by_region(spark: SparkSession, tables_dir: str, output_dir: str | N
 
     The folder is replaced on every run.  Returns the written rows.
     """
-    path = output_dir or default_output(spark, "recovery_by_region")
+    path = output_dir or default_output(spark, "recovery_by_region", tables_dir)
     df = tag_regions(monthly_balance(spark, tables_dir, months), COUNTRY)
     return write_report_csv(df, path, partition_by=["region"]).orderBy("region", COUNTRY)
 

@@ -7,6 +7,7 @@ by ``spark.checkpoint.dir``, read from the running session.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -29,9 +30,15 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def default_output(spark: SparkSession, name: str) -> str:
-    """Default output folder of a job: <shared folder>/panelkit-output/<name>."""
-    return f"{shared_dir(spark)}/panelkit-output/{name}"
+def default_output(spark: SparkSession, name: str, source: str) -> str:
+    """Default output folder of a job over the tables in ``source``.
+
+    ``<shared folder>/panelkit-output/<name>/<digest of source>``: rerunning a
+    job on the same tables finds its own earlier output, progress or merged
+    table, and different tables never share one.
+    """
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/panelkit-output/{name}/{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -63,7 +63,7 @@ def streaming_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str |
     ``plans.log.write_ingest``) through the exactly-once file sink.
     Returns the typed table once every available file is processed.
     """
-    path = output_dir or default_output(spark, "observation_log_stream")
+    path = output_dir or default_output(spark, "observation_log_stream", tables_dir)
     ck = checkpoint_dir or f"{path}/_checkpoint"
     stream = ingest_frame(log_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
     _run(stream.writeStream.format("parquet").partitionBy("outcome")
@@ -81,7 +81,7 @@ def streaming_country_daily_totals(spark: SparkSession, tables_dir: str, output_
     it touched are recomputed from that table and rewritten.  Both steps are
     idempotent, so replays neither lose nor double-count lines.
     """
-    path = output_dir or default_output(spark, "country_daily_totals_stream")
+    path = output_dir or default_output(spark, "country_daily_totals_stream", tables_dir)
     ck = checkpoint_dir or f"{path}/_checkpoint"
     reports_path, totals_path = f"{path}/reports", f"{path}/totals"
 
@@ -123,7 +123,7 @@ def streaming_update_volume(spark: SparkSession, tables_dir: str, output_dir: st
     rewrites the full result (one row per hour, bounded by the calendar),
     so late lines still count in their hour and a replay is harmless.
     """
-    path = output_dir or default_output(spark, "update_volume_stream")
+    path = output_dir or default_output(spark, "update_volume_stream", tables_dir)
     ck = checkpoint_dir or f"{path}/_checkpoint"
     stream = log_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
     t = parse_update_time(F.col("last_update"))

@@ -95,3 +95,13 @@ def test_ingest_keeps_every_line(spark, data_root, scratch):
     quarantined = log.quarantine_table(spark, out).count()
     assert typed + quarantined == read_log(spark, src).count()
     assert quarantined > 0
+
+
+def test_default_tables_are_kept_apart_per_source(spark, data_root):
+    from compare import duck
+
+    small, dirty = f"{data_root}/sf0.001", f"{data_root}/odd"
+    log.daily_report_upsert(spark, small)
+    got = log.daily_report_upsert(spark, dirty).collect()
+    sql = open(f"{os.path.dirname(log.__file__)}/daily_report_upsert.sql").read()
+    assert_same_rows(got, duck(dirty).execute(sql).fetchall())
