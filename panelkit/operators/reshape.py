@@ -125,3 +125,20 @@ def wide_layout(
 
 def cells(prefix: str, dates: Sequence[dt.date]) -> list[Column]:
     return [F.col(f"{prefix}d_{d:%Y_%m_%d}") for d in dates]
+
+
+def cells_array(columns: Sequence[str], value_type: str = "bigint") -> str:
+    """SQL text of an array holding a row's cells in the given column order."""
+    return "array(" + ", ".join(f"CAST({q(c)} AS {value_type})" for c in columns) + ")"
+
+
+def dates_array(dates: Sequence[dt.date]) -> str:
+    """SQL text of an array of date literals."""
+    return "array(" + ", ".join(f"DATE'{d.isoformat()}'" for d in dates) + ")"
+
+
+def shifted_array(array_sql: str, length: int, fill: str = "CAST(NULL AS BIGINT)") -> str:
+    """SQL text of the array moved one place right: element i holds element i - 1, the first ``fill``."""
+    if length <= 1:
+        return f"array({fill})"
+    return f"concat(array({fill}), slice({array_sql}, 1, {length - 1}))"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelkit import presets
 from panelkit.functions.dates import date_columns
 from panelkit.operators.quality import consecutive_pairs, repeated_rows
-from panelkit.operators.reshape import stack_columns, stack_panels
+from panelkit.operators.reshape import cells_array, dates_array, q, stack_columns, stack_panels
 from panelkit.plans.common import COUNTRY, STATE, world_panels
 from panelkit.session import default_output
 from panelkit.sources.tables import read_log, read_table
@@ -27,10 +27,20 @@ def world_panel_unpivot(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def _drops(panel: DataFrame, keep: list[str]) -> DataFrame:
+    """(keep..., obs_date, previous, value) for every day whose cell fell below the previous day's.
+
+    The comparison runs over arrays of each row's cells, so only the drops
+    become rows.
+    """
     pairs = consecutive_pairs(panel)
-    cells = [(d, (p, c)) for d, p, c in pairs]
-    long = stack_columns(panel, keep, cells, ("previous", "value"))
-    return long.where(F.col("value") < F.col("previous"))
+    if not pairs:
+        return panel.selectExpr(*map(q, keep), "CAST(NULL AS DATE) AS obs_date",
+                                "CAST(NULL AS BIGINT) AS previous", "CAST(NULL AS BIGINT) AS value").limit(0)
+    days = dates_array([d for d, _, _ in pairs])
+    prev = cells_array([p for _, p, _ in pairs])
+    cur = cells_array([c for _, _, c in pairs])
+    found = f"filter(arrays_zip({days}, {prev}, {cur}), t -> t['2'] < t['1'])"
+    return panel.selectExpr(*map(q, keep), f"inline({found})").toDF(*keep, "obs_date", "previous", "value")
 
 
 def world_downward_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from panelkit import presets
 from panelkit.functions.dates import date_columns
 from panelkit.functions.measures import rate_decimal, row_mean, safe_ratio
 from panelkit.operators.isotonic import nondecreasing_fit
-from panelkit.operators.reshape import q, stack_columns, tag_panels
+from panelkit.operators.reshape import cells_array, dates_array, q, shifted_array, stack_columns, tag_panels
 from panelkit.operators.rollup import daily_totals, grouped_sums, present_in, total_col, wide_totals
 from panelkit.operators.selection import exclude, top_k, top_k_per_group
 from panelkit.operators.series import increment_exprs
@@ -203,32 +203,39 @@ def county_top_k_per_state(spark: SparkSession, tables_dir: str, as_of: dt.date
     return ranked.select(STATE, F.col("rank").cast("int"), "uid", "admin2", "confirmed")
 
 
-def _joined_county_panels(spark, tables_dir, extra_confirmed=(), extra_deaths=()):
-    """confirmed_us joined to deaths_us by uid, day columns renamed c_* and d_*."""
+def _county_arrays(spark, tables_dir, extra_confirmed=(), extra_deaths=(), increments=False):
+    """confirmed_us joined to deaths_us by uid, each panel's days as one array column.
+
+    Returns the joined rows (uid, extra columns, ``c`` and ``x`` arrays in day
+    order) and the days present in both panels.  Carrying two arrays instead
+    of hundreds of columns keeps the plan small; with ``increments`` the
+    arrays hold day-to-day differences (the first day keeps its cell).
+    """
     conf = read_table(spark, tables_dir, presets.US_PANELS["confirmed"])
     deaths = read_table(spark, tables_dir, presets.US_PANELS["deaths"])
     dc = dict(date_columns(conf))
     dd = dict(date_columns(deaths))
     days = sorted(set(dc) & set(dd))
-    left = conf.selectExpr("uid", *map(q, extra_confirmed),
-                           *[f"CAST({q(dc[d])} AS BIGINT) AS c_{d:%Y%m%d}" for d in days])
-    right = deaths.selectExpr("uid", *map(q, extra_deaths),
-                              *[f"CAST({q(dd[d])} AS BIGINT) AS x_{d:%Y%m%d}" for d in days])
+
+    def side(df, cols, extra, name):
+        arr = df.selectExpr("uid", *map(q, extra), f"{cells_array(cols)} AS {name}")
+        if increments:
+            zero = "CAST(0 AS BIGINT)"
+            diff = f"zip_with({name}, {shifted_array(name, len(cols), zero)}, (v, p) -> v - p)"
+            arr = arr.selectExpr("uid", *map(q, extra), f"{diff} AS {name}")
+        return arr
+
+    left = side(conf, [dc[d] for d in days], extra_confirmed, "c")
+    right = side(deaths, [dd[d] for d in days], extra_deaths, "x")
     return left.join(right, "uid"), days
 
 
 def county_daily_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily new confirmed cases and deaths for every county and day (first day keeps its cell)."""
-    joined, days = _joined_county_panels(spark, tables_dir)
-    c_new = increment_exprs([f"c_{d:%Y%m%d}" for d in days])
-    d_new = increment_exprs([f"x_{d:%Y%m%d}" for d in days])
-    wide = joined.selectExpr(
-        "uid",
-        *[f"{c} AS nc_{d:%Y%m%d}" for c, d in zip(c_new, days)],
-        *[f"{x} AS nd_{d:%Y%m%d}" for x, d in zip(d_new, days)],
+    joined, days = _county_arrays(spark, tables_dir, increments=True)
+    return joined.selectExpr("uid", f"inline(arrays_zip({dates_array(days)}, c, x))").toDF(
+        "uid", "obs_date", "new_confirmed", "new_deaths"
     )
-    cells = [(d, (f"nc_{d:%Y%m%d}", f"nd_{d:%Y%m%d}")) for d in days]
-    return stack_columns(wide, ["uid"], cells, ("new_confirmed", "new_deaths"))
 
 
 def us_panel_unpivot(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -238,9 +245,10 @@ def us_panel_unpivot(spark: SparkSession, tables_dir: str, output_dir: str | Non
     every run.  Returns the written rows read back.
     """
     path = output_dir or default_output(spark, "us_panel_unpivot", tables_dir)
-    joined, days = _joined_county_panels(spark, tables_dir, (STATE, "admin2"), ("population",))
-    cells = [(d, (f"c_{d:%Y%m%d}", f"x_{d:%Y%m%d}")) for d in days]
-    long = stack_columns(joined, ["uid", STATE, "admin2", "population"], cells, ("confirmed", "deaths"))
+    joined, days = _county_arrays(spark, tables_dir, (STATE, "admin2"), ("population",))
+    long = joined.selectExpr(
+        "uid", q(STATE), "admin2", "population", f"inline(arrays_zip({dates_array(days)}, c, x))"
+    ).toDF("uid", STATE, "admin2", "population", "obs_date", "confirmed", "deaths")
     cols = ["uid", STATE, "admin2", "obs_date", "confirmed", "deaths", "population"]
     long = long.select(*cols, F.date_format("obs_date", "yyyy-MM").alias("month"))
     long.write.mode("overwrite").partitionBy("month").parquet(path)
