@@ -218,12 +218,16 @@ def approx_heavy_countries(spark: SparkSession, tables_dir: str, share: float =
     """Countries holding at least ``share`` of all observation log lines.
 
     Counts are partial aggregates per country, so the shuffle carries one
-    row per country and map task; the grand total is summed over that
-    small result.
+    row per country and map task; the grand total is a scalar subquery
+    that Spark evaluates once and applies as a constant.
     """
-    log = read_log(spark, tables_dir)
-    per_country = log.groupBy(COUNTRY).agg(F.count(F.lit(1)).alias("lines"))
-    total = F.sum("lines").over(Window.partitionBy())
-    return per_country.withColumn("total", total).where(
-        F.col(COUNTRY).isNotNull() & (F.col("lines") >= F.lit(share) * F.col("total"))
-    ).select(COUNTRY, "lines")
+    return spark.sql(
+        f"""
+        SELECT country_region, count(*) AS lines
+        FROM {{log}}
+        WHERE country_region IS NOT NULL
+        GROUP BY country_region
+        HAVING count(*) >= {float(share)!r} * (SELECT count(*) FROM {{log}})
+        """,
+        log=read_log(spark, tables_dir),
+    )
