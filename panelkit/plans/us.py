@@ -37,23 +37,42 @@ def _months(months):
 
 # ------------------------------------------------------------ death rates
 
-def monthly_death_ratios(spark: SparkSession, tables_dir: str,
-                         months: Sequence[dt.date] | None = None,
-                         excluded: Sequence[str] = ()) -> tuple[DataFrame, list[dt.date]]:
-    """Wide (province_state, r_yyyymmdd...) of new deaths / new confirmed per month.
+def death_ratios(panels: dict[str, DataFrame], key: str,
+                 months: Sequence[dt.date]) -> tuple[DataFrame, list[dt.date]]:
+    """Wide (key, r_yyyymmdd...) of monthly new deaths / new confirmed.
 
-    States must be present in both panels; a ratio is NULL when either
-    increment is NULL or new confirmed is 0.
+    ``panels`` holds a confirmed and a deaths panel; keys must be present in
+    both.  A ratio is NULL when either increment is NULL or new confirmed
+    is 0.
     """
-    panels = us_panels(spark, tables_dir)
-    if excluded:
-        panels = {m: exclude(p, STATE, excluded) for m, p in panels.items()}
-    wide, dates = wide_totals(panels, [STATE], _months(months))
+    wide, dates = wide_totals(panels, [key], months)
     c_inc = increment_exprs([total_col("confirmed", d) for d in dates])
     d_inc = increment_exprs([total_col("deaths", d) for d in dates])
     ratios = [f"try_divide(CAST({di} AS DOUBLE), CAST({ci} AS DOUBLE)) AS r_{d:%Y%m%d}"
               for d, ci, di in zip(dates, c_inc, d_inc)]
-    return wide.where(present_in(MEASURES)).selectExpr(q(STATE), *ratios), dates
+    return wide.where(present_in(MEASURES)).selectExpr(q(key), *ratios), dates
+
+
+def ranked_rates(ratios: DataFrame, key: str, label: str, shown: Sequence[dt.date],
+                 averaged: Sequence[dt.date]) -> DataFrame:
+    """Rates of ``shown`` months rounded to decimal(4,3) with their mean, ranked by the mean."""
+    r = {d: F.col(f"r_{d:%Y%m%d}") for d in set(shown) | set(averaged)}
+    avg = rate_decimal(row_mean([r[d] for d in averaged])).alias("AVG")
+    cols = [rate_decimal(r[d]).alias(d.strftime("%b%y").upper()) for d in shown]
+    return (
+        ratios.select(F.col(key).alias(label), avg, *cols)
+        .orderBy(F.desc_nulls_last("AVG"), F.asc(label))
+    )
+
+
+def monthly_death_ratios(spark: SparkSession, tables_dir: str,
+                         months: Sequence[dt.date] | None = None,
+                         excluded: Sequence[str] = ()) -> tuple[DataFrame, list[dt.date]]:
+    """Wide (province_state, r_yyyymmdd...) of new deaths / new confirmed per month and state."""
+    panels = us_panels(spark, tables_dir)
+    if excluded:
+        panels = {m: exclude(p, STATE, excluded) for m, p in panels.items()}
+    return death_ratios(panels, STATE, _months(months))
 
 
 def state_death_rates(spark: SparkSession, tables_dir: str,
@@ -67,16 +86,9 @@ def state_death_rates(spark: SparkSession, tables_dir: str,
     zero to three places (NULL beyond +-9.999); the mean is taken over the
     unrounded rates of ``averaged`` and is 0 when none is known.
     """
-    first = presets.FIRST_MONTH
-    months = presets.month_ends(first, max(shown))
+    months = presets.month_ends(presets.FIRST_MONTH, max(shown))
     ratios, _ = monthly_death_ratios(spark, tables_dir, months, excluded)
-    r = {d: F.col(f"r_{d:%Y%m%d}") for d in months}
-    avg = rate_decimal(row_mean([r[d] for d in averaged])).alias("AVG")
-    cols = [rate_decimal(r[d]).alias(d.strftime("%b%y").upper()) for d in shown]
-    return (
-        ratios.select(F.col(STATE).alias("STATE"), avg, *cols)
-        .orderBy(F.desc_nulls_last("AVG"), F.asc("STATE"))
-    )
+    return ranked_rates(ratios, STATE, "STATE", shown, averaged)
 
 
 def state_monthly_death_ratio(spark: SparkSession, tables_dir: str,

@@ -21,6 +21,7 @@ from panelkit.operators.rollup import grouped_sums, present_in, total_col, wide_
 from panelkit.operators.selection import in_region, tag_regions, top_k, top_k_per_group
 from panelkit.operators.series import increment_exprs
 from panelkit.plans.common import COUNTRY, calendar_grid, world_panels, write_report_csv
+from panelkit.plans.us import death_ratios, ranked_rates
 from panelkit.session import default_output
 from panelkit.sources.tables import read_table
 
@@ -298,3 +299,18 @@ def month_over_month_growth(spark: SparkSession, tables_dir: str,
     wide = wide.selectExpr(q(COUNTRY), *growth)
     return stack_columns(wide, [COUNTRY], [(d, f"g_{d:%Y%m%d}") for d in dates[1:]],
                          ("growth",), "month_end", value_type="double")
+
+
+def country_death_rates(spark: SparkSession, tables_dir: str,
+                        shown: Sequence[dt.date] = presets.RATE_SHOWN_MONTHS,
+                        averaged: Sequence[dt.date] = presets.RATE_MEAN_MONTHS) -> DataFrame:
+    """Monthly death rate per country (new deaths / new confirmed), ranked by its mean.
+
+    The state death-rate report applied to the world panels: rates of
+    March 2020 .. April 2021 rounded half away from zero to three places
+    (NULL beyond +-9.999), the mean of the unrounded rates of ``averaged``
+    (0 when none is known), countries present in both panels.
+    """
+    months = presets.month_ends(presets.FIRST_MONTH, max(shown))
+    ratios, _ = death_ratios(world_panels(spark, tables_dir, ("confirmed", "deaths")), COUNTRY, months)
+    return ranked_rates(ratios, COUNTRY, "COUNTRY", shown, averaged)
