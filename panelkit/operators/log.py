@@ -69,17 +69,3 @@ def latest_versions(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*REPORT_KEY).agg(best).select(
         *REPORT_KEY, "v.last_update", "v.sno", "v.confirmed", "v.deaths", "v.recovered"
     )
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with NULL equal to NULL, keeping one copy of each key column."""
-    lf, rt = left.alias("l"), right.alias("r")
-    cond = None
-    for k in keys:
-        c = F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
-        cond = c if cond is None else cond & c
-    joined = lf.join(rt, cond, how)
-    out = [F.coalesce(F.col(f"l.{k}"), F.col(f"r.{k}")).alias(k) for k in keys]
-    rest = [F.col(f"l.{c}") for c in left.columns if c not in keys]
-    rest += [F.col(f"r.{c}") for c in right.columns if c not in keys]
-    return joined.select(*out, *rest)

@@ -9,8 +9,7 @@ from pyspark.sql.utils import AnalysisException
 from panelkit import presets
 from panelkit.functions.dates import parse_report_date, report_date_outcome
 from panelkit.operators.log import (
-    LOG_COLUMNS, PLACE, REPORT_KEY, latest_versions, null_safe_join, report_lines,
-    version_rank,
+    LOG_COLUMNS, PLACE, REPORT_KEY, latest_versions, report_lines, version_rank,
 )
 from panelkit.operators.rollup import daily_totals
 from panelkit.plans.common import COUNTRY
@@ -169,28 +168,31 @@ def log_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gap_fill_interpolation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every day of each place's known span, missing days filled by straight-line interpolation.
 
-    Known days are those whose current version has a confirmed count.
-    Each place's span is bounded by the calendar, so windows per place
-    stay small.
+    Known days are those whose current version has a confirmed count.  Each
+    known day looks ahead to the place's next known day (one window per
+    place, bounded by the calendar); the days strictly between the two are
+    generated with ``sequence`` and interpolated, so no calendar grid is
+    joined back.
     """
     reports = latest_versions(report_lines(read_log(spark, tables_dir)))
     known = reports.where(F.col("province_state").isNotNull() & F.col("confirmed").isNotNull()) \
-        .select(*PLACE, "obs_date", "confirmed")
-    spans = known.groupBy(*PLACE).agg(F.min("obs_date").alias("lo"), F.max("obs_date").alias("hi"))
-    grid = spans.select(*PLACE, F.explode(F.sequence("lo", "hi")).alias("obs_date"))
-    full = null_safe_join(grid, known, [*PLACE, "obs_date"], "left")
+        .select(*PLACE, "obs_date", F.col("confirmed").cast("double").alias("confirmed"))
     w = Window.partitionBy(*PLACE).orderBy("obs_date")
-    pt = F.when(F.col("confirmed").isNotNull(), F.struct(F.col("obs_date").alias("d"), F.col("confirmed").alias("v")))
-    before = F.last(pt, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first(pt, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
-    f = full.select(*PLACE, "obs_date", "confirmed", before.alias("b"), after.alias("a"))
-    span = F.datediff("a.d", "b.d")
-    interp = F.col("b.v") + (F.col("a.v") - F.col("b.v")) * F.datediff("obs_date", "b.d") / span
-    return f.select(
+    nxt = F.lead(F.struct(F.col("obs_date").alias("d"), F.col("confirmed").alias("v"))).over(w)
+    steps = known.select(*PLACE, "obs_date", "confirmed", nxt.alias("next"))
+    kept = steps.select(*PLACE, "obs_date", "confirmed", F.lit(False).alias("filled"))
+    gaps = steps.where(F.datediff("next.d", "obs_date") > 1).select(
+        *PLACE, F.col("obs_date").alias("d0"), F.col("confirmed").alias("v0"),
+        F.col("next.d").alias("d1"), F.col("next.v").alias("v1"),
+        F.explode(F.sequence(F.date_add("obs_date", 1), F.date_sub("next.d", 1))).alias("obs_date"),
+    )
+    filled = gaps.select(
         *PLACE, "obs_date",
-        F.coalesce(F.col("confirmed"), interp).cast("double").alias("confirmed"),
-        F.col("confirmed").isNull().alias("filled"),
+        (F.col("v0") + (F.col("v1") - F.col("v0")) * F.datediff("obs_date", "d0")
+         / F.datediff("d1", "d0")).alias("confirmed"),
+        F.lit(True).alias("filled"),
     )
+    return kept.unionByName(filled)
 
 
 def log_panel_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
