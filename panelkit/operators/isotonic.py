@@ -13,17 +13,16 @@ import numpy as np
 
 def nondecreasing_fit(y: np.ndarray) -> np.ndarray:
     """Least-squares nondecreasing fit of ``y`` (pool adjacent violators)."""
-    n = len(y)
-    if n == 0:
+    sums: list[float] = []
+    counts: list[int] = []
+    for v in np.asarray(y, dtype=float).tolist():
+        s, c = v, 1
+        # Pool while the previous block's mean exceeds this block's mean.
+        while sums and sums[-1] * c > s * counts[-1]:
+            s += sums.pop()
+            c += counts.pop()
+        sums.append(s)
+        counts.append(c)
+    if not sums:
         return np.empty(0)
-    sums = np.empty(n)
-    counts = np.empty(n)
-    top = -1
-    for v in y.astype(float):
-        top += 1
-        sums[top], counts[top] = v, 1.0
-        while top > 0 and sums[top - 1] * counts[top] > sums[top] * counts[top - 1]:
-            sums[top - 1] += sums[top]
-            counts[top - 1] += counts[top]
-            top -= 1
-    return np.repeat(sums[: top + 1] / counts[: top + 1], counts[: top + 1].astype(int))
+    return np.repeat(np.array(sums) / np.array(counts), counts)

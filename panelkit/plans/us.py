@@ -296,7 +296,7 @@ def _repair_batches(days: list[dt.date]):
             values = pdf["cells"]
             out_uid, out_day, out_val, out_fit = [], [], [], []
             for uid, row in zip(uids, values):
-                y = np.array([np.nan if v is None else v for v in row], dtype=float)
+                y = np.asarray(row, dtype=float)
                 mask = ~np.isnan(y)
                 if not mask.any():
                     continue
