@@ -4,7 +4,6 @@ from panelkit.functions.dates import (
     column_date,
     date_column,
     date_columns,
-    date_lit,
     parse_report_date,
     parse_update_time,
     report_date_outcome,
@@ -15,7 +14,6 @@ __all__ = [
     "column_date",
     "date_column",
     "date_columns",
-    "date_lit",
     "parse_report_date",
     "parse_update_time",
     "rate_decimal",

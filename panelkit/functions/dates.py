@@ -52,10 +52,6 @@ def date_columns(df: DataFrame, only: Iterable[dt.date] | None = None) -> list[t
     return [(d, found[d]) for d in wanted]
 
 
-def date_lit(d: dt.date) -> Column:
-    return F.lit(d)
-
-
 _REPORT_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 

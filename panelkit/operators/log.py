@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.dates import parse_report_date, parse_update_time, report_date_outcome
+from panelkit.functions.dates import parse_report_date, parse_update_time
 
 LOG_COLUMNS = [
     "sno", "observation_date", "province_state", "country_region",
@@ -24,22 +24,6 @@ REPORT_KEY = ["country_region", "province_state", "obs_date"]
 PLACE = ["country_region", "province_state"]
 
 
-def with_outcome(log: DataFrame) -> DataFrame:
-    """Add ``outcome`` (valid, missing_date, invalid_date) and the parsed ``obs_date``."""
-    return log.withColumn("outcome", report_date_outcome(F.col("observation_date"))).withColumn(
-        "obs_date", parse_report_date(F.col("observation_date"))
-    )
-
-
-def typed_lines(log: DataFrame) -> DataFrame:
-    """Lines with a valid date, ``observation_date`` as a date, everything else unchanged."""
-    d = parse_report_date(F.col("observation_date"))
-    return log.where(d.isNotNull()).select(
-        "sno", d.alias("observation_date"), "province_state", "country_region",
-        "last_update", "confirmed", "deaths", "recovered",
-    )
-
-
 def version_rank(update_time: Column, sno: Column) -> list[Column]:
     """Fields that order versions: readable times above unreadable ones, then time, then sno."""
     return [update_time.isNotNull().alias("has_time"), update_time.alias("time"), sno.alias("rank_sno")]

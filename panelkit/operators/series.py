@@ -4,7 +4,7 @@ An increment is a period's cumulative value minus the previous period's.
 The first period keeps its cumulative value, negative increments stay, and
 a NULL value makes its own period and the next one NULL.
 
-Two forms are offered.  ``column_increments`` works across the columns of a
+Two forms are offered.  ``increment_exprs`` works across the columns of a
 wide row and needs no shuffle at all; it is used whenever the periods are
 columns.  ``increments`` works on long rows with ``lag`` over a window
 partitioned by the key; a row whose previous row is not the expected
@@ -21,15 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def column_increments(values: Sequence[Column], first_keeps: bool = True) -> list[Column]:
-    """[v0, v1 - v0, v2 - v1, ...] for cumulative values in period order."""
-    out = [values[0] if first_keeps else F.lit(None).cast("bigint")]
-    out += [cur - prev for prev, cur in zip(values, values[1:])]
-    return out
-
-
 def increment_exprs(values: Sequence[str], first_keeps: bool = True) -> list[str]:
-    """SQL text of ``column_increments`` for SQL expressions in period order.
+    """SQL text of [v0, v1 - v0, v2 - v1, ...] for cumulative values in period order.
 
     Wide rows have one column per day; building hundreds of expressions as
     SQL text and passing them to ``selectExpr`` in one call keeps plan

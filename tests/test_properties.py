@@ -141,3 +141,17 @@ def test_as_of_is_a_parameter(spark, data_root):
     tables = f"{data_root}/sf0.001"
     other = world.active_cases(spark, tables, as_of=dt.date(2020, 12, 31)).collect()
     assert other
+
+
+def test_wide_layout_turns_long_balance_back_into_columns(spark, data_root):
+    from panelkit.operators.reshape import wide_layout
+    from panelkit.plans.world import monthly_balance, monthly_balance_long
+
+    tables = f"{data_root}/odd"
+    months = presets.month_ends()
+    labels = {m: f"{presets.month_label(m)}_rc" for m in months}
+    rebuilt = wide_layout(monthly_balance_long(spark, tables), ["country_region"], "month_end", "net", labels)
+    original = monthly_balance(spark, tables).drop("Progress_by_April")
+    a = sorted(map(tuple, rebuilt.select(*original.columns).collect()), key=str)
+    b = sorted(map(tuple, original.collect()), key=str)
+    assert a == b
