@@ -99,11 +99,19 @@ def merge_reports(spark: SparkSession, log: DataFrame, table_path: str) -> None:
     except AnalysisException:
         existing = None
     if existing is not None:
+        ensure_checkpoint_dir(spark)
+        # New versions feed both the choice of months and the merge: compute them once.
+        incoming = incoming.persist()
         months = incoming.select("obs_month").distinct()
         prior = existing.join(months, "obs_month", "left_semi").select(*incoming.columns)
-        ensure_checkpoint_dir(spark)
-        incoming = latest_versions(prior.drop("obs_month").unionByName(incoming.drop("obs_month"))) \
-            .withColumn("obs_month", F.date_format("obs_date", "yyyy-MM")).checkpoint()
+        merged = latest_versions(prior.drop("obs_month").unionByName(incoming.drop("obs_month"))) \
+            .withColumn("obs_month", F.date_format("obs_date", "yyyy-MM")).persist()
+        # The checkpoint job and its write both read the persisted rows; the
+        # checkpoint also cuts the plan's link to the files it replaces.
+        checkpointed = merged.checkpoint()
+        merged.unpersist()
+        incoming.unpersist()
+        incoming = checkpointed
     (
         incoming.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
