@@ -258,7 +258,9 @@ def excess_recovery_months(spark: SparkSession, tables_dir: str,
 
 # ------------------------------------------------- monthly confirmed trends
 
-def _confirmed_increments_wide(spark, tables_dir, months):
+def confirmed_increments_wide(spark: SparkSession, tables_dir: str,
+                              months: Sequence[dt.date] | None = None):
+    """(country_region, i_yyyymmdd...) monthly new confirmed per country; returns it, its days and columns."""
     wide, dates = wide_totals(world_panels(spark, tables_dir, ("confirmed",)), [COUNTRY], _months(months))
     labels = [f"i_{d:%Y%m%d}" for d in dates]
     incs = increment_exprs([total_col("confirmed", d) for d in dates])
@@ -269,7 +271,7 @@ def _confirmed_increments_wide(spark, tables_dir, months):
 def top_countries_each_month(spark: SparkSession, tables_dir: str, k: int = 10,
                              months: Sequence[dt.date] | None = None) -> DataFrame:
     """For each month, the ``k`` countries with the most new confirmed cases."""
-    wide, dates, labels = _confirmed_increments_wide(spark, tables_dir, months)
+    wide, dates, labels = confirmed_increments_wide(spark, tables_dir, months)
     long = stack_columns(wide, [COUNTRY], list(zip(dates, labels)), ("increment",), "month_end")
     long = long.where(F.col("increment").isNotNull())
     ranked = top_k_per_group(long, ["month_end"], [F.desc("increment"), F.asc(COUNTRY)], k)
@@ -279,7 +281,7 @@ def top_countries_each_month(spark: SparkSession, tables_dir: str, k: int = 10,
 def peak_month_by_country(spark: SparkSession, tables_dir: str,
                           months: Sequence[dt.date] | None = None) -> DataFrame:
     """Month with the most new confirmed cases per country, earliest on ties."""
-    wide, dates, labels = _confirmed_increments_wide(spark, tables_dir, months)
+    wide, dates, labels = confirmed_increments_wide(spark, tables_dir, months)
     peak = f"greatest({', '.join(labels)}) AS peak_new"
     when_peak = ", ".join(f"CASE WHEN {c} = peak_new THEN DATE'{d}' END" for d, c in zip(dates, labels))
     return (
@@ -291,7 +293,7 @@ def peak_month_by_country(spark: SparkSession, tables_dir: str,
 def month_over_month_growth(spark: SparkSession, tables_dir: str,
                             months: Sequence[dt.date] | None = None) -> DataFrame:
     """(increment - previous increment) / previous increment per country and month."""
-    wide, dates, labels = _confirmed_increments_wide(spark, tables_dir, months)
+    wide, dates, labels = confirmed_increments_wide(spark, tables_dir, months)
     growth = [
         f"CASE WHEN {p} <> 0 THEN try_divide(CAST({c} - {p} AS DOUBLE), CAST({p} AS DOUBLE)) END AS g_{d:%Y%m%d}"
         for p, c, d in zip(labels, labels[1:], dates[1:])
