@@ -155,3 +155,20 @@ def test_wide_layout_turns_long_balance_back_into_columns(spark, data_root):
     a = sorted(map(tuple, rebuilt.select(*original.columns).collect()), key=str)
     b = sorted(map(tuple, original.collect()), key=str)
     assert a == b
+
+
+def test_long_table_rolls_up_like_the_wide_panels(spark, data_root, scratch):
+    from panelkit.plans.quality import world_panel_unpivot
+
+    tables = f"{data_root}/odd"
+    long = world_panel_unpivot(spark, tables, f"{scratch}/long")
+    months = presets.month_ends()
+    from_long = (
+        long.where(F.col("obs_date").isin(months))
+        .groupBy("measure", "country_region", F.col("obs_date").alias("month_end"))
+        .agg(F.sum("value").alias("total"))
+    )
+    wide = world.country_month_end_totals(spark, tables)
+    a = sorted(map(tuple, from_long.select(*wide.columns).collect()), key=str)
+    b = sorted(map(tuple, wide.collect()), key=str)
+    assert a == b
