@@ -68,3 +68,19 @@ def test_missing_day_column_is_an_error(spark, tables):
 
     with pytest.raises(ValueError):
         world.country_totals(spark, tables, as_of=dt.date(2021, 5, 3))
+
+
+def test_same_results_with_ansi_on_and_off(spark, data_root):
+    tables = f"{data_root}/odd"
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = {}
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results[mode] = (
+                [tuple(r) for r in us.state_death_rates(spark, tables).collect()],
+                [tuple(r) for r in world.active_cases(spark, tables).collect()],
+            )
+        assert results["true"] == results["false"]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

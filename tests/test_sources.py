@@ -28,11 +28,13 @@ def test_log_csv_reads_declared_schema(spark, scratch):
         f.write("SNo,ObservationDate,Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered\n")
         f.write("1,4/5/2020,,Chad,2020-04-05 10:00:00,3.0,0.0,\n")
         f.write("2,02/30/2020,x,Peru,,1.0,0.0,0.0\n")
+        f.write("3,4/6/2020,,Chad,,abc,0.0,0.0\n")
     df = read_log_csv(spark, path)
     assert [c for c, _ in df.dtypes] == ["sno", "observation_date", "province_state", "country_region",
                                          "last_update", "confirmed", "deaths", "recovered"]
     rows = df.orderBy("sno").collect()
     assert rows[0].observation_date == "4/5/2020" and rows[0].recovered is None
+    assert len(rows) == 3 and rows[2].confirmed is None
 
 
 def test_export_round_trip_keeps_text(spark, scratch):
