@@ -316,3 +316,20 @@ def country_death_rates(spark: SparkSession, tables_dir: str,
     months = presets.month_ends(presets.FIRST_MONTH, max(shown))
     ratios, _ = death_ratios(world_panels(spark, tables_dir, ("confirmed", "deaths")), COUNTRY, months)
     return ranked_rates(ratios, COUNTRY, "COUNTRY", shown, averaged)
+
+
+def region_active_cases(spark: SparkSession, tables_dir: str, as_of: dt.date = presets.AS_OF) -> DataFrame:
+    """Active cases on ``as_of`` summed over each region's member countries.
+
+    Countries are those of ``active_cases`` (present in all three panels);
+    ``Infected`` is NULL-skipping and NULL when no member has a value, and
+    ``countries`` counts the members present.  Every region has a row.
+    """
+    tagged = tag_regions(active_frame(spark, tables_dir, as_of), "Country")
+    agg = tagged.groupBy("region").agg(
+        F.sum("Infected").alias("Infected"), F.count(F.lit(1)).alias("countries")
+    )
+    regions = spark.range(1).select(F.explode(F.array(*[F.lit(r) for r in presets.REGIONS])).alias("region"))
+    return regions.join(agg, "region", "left").select(
+        "region", "Infected", F.coalesce("countries", F.lit(0)).cast("bigint").alias("countries")
+    ).orderBy(F.desc_nulls_last("Infected"), "region")
