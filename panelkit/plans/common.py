@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import presets
+from panelkit.session import claim_output
 from panelkit.sources.csv import export_csv
 from panelkit.sources.tables import read_table
 
@@ -28,11 +29,12 @@ def us_panels(spark: SparkSession, tables_dir: str,
 
 
 def write_report_csv(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Write a report as a CSV folder (replacing it) and return the same rows.
+    """Write a report as a CSV folder (replacing its own earlier output) and return the same rows.
 
     The rows are persisted first, so the input is scanned once for both the
     write and whatever the caller does with the result.
     """
+    claim_output(df.sparkSession, path)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     export_csv(df, path, mode="overwrite", header=True, partition_by=list(partition_by or []))
     return df

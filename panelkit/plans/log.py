@@ -13,7 +13,7 @@ from panelkit.operators.log import (
 )
 from panelkit.operators.rollup import daily_totals
 from panelkit.plans.common import COUNTRY
-from panelkit.session import default_output, ensure_checkpoint_dir
+from panelkit.session import claim_output, default_output, ensure_checkpoint_dir
 from panelkit.sources.tables import read_log, read_table
 
 TYPED_COLUMNS = LOG_COLUMNS
@@ -39,6 +39,7 @@ def write_ingest(log: DataFrame, path: str) -> None:
     ``outcome=invalid_date`` are the quarantine, with the raw date text in
     ``observation_date_text``.  The folder is replaced on every run.
     """
+    claim_output(log.sparkSession, path)
     ingest_frame(log).write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
@@ -91,6 +92,7 @@ def merge_reports(spark: SparkSession, log: DataFrame, table_path: str) -> None:
     The merge rule is idempotent and order-free, so a rerun after a stop, or
     merging the same lines again in any batches, gives the same table.
     """
+    claim_output(spark, table_path)
     incoming = latest_versions(report_lines(log)).withColumn(
         "obs_month", F.date_format("obs_date", "yyyy-MM")
     )

@@ -10,7 +10,7 @@ from panelkit.functions.dates import date_columns
 from panelkit.operators.quality import consecutive_pairs, repeated_rows
 from panelkit.operators.reshape import cells_array, dates_array, q, stack_columns, stack_panels
 from panelkit.plans.common import COUNTRY, STATE, world_panels
-from panelkit.session import default_output
+from panelkit.session import claim_output, default_output
 from panelkit.sources.tables import read_log, read_table
 
 
@@ -22,6 +22,7 @@ def world_panel_unpivot(spark: SparkSession, tables_dir: str, output_dir: str |
     """
     path = output_dir or default_output(spark, "world_panel_long", tables_dir)
     long = stack_panels(world_panels(spark, tables_dir), [STATE, COUNTRY])
+    claim_output(spark, path)
     long.write.mode("overwrite").partitionBy("measure").parquet(path)
     return spark.read.parquet(path).select("measure", STATE, COUNTRY, "obs_date", "value")
 

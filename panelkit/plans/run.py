@@ -24,7 +24,7 @@ from panelkit.operators.rollup import wide_totals
 from panelkit.operators.selection import tag_regions
 from panelkit.plans import us, world
 from panelkit.plans.common import COUNTRY, world_panels
-from panelkit.session import default_output
+from panelkit.session import claim_output, default_output
 from panelkit.sources.csv import export_csv
 
 
@@ -37,6 +37,7 @@ def analysis_run(spark: SparkSession, tables_dir: str, output_dir: str | None =
     output with the number of rows written.
     """
     out = (output_dir or default_output(spark, "analysis_run", tables_dir)).rstrip("/")
+    claim_output(spark, out)
     months = presets.month_ends()
     wide, _ = wide_totals(world_panels(spark, tables_dir), [COUNTRY], sorted(set(months) | {as_of}))
     wide = wide.persist()
@@ -52,7 +53,7 @@ def analysis_run(spark: SparkSession, tables_dir: str, output_dir: str | None =
         }
         for name, df in outputs.items():
             parts = ["region"] if name == "recovery_by_region" else None
-            export_csv(df, f"{out}/{name}", partition_by=parts)
+            export_csv(df, f"{out}/{name}", mode="overwrite", partition_by=parts)
     finally:
         wide.unpersist()
     counts = None

@@ -25,7 +25,7 @@ from panelkit.operators.rollup import daily_totals, grouped_sums, present_in, to
 from panelkit.operators.selection import exclude, top_k, top_k_per_group
 from panelkit.operators.series import increment_exprs
 from panelkit.plans.common import STATE, us_panels
-from panelkit.session import default_output
+from panelkit.session import claim_output, default_output
 from panelkit.sources.tables import read_table
 
 MEASURES = ("confirmed", "deaths")
@@ -263,6 +263,7 @@ def us_panel_unpivot(spark: SparkSession, tables_dir: str, output_dir: str | Non
     ).toDF("uid", STATE, "admin2", "population", "obs_date", "confirmed", "deaths")
     cols = ["uid", STATE, "admin2", "obs_date", "confirmed", "deaths", "population"]
     long = long.select(*cols, F.date_format("obs_date", "yyyy-MM").alias("month"))
+    claim_output(spark, path)
     long.write.mode("overwrite").partitionBy("month").parquet(path)
     return spark.read.parquet(path).select(*cols)
 

@@ -11,6 +11,7 @@ import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,3 +46,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the configured shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+    except AnalysisException:
+        return False
+    return True
+
+
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Allow the library to write, and later replace, the folder at ``path``.
+
+    A folder that does not exist yet is claimed: the claim is recorded under
+    the shared folder, so it survives a run that stops part way.  A folder
+    claimed by an earlier run may be replaced.  Any other existing folder
+    belongs to someone else and is left alone: ``FileExistsError``.
+    """
+    path = path.rstrip("/")
+    digest = hashlib.sha1(path.encode()).hexdigest()[:16]
+    claim = f"{shared_dir(spark)}/panelkit-claims/{digest}"
+    if _exists(spark, claim):
+        return
+    if _exists(spark, path):
+        raise FileExistsError(f"{path} exists and was not written by panelkit; choose another folder")
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(claim)

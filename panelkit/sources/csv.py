@@ -70,9 +70,13 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def export_csv(df: DataFrame, path: str, *, mode: str = "overwrite", header: bool = True,
+def export_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", header: bool = True,
                partition_by: list[str] | None = None) -> None:
-    """Write a CSV folder with an explicit save mode, keeping text exactly."""
+    """Write a CSV folder with an explicit save mode, keeping text exactly.
+
+    The default refuses to touch an existing folder; reports pass
+    ``overwrite`` only for folders they have claimed (``session.claim_output``).
+    """
     w = df.write.mode(mode).options(header=str(header).lower(), **_TEXT_EXACT)
     if partition_by:
         w = w.partitionBy(*partition_by)

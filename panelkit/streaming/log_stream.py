@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from panelkit.functions.dates import parse_update_time
 from panelkit.plans.log import country_totals_of_reports, ingest_frame, merge_reports, typed_table
-from panelkit.session import default_output
+from panelkit.session import claim_output, default_output
 from panelkit.sources.tables import LOG_SCHEMA, table_path
 
 
@@ -65,6 +65,7 @@ def streaming_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str |
     """
     path = output_dir or default_output(spark, "observation_log_stream", tables_dir)
     ck = checkpoint_dir or f"{path}/_checkpoint"
+    claim_output(spark, path)
     stream = ingest_frame(log_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
     _run(stream.writeStream.format("parquet").partitionBy("outcome")
          .option("checkpointLocation", ck), f"{path}/table")
@@ -83,6 +84,7 @@ def streaming_country_daily_totals(spark: SparkSession, tables_dir: str, output_
     """
     path = output_dir or default_output(spark, "country_daily_totals_stream", tables_dir)
     ck = checkpoint_dir or f"{path}/_checkpoint"
+    claim_output(spark, path)
     reports_path, totals_path = f"{path}/reports", f"{path}/totals"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -125,6 +127,7 @@ def streaming_update_volume(spark: SparkSession, tables_dir: str, output_dir: st
     """
     path = output_dir or default_output(spark, "update_volume_stream", tables_dir)
     ck = checkpoint_dir or f"{path}/_checkpoint"
+    claim_output(spark, path)
     stream = log_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
     t = parse_update_time(F.col("last_update"))
     counts = stream.where(t.isNotNull()).groupBy(F.window(t, "1 hour")).agg(F.count(F.lit(1)).alias("lines"))

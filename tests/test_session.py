@@ -12,3 +12,22 @@ def test_outputs_live_under_the_checkpoint_folder(spark):
     assert a.startswith(root) and b.startswith(root)
     assert a != b
     assert a == default_output(spark, "report", "/tables/one/")
+
+
+def test_foreign_folders_are_never_replaced(spark, data_root, scratch):
+    import os
+
+    import pytest
+
+    from panelkit.plans import world
+
+    foreign = f"{scratch}/someone_elses"
+    os.makedirs(foreign)
+    with open(f"{foreign}/keep.txt", "w") as f:
+        f.write("not ours\n")
+    with pytest.raises(FileExistsError):
+        world.recovery_world(spark, f"{data_root}/sf0.001", output_dir=foreign)
+    assert os.listdir(foreign) == ["keep.txt"]
+    ours = f"{scratch}/ours"
+    first = world.recovery_world(spark, f"{data_root}/sf0.001", output_dir=ours).count()
+    assert world.recovery_world(spark, f"{data_root}/sf0.001", output_dir=ours).count() == first

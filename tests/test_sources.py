@@ -41,7 +41,7 @@ def test_export_round_trip_keeps_text(spark, scratch):
     # CSV has one empty field for NULL, so names here are non-empty.
     df = spark.createDataFrame([(" Chad ", 1), ("Korea, South", None), ('say "hi"', 3)], "name string, n bigint")
     export_csv(df, f"{scratch}/out")
-    export_csv(df, f"{scratch}/out")
+    export_csv(df, f"{scratch}/out", mode="overwrite")
     back = spark.read.schema(df.schema).options(
         header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
     ).csv(f"{scratch}/out")
