@@ -49,8 +49,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; resolving the reader lists it, no job runs."""
     try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+        spark.read.format("binaryFile").load(path)
     except AnalysisException:
         return False
     return True
@@ -63,12 +64,18 @@ def claim_output(spark: SparkSession, path: str) -> None:
     the shared folder, so it survives a run that stops part way.  A folder
     claimed by an earlier run may be replaced.  Any other existing folder
     belongs to someone else and is left alone: ``FileExistsError``.
+    Default output folders (under ``<shared folder>/panelkit-output``) are
+    the library's own and need no claim.
     """
     path = path.rstrip("/")
-    digest = hashlib.sha1(path.encode()).hexdigest()[:16]
-    claim = f"{shared_dir(spark)}/panelkit-claims/{digest}"
-    if _exists(spark, claim):
+    root = shared_dir(spark)
+    if path.startswith(f"{root}/panelkit-output/"):
         return
+    digest = hashlib.sha1(path.encode()).hexdigest()[:16]
+    claim = f"{root}/panelkit-claims/{digest}"
     if _exists(spark, path):
-        raise FileExistsError(f"{path} exists and was not written by panelkit; choose another folder")
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(claim)
+        if not _exists(spark, claim):
+            raise FileExistsError(f"{path} exists and was not written by panelkit; choose another folder")
+        return
+    if not _exists(spark, claim):
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(claim)
