@@ -51,7 +51,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path``; resolving the reader lists it, no job runs."""
     try:
-        spark.read.format("binaryFile").load(path)
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     except AnalysisException:
         return False
     return True

@@ -42,7 +42,8 @@ def log_stream(spark: SparkSession, tables_dir: str, name: str = "daily_reports"
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").limit(2).collect()]
+    files = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(path).select("path").limit(2).collect()]
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)
