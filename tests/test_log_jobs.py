@@ -86,6 +86,9 @@ def test_stream_update_volume(spark, data_root, scratch):
     from panelkit.functions.dates import parse_update_time
     want = read_log(spark, src).where(parse_update_time("last_update").isNotNull()).count()
     assert total == want
+    hours = sorted(map(tuple, got.collect()))
+    again = log_stream.streaming_update_volume(spark, tables, f"{scratch}/vol", max_files_per_trigger=1)
+    assert sorted(map(tuple, again.collect())) == hours
 
 
 def test_ingest_keeps_every_line(spark, data_root, scratch):
