@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import bpe, chat_format, language_id, quality_rules, toxicity, url_reputation
+from panelkit.llm import bpe, chat_format, decontaminate, hmm_lm, jaccard_join, language_id, quality_rules, toxicity, url_reputation
 from panelkit.llm.texts import held_out
 from panelkit.sources.tables import read_table
 
@@ -69,3 +69,21 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     judged = quality_rules.judge(docs, quality_rules.language_references(docs))
     return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "class_distance", "word_distance")
+
+
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log-probability; a seventh of the documents is held out from training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out("doc_id", 7, 2).alias("held_out"))
+    encoded = hmm_lm.encode(docs)
+    return hmm_lm.score(encoded, hmm_lm.count_words(encoded), hmm_lm.train(encoded))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a copy of a benchmark item, edited or not, with the item and the share copied."""
+    return decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of shingles and the smallest id among its near copies."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return jaccard_join.near_duplicate_groups(docs).select("doc_id", "n_shingles", "component_id")
