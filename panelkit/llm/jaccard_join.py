@@ -116,11 +116,12 @@ def _measured(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
-    """Add ``n_shingles`` and ``component_id``, the smallest key reachable over links.
+    """Add ``n_shingles``, ``component_id`` (the smallest key reachable over links) and ``is_first``.
 
     Two texts link when their sets share at least ``percent`` percent of their union.
+    ``is_first`` marks one text of each component, and every text with an empty set.
     """
-    docs = docs.drop("row", "n_shingles", "set", "component_id").withColumn("row", F.xxhash64(F.col(key), F.col(text)))
+    docs = docs.drop("row", "n_shingles", "set", "component_id", "is_first").withColumn("row", F.xxhash64(F.col(key), F.col(text)))
     found = stored(_regions(docs, text, size, percent))
 
     # Regions with more than one set; the member with the most copies is the pivot.
@@ -153,8 +154,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     of = found.select("row", "n_shingles", "set").distinct().join(roots.withColumnRenamed("node", "set"), "set", "left")
     of = of.select("row", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set")).alias("root"))
     out = stored(docs.select(key, "row").join(of, "row"))
-    smallest = out.where("root is not null").groupBy("root").agg(F.min(key).alias("component_id"))
-    return docs.join(out.join(smallest, "root", "left").select("row", "n_shingles", F.coalesce("component_id", key).alias("component_id")).distinct(), "row").drop("row")
+    first = F.min(F.when(F.col(key).isNotNull(), F.struct(key, "row"))).alias("first"), F.min("row").alias("any")
+    smallest = out.where("root is not null").groupBy("root").agg(*first)
+    of = out.join(smallest, "root", "left").select(
+        "row", "n_shingles", F.coalesce(F.col(f"first.{key}"), key).alias("component_id"),
+        (F.coalesce("first.row", "any", "row") == F.col("row")).alias("is_first"))
+    return docs.join(of.distinct(), "row").drop("row")
 
 
 def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
