@@ -75,12 +75,15 @@ def report_date_outcome(text: Column | str) -> Column:
     )
 
 
-def parse_update_time(text: Column | str,
-                      formats: list[tuple[str, str]] = presets.UPDATE_TIME_FORMATS) -> Column:
-    """last_update text read in any of its formats; NULL when none fits.
+def parse_update_time(text: Column | str) -> Column:
+    """last_update text as a time without zone; NULL when it has none of the known shapes.
 
-    Each format is tried only on text of its shape, so the parser never
-    has to reject text written in another format.
+    The text's own clock is kept whatever the session's zone, so no hour is
+    skipped or repeated where that zone changes its clock.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(*[F.when(c.rlike(shape), F.try_to_timestamp(c, F.lit(f))) for f, shape in formats])
+    iso = F.when(c.rlike(presets.UPDATE_TIME_ISO), c).when(
+        c.rlike(presets.UPDATE_TIME_MONTH_FIRST),
+        F.regexp_replace(c, presets.UPDATE_TIME_MONTH_FIRST, "$3-$1-$2 $4:00"),
+    )
+    return iso.try_cast("timestamp_ntz")

@@ -5,12 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import presets
-from panelkit.session import claim_output
+from panelkit.session import claim_output, ensure_checkpoint_dir
 from panelkit.sources.csv import export_csv
 from panelkit.sources.tables import read_table
 
@@ -31,11 +30,12 @@ def us_panels(spark: SparkSession, tables_dir: str,
 def write_report_csv(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write a report as a CSV folder (replacing its own earlier output) and return the same rows.
 
-    The rows are persisted first, so the input is scanned once for both the
-    write and whatever the caller does with the result.
+    The rows (one per country) are checkpointed first, so the input is scanned once
+    for the write and the result, and a later call reads the tables afresh.
     """
     claim_output(df.sparkSession, path)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     export_csv(df, path, mode="overwrite", header=True, partition_by=list(partition_by or []))
     return df
 

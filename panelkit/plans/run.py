@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import presets
@@ -51,14 +51,12 @@ def analysis_run(spark: SparkSession, tables_dir: str, output_dir: str | None =
             "recovery_by_region": tag_regions(balance, COUNTRY),
             "state_death_rates": us.state_death_rates(spark, tables_dir),
         }
+        written = {}
         for name, df in outputs.items():
             parts = ["region"] if name == "recovery_by_region" else None
+            written[name] = Observation()
+            df = df.observe(written[name], F.count(F.lit(1)).alias("rows"))
             export_csv(df, f"{out}/{name}", mode="overwrite", partition_by=parts)
     finally:
         wide.unpersist()
-    counts = None
-    for name in outputs:
-        written = spark.read.options(header="true").csv(f"{out}/{name}")
-        c = written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    return spark.createDataFrame([(name, seen.get["rows"]) for name, seen in written.items()], "output string, rows long")

@@ -239,7 +239,8 @@ def _county_arrays(spark, tables_dir, extra_confirmed=(), extra_deaths=(), incre
 
     left = side(conf, [dc[d] for d in days], extra_confirmed, "c")
     right = side(deaths, [dd[d] for d in days], extra_deaths, "x")
-    return left.join(right, "uid"), days
+    # Spark counts an array as one value, so its size estimate must not decide on a broadcast.
+    return left.join(right.hint("merge"), "uid"), days
 
 
 def county_daily_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,10 +95,6 @@ EXCLUDED_STATES = [
 RATE_SHOWN_MONTHS = month_ends(dt.date(2020, 3, 1), dt.date(2021, 4, 1))
 RATE_MEAN_MONTHS = [d for d in RATE_SHOWN_MONTHS if d != dt.date(2020, 7, 31)]
 
-# Formats of the observation log's last_update text, in Spark pattern syntax,
-# each with the regular expression of its shape.
-UPDATE_TIME_FORMATS = [
-    ("MM/dd/yyyy HH:mm", r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"),
-    ("yyyy-MM-dd'T'HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-]
+# Shapes of the observation log's last_update text: month first without seconds, or ISO with them.
+UPDATE_TIME_MONTH_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})$"
+UPDATE_TIME_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$"

@@ -44,8 +44,15 @@ def test_reproduction_number_equals_direct_computation(spark, data_root):
     w = discretized_gamma(4.7, 2.9, 20)
     name = new["country_region"].iloc[0]
     g = new[new["country_region"] == name].sort_values("obs_date")
-    i = g["new_confirmed"].fillna(0).clip(lower=0).to_numpy(dtype=float)
-    lam = np.array([sum(w[k - 1] * i[t - k] for k in range(1, 21) if t - k >= 0) for t in range(len(i))])
+    i = g["new_confirmed"].astype(float).clip(lower=0).to_numpy()
+    lam = np.full(len(i), np.nan)
+    for t in range(len(i)):
+        before = np.array([i[t - k] if t >= k else 0.0 for k in range(1, 21)])
+        known = ~np.isnan(before)
+        if known.any() and not np.isnan(i[t]):
+            lam[t] = (np.array(w)[known] * before[known]).sum() * sum(w) / np.array(w)[known].sum()
+    i = np.where(np.isnan(lam), 0.0, i)
+    lam = np.nan_to_num(lam)
     mine = got[got["country_region"] == name].sort_values("obs_date")
     for t in range(6, len(i)):
         si, sl = i[t - 6:t + 1].sum(), lam[t - 6:t + 1].sum()
@@ -62,32 +69,34 @@ def test_forecast_equals_numpy_fit(spark, data_root):
     as_of = dt.date(2021, 4, 18)
     got = models.case_forecast(spark, tables, as_of=as_of).toPandas()
     new = daily.daily_new(spark, tables).select("country_region", "obs_date", "new_confirmed").toPandas()
-    start = as_of - dt.timedelta(days=27)
     for name, g in new.groupby("country_region"):
-        g = g[(g["obs_date"] >= start) & (g["obs_date"] <= as_of)].dropna(subset=["new_confirmed"])
+        g = g[g["obs_date"] <= as_of].dropna(subset=["new_confirmed"])
         g = g[g["new_confirmed"] >= 0]
         mine = got[got["country_region"] == name].sort_values("horizon")
         assert list(mine["horizon"]) == list(range(1, 15))
-        x = np.array([(d - start).days for d in g["obs_date"]], dtype=float)
+        x = np.array([(d - as_of).days for d in g["obs_date"]], dtype=float)
         if len(x) < 2:
             assert mine["forecast_new"].isna().all()
             continue
-        b, a = np.polyfit(x, np.log1p(g["new_confirmed"].to_numpy(dtype=float)), 1)
-        expect = np.maximum(np.expm1(a + b * (27 + np.arange(1, 15))), 0)
+        b, a = np.polyfit(x, np.log1p(g["new_confirmed"].to_numpy(dtype=float)), 1, w=2 ** (x / 12))
+        expect = np.maximum(np.expm1(a + b * np.cumsum(0.5 ** np.arange(1, 15))), 0)
         assert np.allclose(mine["forecast_new"].to_numpy(), expect, rtol=1e-6, atol=1e-6)
 
 
-def test_forecast_held_out_error_is_bounded(spark, data_root):
+def test_forecast_beats_last_weeks_average(spark, data_root):
     tables = f"{data_root}/sf0.01"
-    as_of = dt.date(2021, 4, 18)
-    fc = models.case_forecast(spark, tables, as_of=as_of).toPandas()
     actual = daily.daily_new(spark, tables).select("country_region", "obs_date", "new_confirmed").toPandas()
-    m = fc.merge(actual, left_on=["country_region", "forecast_date"], right_on=["country_region", "obs_date"])
-    m = m.dropna(subset=["forecast_new", "new_confirmed"])
-    m = m[m["new_confirmed"] >= 0]
-    err = np.abs(np.log1p(m["forecast_new"]) - np.log1p(m["new_confirmed"])).mean()
-    naive = np.abs(np.log1p(m["new_confirmed"])).mean()
-    assert err < naive
+    actual = actual[actual["new_confirmed"] >= 0]
+    errors, naive = [], []
+    for as_of in (dt.date(2020, 10, 1), dt.date(2021, 1, 10), dt.date(2021, 4, 18)):
+        fc = models.case_forecast(spark, tables, as_of=as_of).toPandas().dropna()
+        m = fc.merge(actual, left_on=["country_region", "forecast_date"], right_on=["country_region", "obs_date"])
+        week = actual[(actual["obs_date"] > as_of - dt.timedelta(days=7)) & (actual["obs_date"] <= as_of)]
+        m = m.join(week.groupby("country_region")["new_confirmed"].mean().rename("mean"), on="country_region").dropna()
+        truth = np.log1p(m["new_confirmed"].astype(float))
+        errors.append(np.abs(np.log1p(m["forecast_new"]) - truth).mean())
+        naive.append(np.abs(np.log1p(m["mean"].astype(float)) - truth).mean())
+    assert np.mean(errors) < np.mean(naive)
 
 
 def test_clustering_is_complete_and_repeatable(spark, data_root):
@@ -97,3 +106,46 @@ def test_clustering_is_complete_and_repeatable(spark, data_root):
     assert [r[:2] for r in a] == [r[:2] for r in b]
     assert {r[1] for r in a} <= set(range(4))
     assert all(r[2] >= 0 for r in a)
+
+
+def _panel(rows, days):
+    """A world panel of running totals, made up for the test; a None stays NULL."""
+    names = [f"d_{dt.date(2020, 1, 22) + dt.timedelta(days=i):%Y_%m_%d}" for i in range(days)]
+    return [(None, name, None, None, *totals) for name, totals in rows], (
+        "province_state string, country_region string, latitude double, longitude double, " + ", ".join(f"{n} int" for n in names))
+
+
+def _write(spark, scratch, rows, days):
+    for name in ("confirmed_global", "deaths_global", "recovered_global"):
+        spark.createDataFrame(*_panel(rows, days)).write.mode("overwrite").parquet(f"{scratch}/{name}.parquet")
+
+
+def test_unknown_days_stay_unknown(spark, scratch):
+    steady = [100 * (i + 1) for i in range(130)]
+    holes = [None if 60 <= i < 80 else v for i, v in enumerate(steady)]
+    _write(spark, scratch, [("Steady", steady), ("Holes", holes), ("Slow", [10 * i for i in range(130)]), ("Once", [None] * 129 + [5])], 130)
+    got = {(r[0], r[1]): r for r in models.reproduction_number_estimate(spark, scratch).collect()}
+    late = dt.date(2020, 1, 22) + dt.timedelta(days=85)
+    assert abs(got["Holes", late]["r_mean"] - 1) < 0.05
+    forecast = {r["country_region"]: r for r in models.case_forecast(spark, scratch).where("horizon = 1").collect()}
+    assert forecast["Once"]["forecast_new"] is None
+    assert abs(forecast["Steady"]["forecast_new"] - 100) < 1
+    assert forecast["Steady"]["forecast_date"] == dt.date(2020, 5, 31)
+    clustered = {r[0] for r in models.country_curve_clustering(spark, scratch, k=2).collect()}
+    assert clustered == {"Steady", "Slow"}
+
+
+def test_flat_series_has_a_fit_or_null(spark, scratch):
+    _write(spark, scratch, [("Flat", [80_000] * 94 + [80_002] * 400)], 494)
+    assert models.logistic_curve_fit(spark, scratch).count() == 1
+
+
+def test_report_follows_a_replaced_input(spark, scratch):
+    from panelkit.plans import world
+
+    for factor in (1, 5):
+        _write(spark, scratch, [("Steady", [factor * (i + 1) for i in range(494)])], 494)
+        spark.catalog.refreshByPath(scratch)
+        found = world.recovery_world(spark, scratch, output_dir=f"{scratch}/out").first()
+        assert found["country_region"] == "Steady"
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
