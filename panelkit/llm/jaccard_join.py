@@ -32,6 +32,7 @@ from panelkit.llm.components import connected_components
 from panelkit.llm.texts import as_bytes, blocks, mixed, stored, windows, words_of
 
 SLOTS = 1 << 20
+CELLS = 256
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -69,17 +70,23 @@ def common_slots(docs: DataFrame, text: str, size: int) -> np.ndarray:
     return table
 
 
+def profile(own: np.ndarray) -> bytes:
+    """How many shingles fall into each of ``CELLS`` hash cells; empty if a cell overflows a byte."""
+    cells = np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=CELLS)
+    return cells.astype(np.uint8).tobytes() if cells.max() < 256 else b""
+
+
 def _regions(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """Per row: ``row``, ``n_shingles``, ``set`` (its hash) and ``near``, the regions it belongs to.
+    """Per row: ``row``, ``n_shingles``, ``set`` (its hash) ``near``, the regions it belongs to, and ``profile``.
 
-    ``near`` is filled for one copy of a set per partition.
+    The last two are filled for one copy of a set per partition.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common_slots(docs, text, size))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, seen = shared.value, set()
         for batch in batches:
-            n, sets, near = [], [], []
+            n, sets, near, profiles = [], [], [], []
             for block in blocks(as_bytes(batch.column(1))):
                 for own in shingle_sets(block, size):
                     name = int(mixed(own ^ np.uint64(len(own))).sum(dtype=np.uint64).view(np.int64))
@@ -87,14 +94,38 @@ def _regions(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
                     sets.append(name)
                     if name in seen or not len(own):
                         near.append(own[:0].view(np.int64))
+                        profiles.append(None)
                         continue
                     seen.add(name)
                     reach = len(own) - -(-percent * len(own) // 100) + 1
                     order = np.lexsort((own, table[own & np.uint64(SLOTS - 1)]))
                     near.append(own[order[:reach]].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(sets, pa.int64()), pa.array(near, pa.list_(pa.int64()))], ["row", "n_shingles", "set", "near"])
+                    profiles.append(profile(own))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(sets, pa.int64()), pa.array(near, pa.list_(pa.int64())), pa.array(profiles, pa.binary())], ["row", "n_shingles", "set", "near", "profile"])
+
+    return docs.select("row", text).mapInArrow(cut, "row long, n_shingles long, set long, near array<long>, profile binary")
 
-    return docs.select("row", text).mapInArrow(cut, "row long, n_shingles long, set long, near array<long>")
+
+def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose profiles allow a link.
+
+    Two sets share at most the smaller count in each cell, so no linked pair is lost.
+    """
+
+    @F.arrow_udf("boolean")
+    def allows(left: pa.Array, right: pa.Array) -> pa.Array:
+        out = []
+        for x, y in zip(left.to_numpy(zero_copy_only=False), right.to_numpy(zero_copy_only=False)):
+            if x and y:
+                x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+                both = int(np.minimum(x, y).sum(dtype=np.int64))
+                out.append(100 * both >= percent * (int(x.sum(dtype=np.int64)) + int(y.sum(dtype=np.int64)) - both))
+            else:
+                out.append(True)
+        return pa.array(out, pa.bool_())
+
+    known = pairs.join(profiles.withColumnsRenamed({"set": "a", "profile": "x"}), "a").join(profiles.withColumnsRenamed({"set": "b", "profile": "y"}), "b")
+    return known.where(allows("x", "y")).select("a", "b")
 
 
 def _measured(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -131,23 +162,33 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     copies = found.groupBy("set").agg(F.count("row").alias("copies"), F.min("row").alias("row"))
     shared = shared.select("region", "set", "n_shingles").distinct().join(copies.select("set", "copies"), "set")
     shared = stored(shared.select("region", "set", "n_shingles", F.max(F.struct("copies", "set")).over(region)["set"].alias("pivot")))
-
-    wanted = copies.join(shared.select("set").distinct(), "set", "left_semi").select("row")
-    sets = stored(docs.select("row", text).join(wanted, "row", "left_semi").select(text).mapInArrow(lambda batches: _packed(batches, size), "set long, shingles binary").dropDuplicates(["set"]))
-    to_pivot = stored(_measured(shared.where("set != pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct(), sets, percent))
+    profiles = stored(found.where("profile is not null").groupBy("set").agg(F.max("profile").alias("profile")))
+
+    def measure(pairs: DataFrame) -> DataFrame:
+        """Distances of the pairs that may link; only their texts are read again."""
+        pairs = stored(_possible(pairs, profiles, percent))
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        wanted = copies.join(wanted, "set").select("row")
+        texts = docs.select("row", text).join(wanted, "row", "left_semi").select(text)
+        sets = stored(texts.mapInArrow(lambda batches: _packed(batches, size), "set long, shingles binary").dropDuplicates(["set"]))
+        return stored(_measured(pairs, sets, percent))
+
+    to_pivot = measure(shared.where("set != pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct())
     links = to_pivot.where("linked").select("a", "b")
     roots = connected_components(links)
 
     # What is left: members of one region in different components, by the triangle inequality.
     radius = 1 - percent / 100 + 1e-9
-    known = shared.join(to_pivot.select(F.col("a").alias("set"), F.col("b").alias("pivot"), "d"), ["set", "pivot"])
+    known = shared.join(to_pivot.select(F.col("a").alias("set"), F.col("b").alias("pivot"), "d"), ["set", "pivot"], "left")
+    known = known.withColumn("d", F.when(F.col("set") == F.col("pivot"), 0.0).otherwise(F.col("d")))
     known = known.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     open_ = known.select("*", F.min("root").over(region).alias("lo"), F.max("root").over(region).alias("hi")).where("lo < hi").drop("lo", "hi")
     x, y = open_.alias("x"), open_.alias("y")
-    close = (F.col("x.region") == F.col("y.region")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.root") != F.col("y.root")) & (F.abs(F.col("x.d") - F.col("y.d")) <= radius)
+    apart = F.coalesce(F.abs(F.col("x.d") - F.col("y.d")), F.lit(0.0))  # unknown where a profile ruled the pivot out
+    close = (F.col("x.region") == F.col("y.region")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.root") != F.col("y.root")) & (apart <= radius)
     sizes = (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
     rest = x.join(y, close & sizes).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
-    more = stored(_measured(rest, sets, percent).where("linked").select("a", "b"))
+    more = measure(rest).where("linked").select("a", "b")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
