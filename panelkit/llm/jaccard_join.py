@@ -106,26 +106,26 @@ def _regions(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     return docs.select("row", text).mapInArrow(cut, "row long, n_shingles long, set long, near array<long>, profile binary")
 
 
-def _possible(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose profiles allow a link.
+def _bounded(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``least``, a lower bound of the distance, to pairs (``a``, ``b``) of sets.
 
-    Two sets share at most the smaller count in each cell, so no linked pair is lost.
+    Two sets share at most the smaller count in each cell of their profiles.
     """
 
-    @F.arrow_udf("boolean")
-    def allows(left: pa.Array, right: pa.Array) -> pa.Array:
+    @F.arrow_udf("double")
+    def least(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(left.to_numpy(zero_copy_only=False), right.to_numpy(zero_copy_only=False)):
             if x and y:
                 x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
                 both = int(np.minimum(x, y).sum(dtype=np.int64))
-                out.append(100 * both >= percent * (int(x.sum(dtype=np.int64)) + int(y.sum(dtype=np.int64)) - both))
+                out.append(1 - both / (int(x.sum(dtype=np.int64)) + int(y.sum(dtype=np.int64)) - both))
             else:
-                out.append(True)
-        return pa.array(out, pa.bool_())
+                out.append(0.0)
+        return pa.array(out, pa.float64())
 
     known = pairs.join(profiles.withColumnsRenamed({"set": "a", "profile": "x"}), "a").join(profiles.withColumnsRenamed({"set": "b", "profile": "y"}), "b")
-    return known.where(allows("x", "y")).select("a", "b")
+    return known.select("a", "b", least("x", "y").alias("least"))
 
 
 def _measured(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,31 +164,35 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     shared = stored(shared.select("region", "set", "n_shingles", F.max(F.struct("copies", "set")).over(region)["set"].alias("pivot")))
     profiles = stored(found.where("profile is not null").groupBy("set").agg(F.max("profile").alias("profile")))
 
-    def measure(pairs: DataFrame) -> DataFrame:
+    radius = 1 - percent / 100 + 1e-9
+
+    def measure(bounded: DataFrame) -> DataFrame:
         """Distances of the pairs that may link; only their texts are read again."""
-        pairs = stored(_possible(pairs, profiles, percent))
+        pairs = bounded.where(F.col("least") <= radius).select("a", "b")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         wanted = copies.join(wanted, "set").select("row")
         texts = docs.select("row", text).join(wanted, "row", "left_semi").select(text)
         sets = stored(texts.mapInArrow(lambda batches: _packed(batches, size), "set long, shingles binary").dropDuplicates(["set"]))
         return stored(_measured(pairs, sets, percent))
 
-    to_pivot = measure(shared.where("set != pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct())
+    bounds = stored(_bounded(shared.where("set != pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct(), profiles))
+    to_pivot = measure(bounds)
     links = to_pivot.where("linked").select("a", "b")
     roots = connected_components(links)
 
     # What is left: members of one region in different components, by the triangle inequality.
-    radius = 1 - percent / 100 + 1e-9
-    known = shared.join(to_pivot.select(F.col("a").alias("set"), F.col("b").alias("pivot"), "d"), ["set", "pivot"], "left")
-    known = known.withColumn("d", F.when(F.col("set") == F.col("pivot"), 0.0).otherwise(F.col("d")))
+    # A distance that was not measured lies between its bound and 1.
+    span = bounds.join(to_pivot.select("a", "b", "d"), ["a", "b"], "left").select(
+        F.col("a").alias("set"), F.col("b").alias("pivot"), F.coalesce("d", "least").alias("low"), F.coalesce("d", F.lit(1.0)).alias("high"))
+    known = shared.join(span, ["set", "pivot"], "left").fillna(0.0, ["low", "high"])
     known = known.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     open_ = known.select("*", F.min("root").over(region).alias("lo"), F.max("root").over(region).alias("hi")).where("lo < hi").drop("lo", "hi")
     x, y = open_.alias("x"), open_.alias("y")
-    apart = F.coalesce(F.abs(F.col("x.d") - F.col("y.d")), F.lit(0.0))  # unknown where a profile ruled the pivot out
+    apart = F.greatest(F.col("x.low") - F.col("y.high"), F.col("y.low") - F.col("x.high"))
     close = (F.col("x.region") == F.col("y.region")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.root") != F.col("y.root")) & (apart <= radius)
     sizes = (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
     rest = x.join(y, close & sizes).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
-    more = measure(rest).where("linked").select("a", "b")
+    more = measure(stored(_bounded(rest, profiles))).where("linked").select("a", "b")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 

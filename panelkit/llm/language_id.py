@@ -88,7 +88,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", smoothing: fl
     counts = np.zeros((len(names), len(ORDERS) * BUCKETS + 1))
     counts[row, found["bucket"].to_numpy()] = found["n"].to_numpy()
     docs_of, counts = counts[:, -1], counts[:, :-1].reshape(len(names), len(ORDERS), BUCKETS) + smoothing
-    probs = np.log(counts / counts.sum(2, keepdims=True)).reshape(len(names), -1)
+    probs = np.log(counts / counts.sum(2, keepdims=True)).reshape(len(names), len(ORDERS) * BUCKETS)
     return LanguageModel(names, probs.astype(np.float32), np.log(docs_of / max(docs_of.sum(), 1)))
 
 
