@@ -5,13 +5,14 @@ pair of ranks at the position and h bytes later, and so on; positions whose rank
 drop out.  Here the rank of a string is a hash of its bytes, equal in every partition, and Spark
 sorts the ranks to tell the unique ones from the repeated ones.
 
-Ranking every byte of a corpus would move many times its size.  So the first turn ranks
-one position for many: each string of ``length`` bytes is represented by the 50-byte string in it with
-the smallest hash, which is the same one wherever the string occurs.  Positions with a unique
-representative are done.  The second turn ranks the representative with all bytes any of its strings
-can reach; if that is repeated too, all its strings are.  Only the strings that are
-left, near the ends of repeated passages, are ranked one by one at the full length,
-together with one copy of each settled surrounding that they may match.
+Ranking every byte of a corpus would move many times its size.  So each turn ranks runs of
+neighbouring strings: by the bytes that all strings of a run share (``core``) and by all bytes
+that any of them covers (``hull``).  Where the core is unique, no string of the run is repeated; where
+the hull is repeated, all are.  Only the runs in between go on to the next turn, cut into shorter
+ones, whose cores are longer, together with one copy of each settled run that they may match.
+
+In the first turn the strings of a run have the same 50 bytes with the smallest hash, which are
+the same ones wherever a string occurs.  The last turn ranks single strings.
 
 Texts are UTF-8 bytes, and matches never cross texts.  Results for odd input: null and
 empty texts, and those shorter than ``length``, keep everything.  Repeated rows repeat each
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from panelkit.llm.texts import as_bytes, blocks, mixed, stored
 
 SEED = 50
+BAND = 16
 BASE = 0x9E3779B97F4A7C15 | 1
 LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -61,13 +63,13 @@ def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def representatives(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """For runs of strings with one representative: text, first and last start in it, and the two ranks.
+    """For runs of strings with one core: text, first and last start in it, place and rank of the core, rank of the hull.
 
-    The second rank is 0 where the text ends before all bytes that count.
+    The last rank is 0 where the hull reaches over an end of the text.
     """
     data = b"".join(texts)
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int32, np.int32, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int32, np.int32, np.int32, np.int64, np.int64))
     ranks, sizes = Ranks(data), np.fromiter(map(len, texts), np.int64, len(texts))
     high = ranks.of(slice(0, len(data) - SEED + 1), slice(SEED, None)) >> np.uint64(32) << np.uint64(32)
     at = (least_in_windows(high | np.arange(len(high), dtype=np.uint64), length - SEED + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -86,7 +88,11 @@ def representatives(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     begin, low, up = (ends - sizes)[of], at - (length - SEED), at + length
     whole = (low >= begin) & (up <= ends[of])
     wide = np.where(whole, ranks.of(np.where(whole, low, 0), np.where(whole, up, 0)), np.uint64(0))
-    return of, (first - begin).astype(np.int32), (last - begin).astype(np.int32), ranks.of(at, at + SEED).view(np.int64), wide.view(np.int64)
+    return of, (first - begin).astype(np.int32), (last - begin).astype(np.int32), (at - begin).astype(np.int32), ranks.of(at, at + SEED).view(np.int64), wide.view(np.int64)
+
+
+RUN = "row long, first int, last int, at int, core long, hull long"
+NAMES = [column.split()[0] for column in RUN.split(", ")]
 
 
 def _ranked(texts: DataFrame, length: int) -> DataFrame:
@@ -95,49 +101,74 @@ def _ranked(texts: DataFrame, length: int) -> DataFrame:
             done = 0
             for block in blocks(as_bytes(batch.column(1))):
                 of, *columns = representatives(block, length)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(done + of)), *map(pa.array, columns)], ["row", "first", "last", "seed", "wide"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(done + of)), *map(pa.array, columns)], NAMES)
                 done += len(block)
 
-    return texts.mapInArrow(rank, "row long, first int, last int, seed long, wide long")
+    return texts.mapInArrow(rank, RUN)
 
 
-def repeated_strings(texts: DataFrame, length: int = 200) -> DataFrame:
-    """Where strings of ``length`` bytes start that also start elsewhere: ``row``, ``first``, ``last`` (inclusive).
+def shorter_runs(text: bytes, first: np.ndarray, last: np.ndarray, at: np.ndarray, length: int, band: int) -> tuple[np.ndarray, ...]:
+    """Cut runs into runs of up to ``band`` strings, at fixed distances from ``at``, and rank these."""
+    low = (at - last) // band
+    n = (at - first) // band - low + 1
+    top = np.repeat(at, n) - band * (np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum()))
+    bottom = top - band + 1
+    whole = (bottom >= 0) & (top + length <= len(text))
+    ranks = Ranks(text)
+    hull = np.where(whole, ranks.of(np.where(whole, bottom, 0), np.where(whole, top + length, 0)), np.uint64(0))
+    starts = np.maximum(np.repeat(first, n), bottom), np.minimum(np.repeat(last, n), top), np.repeat(at, n)
+    return *(s.astype(np.int32) for s in starts), ranks.of(top, bottom + length).view(np.int64), hull.view(np.int64)
 
-    Takes ``row`` and ``text``; rows with one number must have one text.
+
+def _cut_shorter(docs: DataFrame, text: str, runs: DataFrame, length: int, band: int) -> DataFrame:
+    """Runs of up to ``band`` strings in place of the ``open`` ones.
+
+    All columns of ``docs`` go along, so that Spark can use one shuffle of it for this and for later joins.
     """
-    seed, same = Window.partitionBy("seed"), Window.partitionBy("seed", "wide")
-    ranked = _ranked(texts, length).withColumn("n", F.count("row").over(seed)).where("n > 1")
-    ranked = ranked.withColumn("settled", (F.col("wide") != 0) & (F.count("row").over(same) > 1))
-    # One of several equal surroundings stays in, so that others can still match it.
-    ranked = ranked.withColumn("one", ~F.col("settled") | (F.struct("row", "first") == F.min(F.struct("row", "first")).over(same)))
-    ranked = ranked.withColumn("open", F.col("one") & (F.min("settled").over(seed) == F.lit(False)))
-    ranked = stored(ranked.select("row", "first", "last", "settled", "open"))
-    open_ = ranked.where("open").groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text, runs in zip(batch.column(0), as_bytes(batch.column(1)), batch.column(2)):
-                runs = runs.values
-                low, high = (runs.field(i).to_numpy().astype(np.int64) for i in range(2))
-                n = high - low + 1
-                starts = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-                ranks = Ranks(text).of(starts, starts + length).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), row.as_py())), pa.array(starts.astype(np.int32)), pa.array(ranks)], ["row", "start", "rank"])
+            for row, own, runs in zip(batch.column("row"), as_bytes(batch.column(text)), batch.column("runs")):
+                columns = (runs.values.field(i).to_numpy().astype(np.int64) for i in range(3))
+                first, *others = shorter_runs(own, *columns, length, band)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), row.as_py())), *map(pa.array, (first, *others))], NAMES)
 
-    # Repeated rows emit their strings once each, and so repeat each other.
-    single = texts.join(open_, "row").select("row", "text", "runs").mapInArrow(each, "row long, start int, rank long")
-    again = single.withColumn("n", F.count("row").over(Window.partitionBy("rank"))).where("n > 1")
-    return ranked.where("settled").select("row", "first", "last").union(again.select("row", "start", "start"))
+    runs = runs.where("open").groupBy("row").agg(F.collect_set(F.struct("first", "last", "at")).alias("runs"))
+    # Repeated rows emit their runs once each, and so repeat each other.
+    return docs.join(runs, "row").mapInArrow(rank, RUN)
+
+
+def _compared(runs: DataFrame) -> DataFrame:
+    """Drop runs with a unique core; mark those with a repeated hull ``settled`` and those to cut further ``open``."""
+    core, same = Window.partitionBy("core"), Window.partitionBy("core", "hull")
+    runs = runs.withColumn("n", F.count("row").over(core)).where("n > 1")
+    runs = runs.withColumn("settled", (F.col("hull") != 0) & (F.count("row").over(same) > 1))
+    # One of several equal hulls stays in, so that others can still match it.
+    runs = runs.withColumn("one", ~F.col("settled") | (F.struct("row", "first") == F.min(F.struct("row", "first")).over(same)))
+    runs = runs.withColumn("open", F.col("one") & (F.min("settled").over(core) == F.lit(False)))
+    return stored(runs.where("settled or open").select("row", "first", "last", "at", "settled", "open"))
+
+
+def repeated_strings(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
+    """Where strings of ``length`` bytes start that also start elsewhere: ``row``, ``first``, ``last`` (inclusive).
+
+    Takes ``row`` and the text; rows with one number must have one text.
+    """
+    long = _compared(_ranked(docs.select("row", text), length))
+    short = _compared(_cut_shorter(docs, text, long, length, BAND))
+    single = _cut_shorter(docs, text, short, length, 1).withColumn("n", F.count("row").over(Window.partitionBy("core"))).where("n > 1")
+    starts = "row", "first", "last"
+    return long.where("settled").select(*starts).union(short.where("settled").select(*starts)).union(single.select(*starts))
 
 
 def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
     """Add ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` to each document.
 
     Every byte is removed that a string of ``length`` bytes covers which also starts anywhere else.
+    Columns named ``row``, ``runs``, ``firsts`` or ``lasts`` are dropped.
     """
-    docs = docs.drop("row", "firsts", "lasts").withColumn("row", F.xxhash64(F.col(key), F.col(text)))
-    found = repeated_strings(docs.select("row", F.col(text).alias("text")), length)
+    docs = docs.drop("row", "runs", "firsts", "lasts").withColumn("row", F.xxhash64(F.col(key), F.col(text)))
+    found = repeated_strings(docs, text, length)
     found = found.groupBy("row").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
     @F.arrow_udf("struct<kept:binary, n_removed:long, n_spans:long>")

@@ -36,7 +36,21 @@ def test_encoding_equals_the_library(spark, docs):
         assert row["decoded"] == (row["text"] or "")
 
 
-def test_repeated_passages_equal_brute_force(docs):
+def cut_texts(spark):
+    """Made-up texts that share stretches of 150 to 700 bytes, some of them cut off at an end of the text."""
+    r = random.Random(3)
+    whole = words(20, 300)
+    rows = []
+    for i in range(60):
+        at = r.randrange(len(whole) - 700)
+        own = [words(100 + i, r.randrange(9)), whole[at : at + r.randrange(150, 700)], words(200 + i, r.randrange(9))]
+        rows.append((i, "".join(own), "xx", 1.0))
+    return spark.createDataFrame(rows, DOCS)
+
+
+@pytest.mark.parametrize("cut", [False, True])
+def test_repeated_passages_equal_brute_force(spark, docs, cut):
+    docs = cut_texts(spark) if cut else docs
     texts = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
     seen = {}
     for _, t in texts:
