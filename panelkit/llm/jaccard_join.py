@@ -156,12 +156,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     found = stored(_regions(docs, text, size, percent))
 
     # Regions with more than one set; the member with the most copies is the pivot.
-    members = found.select(F.explode("near").alias("region"), "set", "n_shingles")
+    members = found.select(F.posexplode("near").alias("rarer", "region"), "set", "n_shingles")
     region = Window.partitionBy("region")
     shared = members.select("*", F.min("set").over(region).alias("lo"), F.max("set").over(region).alias("hi")).where("lo < hi")
     copies = found.groupBy("set").agg(F.count("row").alias("copies"), F.min("row").alias("row"))
-    shared = shared.select("region", "set", "n_shingles").distinct().join(copies.select("set", "copies"), "set")
-    shared = stored(shared.select("region", "set", "n_shingles", F.max(F.struct("copies", "set")).over(region)["set"].alias("pivot")))
+    shared = shared.select("region", "set", "n_shingles", "rarer").distinct().join(copies.select("set", "copies"), "set")
+    shared = stored(shared.select("region", "set", "n_shingles", "rarer", F.max(F.struct("copies", "set")).over(region)["set"].alias("pivot")))
     profiles = stored(found.where("profile is not null").groupBy("set").agg(F.max("profile").alias("profile")))
 
     radius = 1 - percent / 100 + 1e-9
@@ -190,8 +190,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     x, y = open_.alias("x"), open_.alias("y")
     apart = F.greatest(F.col("x.low") - F.col("y.high"), F.col("y.low") - F.col("x.high"))
     close = (F.col("x.region") == F.col("y.region")) & (F.col("x.set") < F.col("y.set")) & (F.col("x.root") != F.col("y.root")) & (apart <= radius)
-    sizes = (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-    rest = x.join(y, close & sizes).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+    left = [F.col(f"{side}.n_shingles") - F.col(f"{side}.rarer") for side in "xy"]
+    room = 100 * F.least(*left) >= percent * (F.col("x.rarer") + F.col("y.rarer") + F.greatest(*left))
+    rest = x.join(y, close & room).select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
     more = measure(stored(_bounded(rest, profiles))).where("linked").select("a", "b")
     if not more.isEmpty():
         roots = connected_components(links.union(more))

@@ -71,6 +71,27 @@ def test_near_copies_share_a_component(docs):
     assert [got[i]["is_first"] for i in (1, 2, 3)] == [True, False, False]
 
 
+def test_links_equal_brute_force(spark):
+    """Edited copies of a few texts, most of them near the limit of what links."""
+    r = random.Random(9)
+    texts = []
+    for i in range(150):
+        text = words(300 + i % 3, 90 + i % 3).split()
+        for _ in range(r.randrange(7)):
+            text[r.randrange(len(text))] = r.choice(("new", "other", f"own{i}"))
+        texts.append(text)
+    sets = [{tuple(t[i : i + 4]) for i in range(len(t) - 3)} for t in texts]
+    root = list(range(len(sets)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if 100 * len(x & y) >= 85 * len(x | y) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if k == high else k for k in root]
+    df = spark.createDataFrame([(i, " ".join(t), "xx", 1.0) for i, t in enumerate(texts)], DOCS)
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicate_groups(df).collect()}
+    assert got == dict(enumerate(root)) and 3 < len(set(root)) < 150
+
+
 def test_edited_benchmark_copy_is_found(spark, docs):
     item = words(2, 45).split()
     item[20] = "changed"
