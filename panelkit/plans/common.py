@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from panelkit import presets
 from panelkit.session import claim_output, ensure_checkpoint_dir
-from panelkit.sources.csv import export_csv
-from panelkit.sources.tables import read_table
+from panelkit.sources.csv import export_csv, read_panel
 
 COUNTRY = "country_region"
 STATE = "province_state"
@@ -19,12 +18,12 @@ STATE = "province_state"
 
 def world_panels(spark: SparkSession, tables_dir: str,
                  measures: Sequence[str] = ("confirmed", "deaths", "recovered")) -> dict[str, DataFrame]:
-    return {m: read_table(spark, tables_dir, presets.WORLD_PANELS[m]) for m in measures}
+    return {m: read_panel(spark, tables_dir, presets.WORLD_PANELS[m]) for m in measures}
 
 
 def us_panels(spark: SparkSession, tables_dir: str,
               measures: Sequence[str] = ("confirmed", "deaths")) -> dict[str, DataFrame]:
-    return {m: read_table(spark, tables_dir, presets.US_PANELS[m]) for m in measures}
+    return {m: read_panel(spark, tables_dir, presets.US_PANELS[m]) for m in measures}
 
 
 def write_report_csv(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:

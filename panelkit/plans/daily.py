@@ -95,6 +95,14 @@ def rolling_new_cases(spark: SparkSession, tables_dir: str, days: int = 7) -> Da
     )
 
 
+def country_new_cases_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily new confirmed cases per 100,000 residents of each country."""
+    residents = read_table(spark, tables_dir, "place_populations").groupBy(COUNTRY).agg(F.sum("population").alias("population"))
+    new = daily_new(spark, tables_dir).select(COUNTRY, "obs_date", "new_confirmed")
+    rate = F.try_divide(F.col("new_confirmed") * F.lit(100000.0), F.col("population"))
+    return new.join(residents, COUNTRY, "left").select(COUNTRY, "obs_date", "new_confirmed", "population", rate.alias("per100k"))
+
+
 def rolling_7day_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven-day trailing mean of daily new confirmed cases per country."""
     return rolling_new_cases(spark, tables_dir, 7)

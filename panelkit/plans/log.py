@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from panelkit import presets
 from panelkit.functions.dates import parse_report_date, report_date_outcome
@@ -13,10 +12,14 @@ from panelkit.operators.log import (
 )
 from panelkit.operators.rollup import daily_totals
 from panelkit.plans.common import COUNTRY
-from panelkit.session import claim_output, default_output, ensure_checkpoint_dir
+from panelkit.session import claim_output, default_output, exists
 from panelkit.sources.tables import read_log, read_table
 
 TYPED_COLUMNS = LOG_COLUMNS
+VERSIONS_SCHEMA = (
+    "country_region string, province_state string, obs_date date, last_update timestamp_ntz, sno long, "
+    "confirmed double, deaths double, recovered double, obs_month string"
+)
 
 
 # ------------------------------------------------------------------ ingest
@@ -66,12 +69,10 @@ def observation_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines per validation outcome, counted with and without repeats."""
+    """Lines per validation outcome, counted with and without repeats (lines with one ``sno`` are copies)."""
     log = read_log(spark, tables_dir)
-    per_line = log.groupBy(report_date_outcome(F.col("observation_date")).alias("outcome"),
-                           *LOG_COLUMNS).count()
-    return per_line.groupBy("outcome").agg(
-        F.sum("count").alias("lines"), F.count(F.lit(1)).alias("distinct_lines")
+    return log.groupBy(report_date_outcome(F.col("observation_date")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("sno").alias("distinct_lines")
     )
 
 
@@ -83,46 +84,37 @@ def daily_report_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------- current reports
 
 def merge_reports(spark: SparkSession, log: DataFrame, table_path: str) -> None:
-    """Merge log lines into the current-report table at ``table_path``.
-
-    The table holds one row per report with its current version and is
-    partitioned by ``obs_month``.  Only the months that the new lines touch
-    are read, merged and rewritten (dynamic partition overwrite); the merged
-    rows are checkpointed first so the rewrite never reads what it replaces.
-    The merge rule is idempotent and order-free, so a rerun after a stop, or
-    merging the same lines again in any batches, gives the same table.
+    """Add the report versions of new log lines to the table at ``table_path``.
+
+    The table keeps versions, partitioned by ``obs_month``, and
+    ``current_reports`` picks the current one of each report.  Files are only
+    ever added, so a stop at any moment loses nothing.  Versions that the
+    table already holds are left out; to tell, only the serial numbers of
+    the months that the new lines touch are read.  Merging the same lines
+    again, in any batches, therefore changes nothing.
     """
     claim_output(spark, table_path)
-    incoming = latest_versions(report_lines(log)).withColumn(
-        "obs_month", F.date_format("obs_date", "yyyy-MM")
-    )
+    incoming = latest_versions(report_lines(log)).withColumn("obs_month", F.date_format("obs_date", "yyyy-MM")).persist()
     try:
-        existing = spark.read.parquet(table_path)
-    except AnalysisException:
-        existing = None
-    if existing is not None:
-        ensure_checkpoint_dir(spark)
-        # New versions feed both the choice of months and the merge: compute them once.
-        incoming = incoming.persist()
-        months = incoming.select("obs_month").distinct()
-        prior = existing.join(months, "obs_month", "left_semi").select(*incoming.columns)
-        merged = latest_versions(prior.drop("obs_month").unionByName(incoming.drop("obs_month"))) \
-            .withColumn("obs_month", F.date_format("obs_date", "yyyy-MM")).persist()
-        # The checkpoint job and its write both read the persisted rows; the
-        # checkpoint also cuts the plan's link to the files it replaces.
-        checkpointed = merged.checkpoint()
-        merged.unpersist()
+        # At most one value per month of the calendar.
+        months = [r.obs_month for r in incoming.select("obs_month").distinct().collect()]
+        if exists(spark, table_path):
+            known = _versions(spark, table_path).where(F.col("obs_month").isin(months)).select("sno")
+            new = incoming.join(known, "sno", "left_anti")
+        else:
+            new = incoming
+        new.hint("rebalance", "obs_month").write.mode("append").partitionBy("obs_month").parquet(table_path)
+    finally:
         incoming.unpersist()
-        incoming = checkpointed
-    (
-        incoming.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("obs_month").parquet(table_path)
-    )
+
+
+def _versions(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(VERSIONS_SCHEMA).parquet(table_path)
 
 
 def current_reports(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(
+    """The current version of every report in a table that ``merge_reports`` keeps."""
+    return latest_versions(_versions(spark, table_path)).select(
         "country_region", "province_state", "obs_date", "last_update", "sno",
         "confirmed", "deaths", "recovered",
     )
@@ -147,16 +139,47 @@ def late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports sent more than once with different contents: first and current confirmed."""
     lines = read_log(spark, tables_dir).distinct()
     reports = report_lines(lines)
-    lu, sno = F.col("last_update"), F.col("sno")
-    ranked = F.struct(*version_rank(lu, sno), F.col("confirmed").alias("confirmed"))
-    agg = reports.groupBy(*REPORT_KEY).agg(
-        F.count(F.lit(1)).alias("versions"), F.min(ranked).alias("first"), F.max(ranked).alias("last")
-    )
-    return agg.where(F.col("versions") >= 2).select(
-        *REPORT_KEY, "versions",
-        F.col("first.confirmed").alias("first_confirmed"),
-        F.col("last.confirmed").alias("current_confirmed"),
-    )
+    rank = version_rank(F.col("last_update"), F.col("sno"))
+    return reports.groupBy(*REPORT_KEY).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by("confirmed", rank).alias("first_confirmed"),
+        F.max_by("confirmed", rank).alias("current_confirmed"),
+    ).where("versions >= 2")
+
+
+def log_vintage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's confirmed total per day as the log stated it that midnight, 7 and 14 days later, and last.
+
+    Lines without a readable update time are left out, as nobody can tell when they were known.
+    """
+    reports = report_lines(read_log(spark, tables_dir)).where("country_region IS NOT NULL AND last_update IS NOT NULL")
+    rank = version_rank(F.col("last_update"), F.col("sno"))
+    known = {f"day{n}": F.col("last_update") < F.date_add("obs_date", n + 1).cast("timestamp_ntz") for n in (0, 7, 14)}
+    known["latest"] = F.lit(True)
+    versions = reports.groupBy(*REPORT_KEY).agg(*[F.max_by("confirmed", F.when(then, rank)).alias(name) for name, then in known.items()])
+    return versions.groupBy(COUNTRY, "obs_date").agg(*[F.sum(name).alias(name) for name in known])
+
+
+def log_place_id_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The US county that each place name of the log stands for: matched, ambiguous or unmatched.
+
+    The crosswalk names a county by ``uid`` or, without one, by area code.  Names are compared
+    without case and outer white space.
+    """
+    def bare(name: str) -> Column:
+        return F.regexp_replace(F.col(name), r"^\s+|\s+$", "")
+
+    lines = read_log(spark, tables_dir).where((bare(COUNTRY) == "US") & F.col("province_state").isNotNull())
+    places = lines.groupBy("province_state").agg(F.countDistinct("sno").alias("lines"))
+    crosswalk = read_table(spark, tables_dir, "us_place_crosswalk").select(F.lower(bare("province_state")).alias("name"), "uid", "fips")
+    counties = read_table(spark, tables_dir, presets.US_PANELS["confirmed"]).select("uid", "fips")
+    by_uid = crosswalk.join(counties.select("uid"), "uid").select("name", "uid")
+    by_area = crosswalk.where("uid IS NULL").select("name", "fips").join(counties, "fips").select("name", "uid")
+    named = by_uid.union(by_area).groupBy("name").agg(F.countDistinct("uid").alias("candidates"), F.min("uid").alias("uid"))
+    found = places.join(named, F.lower(bare("province_state")) == F.col("name"), "left").fillna(0, ["candidates"])
+    n = F.col("candidates")
+    status = F.when(n == 1, "matched").when(n > 1, "ambiguous").otherwise("unmatched")
+    return found.select("province_state", F.when(n == 1, F.col("uid")).alias("uid"), status.alias("status"), "candidates", "lines")
 
 
 def log_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,29 +203,18 @@ def gap_fill_interpolation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Known days are those whose current version has a confirmed count.  Each
     known day looks ahead to the place's next known day (one window per
-    place, bounded by the calendar); the days strictly between the two are
-    generated with ``sequence`` and interpolated, so no calendar grid is
-    joined back.
+    place, bounded by the calendar) and yields itself and the days between.
     """
     reports = latest_versions(report_lines(read_log(spark, tables_dir)))
     known = reports.where(F.col("province_state").isNotNull() & F.col("confirmed").isNotNull()) \
-        .select(*PLACE, "obs_date", F.col("confirmed").cast("double").alias("confirmed"))
-    w = Window.partitionBy(*PLACE).orderBy("obs_date")
-    nxt = F.lead(F.struct(F.col("obs_date").alias("d"), F.col("confirmed").alias("v"))).over(w)
-    steps = known.select(*PLACE, "obs_date", "confirmed", nxt.alias("next"))
-    kept = steps.select(*PLACE, "obs_date", "confirmed", F.lit(False).alias("filled"))
-    gaps = steps.where(F.datediff("next.d", "obs_date") > 1).select(
-        *PLACE, F.col("obs_date").alias("d0"), F.col("confirmed").alias("v0"),
-        F.col("next.d").alias("d1"), F.col("next.v").alias("v1"),
-        F.explode(F.sequence(F.date_add("obs_date", 1), F.date_sub("next.d", 1))).alias("obs_date"),
-    )
-    filled = gaps.select(
-        *PLACE, "obs_date",
-        (F.col("v0") + (F.col("v1") - F.col("v0")) * F.datediff("obs_date", "d0")
-         / F.datediff("d1", "d0")).alias("confirmed"),
-        F.lit(True).alias("filled"),
-    )
-    return kept.unionByName(filled)
+        .select(*PLACE, F.col("obs_date").alias("d0"), F.col("confirmed").alias("v0"))
+    w = Window.partitionBy(*PLACE).orderBy("d0")
+    steps = known.select("*", F.lead("d0").over(w).alias("d1"), F.lead("v0").over(w).alias("v1"))
+    last = F.coalesce(F.date_sub("d1", 1), "d0")
+    days = steps.withColumn("obs_date", F.explode(F.sequence("d0", last)))
+    filled = F.col("obs_date") != F.col("d0")
+    between = F.col("v0") + (F.col("v1") - F.col("v0")) * F.datediff("obs_date", "d0") / F.datediff("d1", "d0")
+    return days.select(*PLACE, "obs_date", F.when(filled, between).otherwise(F.col("v0")).alias("confirmed"), filled.alias("filled"))
 
 
 def log_panel_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

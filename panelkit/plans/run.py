@@ -15,17 +15,19 @@ again and leaves the same outputs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import presets
 from panelkit.operators.rollup import wide_totals
-from panelkit.operators.selection import tag_regions
+from panelkit.operators.selection import in_region, tag_regions
 from panelkit.plans import us, world
 from panelkit.plans.common import COUNTRY, world_panels
-from panelkit.session import claim_output, default_output
-from panelkit.sources.csv import export_csv
+from panelkit.session import claim_output, default_output, ensure_checkpoint_dir
+from panelkit.sources.csv import export_csv, read_log_csv
 
 
 def analysis_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -60,3 +62,39 @@ def analysis_run(spark: SparkSession, tables_dir: str, output_dir: str | None =
     finally:
         wide.unpersist()
     return spark.createDataFrame([(name, seen.get["rows"]) for name, seen in written.items()], "output string, rows long")
+
+
+def _cells(name: str, report: DataFrame) -> DataFrame:
+    """A report as (report, entity, item, value); its first text column is the entity."""
+    entity = next(c for c, kind in report.dtypes if kind == "string")
+    items = [F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in report.columns if c != entity]
+    return report.select(F.lit(name).alias("report"), F.col(entity).alias("entity"), F.inline(F.array(*items)))
+
+
+def csv_reports(spark: SparkSession, csv_dir: str, own_regions: Mapping[str, Sequence[str]] | None = None,
+                as_of: dt.date = presets.AS_OF) -> DataFrame:
+    """Every standard report from a folder of CSV tables, as (report, entity, item, value) rows.
+
+    ``own_regions`` lists the countries of further regions; each adds a slice
+    of the recovery balance beside the preset ones.  ``log_lines`` counts the
+    observation log's lines per date.
+    """
+    ensure_checkpoint_dir(spark)
+    months = presets.month_ends()
+    wide, _ = wide_totals(world_panels(spark, csv_dir), [COUNTRY], sorted(set(months) | {as_of}))
+    # One row per country; every report but the states' starts from it.
+    wide = wide.checkpoint()
+    active, balance = world.active_from_totals(wide, as_of), world.balance_from_totals(wide, months)
+    reports = {
+        "active_cases": active,
+        "most_active": world.rank_most(active),
+        "least_active": world.rank_least(active),
+        "recovery_world": balance,
+        "state_death_rates": us.state_death_rates(spark, csv_dir),
+    }
+    regions = {**presets.REGIONS, **(own_regions or {})}
+    for region in regions:
+        reports[f"recovery_{region.lower().replace(' ', '_')}"] = balance.where(in_region(F.col(COUNTRY), region, regions))
+    log = read_log_csv(spark, f"{csv_dir.rstrip('/')}/daily_reports.csv", dates=True).where("observation_date is not null")
+    reports["log_lines"] = log.groupBy(F.col("observation_date").cast("string").alias("date")).agg(F.count(F.lit(1)).alias("lines"))
+    return reduce(DataFrame.unionByName, [_cells(name, report) for name, report in reports.items()])

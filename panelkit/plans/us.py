@@ -329,3 +329,20 @@ def monotone_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = ", ".join(f"CAST({q(c)} AS BIGINT)" for _, c in cols)
     series = conf.selectExpr("uid", f"array({cells}) AS cells")
     return series.mapInPandas(_repair_batches([d for d, _ in cols]), FIT_SCHEMA)
+
+
+def state_reopening_comparison(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+    """New cases of each state in the ``days`` days before and from every date on which it reopened something.
+
+    A figure is NULL where the panel lacks one of its two totals.
+    """
+    orders = read_table(spark, tables_dir, "state_policies").where("action = 'reopen' AND province_state IS NOT NULL AND start_date IS NOT NULL")
+    orders = orders.groupBy(STATE, "start_date").agg(F.count(F.lit(1)).alias("orders"))
+    eve = F.date_sub("start_date", 1)
+    looked_up = {"early": F.date_sub(eve, days), "eve": eve, "late": F.date_add(eve, days)}
+    points = F.inline(F.array(*[F.struct(F.lit(name).alias("point"), day.alias("obs_date")) for name, day in looked_up.items()]))
+    totals = daily_totals(us_panels(spark, tables_dir, ("confirmed",)), [STATE]).select(STATE, "obs_date", "confirmed")
+    found = orders.select("*", points).join(totals, [STATE, "obs_date"], "left").groupBy(STATE, "start_date", "orders").agg(
+        *[F.max(F.when(F.col("point") == name, F.col("confirmed"))).alias(name) for name in looked_up])
+    found = found.select(STATE, "start_date", "orders", (F.col("eve") - F.col("early")).alias("new_before"), (F.col("late") - F.col("eve")).alias("new_after"))
+    return found.withColumn("change", F.when(F.col("new_before") > 0, F.col("new_after") / F.col("new_before") - 1))

@@ -9,7 +9,7 @@ one shuffle of partial aggregates however many panels it combines.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,10 +181,14 @@ def recovery_world(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def recovery_region(spark: SparkSession, tables_dir: str, region: str,
                     output_dir: str | None = None,
-                    months: Sequence[dt.date] | None = None) -> DataFrame:
-    """One region's slice of the recovery balance, written as a CSV folder."""
+                    months: Sequence[dt.date] | None = None,
+                    regions: Mapping[str, Sequence[str]] = presets.REGIONS) -> DataFrame:
+    """One region's slice of the recovery balance, written as a CSV folder.
+
+    ``regions`` lists the countries of each region.
+    """
     path = output_dir or default_output(spark, "recovery_" + region.lower().replace(" ", "_"), tables_dir)
-    df = monthly_balance(spark, tables_dir, months).where(in_region(F.col(COUNTRY), region))
+    df = monthly_balance(spark, tables_dir, months).where(in_region(F.col(COUNTRY), region, regions))
     return write_report_csv(df, path).orderBy(COUNTRY)
 
 
@@ -213,13 +217,14 @@ def recovery_south_america(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def recovery_by_region(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                       months: Sequence[dt.date] | None = None) -> DataFrame:
+                       months: Sequence[dt.date] | None = None,
+                       regions: Mapping[str, Sequence[str]] = presets.REGIONS) -> DataFrame:
     """All regional slices in one CSV folder partitioned by region, written in one pass.
 
     The folder is replaced on every run.  Returns the written rows.
     """
     path = output_dir or default_output(spark, "recovery_by_region", tables_dir)
-    df = tag_regions(monthly_balance(spark, tables_dir, months), COUNTRY)
+    df = tag_regions(monthly_balance(spark, tables_dir, months), COUNTRY, regions=regions)
     return write_report_csv(df, path, partition_by=["region"]).orderBy("region", COUNTRY)
 
 

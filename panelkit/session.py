@@ -11,7 +11,6 @@ import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,19 +47,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at ``path``; resolving the reader lists it, no job runs."""
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    except AnalysisException:
-        return False
-    return True
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file or a folder that holds anything; looks at one entry at most."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(at) and files.listStatusIterator(at).hasNext()
 
 
 def claim_output(spark: SparkSession, path: str) -> None:
     """Allow the library to write, and later replace, the folder at ``path``.
 
-    A folder that does not exist yet is claimed: the claim is recorded under
+    A folder that is empty or does not exist yet is claimed: the claim is recorded under
     the shared folder, so it survives a run that stops part way.  A folder
     claimed by an earlier run may be replaced.  Any other existing folder
     belongs to someone else and is left alone: ``FileExistsError``.
@@ -73,9 +70,9 @@ def claim_output(spark: SparkSession, path: str) -> None:
         return
     digest = hashlib.sha1(path.encode()).hexdigest()[:16]
     claim = f"{root}/panelkit-claims/{digest}"
-    if _exists(spark, path):
-        if not _exists(spark, claim):
+    if exists(spark, path):
+        if not exists(spark, claim):
             raise FileExistsError(f"{path} exists and was not written by panelkit; choose another folder")
         return
-    if not _exists(spark, claim):
+    if not exists(spark, claim):
         spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(claim)

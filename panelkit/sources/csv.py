@@ -11,16 +11,20 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.dates import date_column
-from panelkit.sources.tables import LOG_SCHEMA
+from panelkit.functions.dates import date_column, parse_report_date
+from panelkit.sources.tables import LOG_SCHEMA, read_table
 
 _HEADER_DATE = re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{2})$")
 
-# CSV options that keep text exactly: no trimming, empty field is NULL.
+# CSV options that keep text exactly: no trimming.
 _TEXT_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# An empty field is NULL.  Quoted fields double their quotes and may hold line breaks.  One
+# task then reads each file whole, so store a large CSV table as a folder of files.
+_READ = {"header": "true", "nullValue": "", "multiLine": "true", "escape": '"', **_TEXT_EXACT}
 
 
 def _header_date(name: str) -> dt.date | None:
@@ -43,10 +47,7 @@ def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
     ``Province/State`` becomes ``province_state``, ``1/31/20`` becomes
     ``d_2020_01_31`` and every day column is cast to bigint.
     """
-    raw = (
-        spark.read.options(header="true", inferSchema="true", nullValue="", **_TEXT_EXACT)
-        .csv(path)
-    )
+    raw = spark.read.options(inferSchema="true", **_READ).csv(path)
     cols = []
     for name in raw.columns:
         d = _header_date(name)
@@ -57,27 +58,36 @@ def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
-def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_panel(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A panel stored as ``<name>.parquet`` or, where there is none, as ``<name>.csv``."""
+    try:
+        return read_table(spark, tables_dir, name)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_panel_csv(spark, f"{tables_dir.rstrip('/')}/{name}.csv")
+
+
+def read_log_csv(spark: SparkSession, path: str, dates: bool = False) -> DataFrame:
     """The observation log from CSV with the declared schema, bound by position.
 
-    Dates stay text here; ``operators.log.typed_log`` parses them so that a
-    malformed date is quarantined instead of silently becoming NULL.
+    With ``dates``, ``observation_date`` is a date, NULL where the text names
+    no real day.  By default it stays text, as ``plans.log.ingest_frame``
+    expects, which keeps the text of malformed dates.
     """
-    return (
-        spark.read.schema(LOG_SCHEMA)
-        .options(header="true", nullValue="", mode="PERMISSIVE", **_TEXT_EXACT)
-        .csv(path)
-    )
+    log = spark.read.schema(LOG_SCHEMA).options(mode="PERMISSIVE", **_READ).csv(path)
+    return log.withColumn("observation_date", parse_report_date("observation_date")) if dates else log
 
 
 def export_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", header: bool = True,
-               partition_by: list[str] | None = None) -> None:
+               partition_by: list[str] | None = None, escape: str = "\\") -> None:
     """Write a CSV folder with an explicit save mode, keeping text exactly.
 
     The default refuses to touch an existing folder; reports pass
     ``overwrite`` only for folders they have claimed (``session.claim_output``).
+    ``escape`` precedes a quote inside a quoted field; the readers above expect ``"``.
     """
-    w = df.write.mode(mode).options(header=str(header).lower(), **_TEXT_EXACT)
+    w = df.write.mode(mode).options(header=str(header).lower(), escape=escape, **_TEXT_EXACT)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)

@@ -11,23 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from panelkit.functions.dates import parse_update_time
-from panelkit.plans.log import country_totals_of_reports, ingest_frame, merge_reports, typed_table
+from panelkit.plans.log import country_totals_of_reports, current_reports, ingest_frame, merge_reports, typed_table
 from panelkit.session import claim_output, default_output
-from panelkit.sources.tables import LOG_SCHEMA, table_path
-
-
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("country_region", T.StringType()),
-    T.StructField("obs_date", T.DateType()),
-    T.StructField("confirmed", T.DoubleType()),
-    T.StructField("deaths", T.DoubleType()),
-    T.StructField("recovered", T.DoubleType()),
-    T.StructField("places", T.LongType()),
-])
+from panelkit.sources.tables import LOG_SCHEMA, read_log, table_path
 
 
 def log_stream(spark: SparkSession, tables_dir: str, name: str = "daily_reports",
@@ -78,43 +66,24 @@ def streaming_country_daily_totals(spark: SparkSession, tables_dir: str, output_
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-country daily totals of the current report versions, kept up to date from a stream.
 
-    Every micro-batch is merged into the current-report table (a later
-    version replaces an earlier one), then the country totals of the months
-    it touched are recomputed from that table and rewritten.  Both steps are
-    idempotent, so replays neither lose nor double-count lines.
+    Every micro-batch adds its report versions to a table (a later version
+    replaces an earlier one when read), and the totals are summed from it.
+    Nothing stored is replaced, so stops and replays neither lose nor
+    double-count lines.
     """
     path = output_dir or default_output(spark, "country_daily_totals_stream", tables_dir)
     ck = checkpoint_dir or f"{path}/_checkpoint"
     claim_output(spark, path)
-    reports_path, totals_path = f"{path}/reports", f"{path}/totals"
+    reports_path = f"{path}/reports"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        session = batch.sparkSession
-        batch = batch.persist()
-        try:
-            merge_reports(session, batch, reports_path)
-            batch_months = (
-                ingest_frame(batch).where(F.col("outcome") == "valid")
-                .select(F.date_format("observation_date", "yyyy-MM").alias("obs_month")).distinct()
-            )
-            scope = session.read.parquet(reports_path).join(batch_months, "obs_month", "left_semi")
-            totals = country_totals_of_reports(scope).withColumn(
-                "obs_month", F.date_format("obs_date", "yyyy-MM")
-            )
-            (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("obs_month").parquet(totals_path))
-        finally:
-            batch.unpersist()
+        merge_reports(batch.sparkSession, batch, reports_path)
 
+    # An empty first merge makes the table, so that it can be read even if no batch comes.
+    merge_reports(spark, read_log(spark, tables_dir).limit(0), reports_path)
     _run(log_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
          .writeStream.foreachBatch(merge).option("checkpointLocation", ck))
-    try:
-        totals = spark.read.parquet(totals_path)
-    except AnalysisException:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return totals.select("country_region", "obs_date", "confirmed", "deaths", "recovered", "places")
+    return country_totals_of_reports(current_reports(spark, reports_path))
 
 
 def streaming_update_volume(spark: SparkSession, tables_dir: str, output_dir: str | None = None,

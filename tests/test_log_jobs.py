@@ -10,6 +10,7 @@ from compare import assert_same_rows
 from panelkit.operators.log import latest_versions, report_lines
 from panelkit.plans import log
 from panelkit.plans.log import country_totals_of_reports, merge_reports
+from panelkit.session import claim_output
 from panelkit.sources.tables import read_log
 from panelkit.streaming import log_stream
 
@@ -108,3 +109,31 @@ def test_default_tables_are_kept_apart_per_source(spark, data_root):
     got = log.daily_report_upsert(spark, dirty).collect()
     sql = open(f"{os.path.dirname(log.__file__)}/daily_report_upsert.sql").read()
     assert_same_rows(got, duck(dirty).execute(sql).fetchall())
+
+
+def test_stopped_stream_loses_nothing(spark, data_root, scratch):
+    """A stop after a batch was stored but before its progress was: the batch comes again."""
+    src = f"{data_root}/odd"
+    tables = f"{scratch}/tables"
+    _split_log(f"{src}/daily_reports.parquet", f"{tables}/daily_reports.parquet", 3, seed=5)
+    # One file's reports are stored already, though the stream does not know it.
+    claim_output(spark, f"{scratch}/out")
+    merge_reports(spark, read_log(spark, f"{tables}/daily_reports.parquet", name="part-00001"), f"{scratch}/out/reports")
+    stored = spark.read.parquet(f"{scratch}/out/reports").inputFiles()
+    got = log_stream.streaming_country_daily_totals(spark, tables, f"{scratch}/out", max_files_per_trigger=1).collect()
+    replayed = log_stream.streaming_country_daily_totals(spark, tables, f"{scratch}/out", f"{scratch}/new_progress").collect()
+    want = country_totals_of_reports(latest_versions(report_lines(read_log(spark, src)))).collect()
+    assert_same_rows(got, want)
+    assert_same_rows(replayed, want)
+    assert set(stored) <= set(spark.read.parquet(f"{scratch}/out/reports").inputFiles())
+
+
+def test_log_without_valid_lines_gives_an_empty_table(spark, data_root, scratch):
+    log_lines = read_log(spark, f"{data_root}/odd").where("observation_date is null")
+    merge_reports(spark, log_lines, f"{scratch}/empty")
+    assert log.current_reports(spark, f"{scratch}/empty").collect() == []
+
+
+def test_current_versions_use_hash_aggregation(spark, data_root):
+    plan = latest_versions(report_lines(read_log(spark, f"{data_root}/odd")))._jdf.queryExecution().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -31,3 +31,12 @@ def test_foreign_folders_are_never_replaced(spark, data_root, scratch):
     ours = f"{scratch}/ours"
     first = world.recovery_world(spark, f"{data_root}/sf0.001", output_dir=ours).count()
     assert world.recovery_world(spark, f"{data_root}/sf0.001", output_dir=ours).count() == first
+
+
+def test_empty_folders_are_accepted(spark, data_root, scratch):
+    import os
+
+    from panelkit.plans import world
+
+    os.makedirs(f"{scratch}/empty")
+    assert world.recovery_world(spark, f"{data_root}/sf0.001", output_dir=f"{scratch}/empty").count() > 0

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from panelkit.plans import world
-from panelkit.sources.csv import export_csv, read_log_csv, read_panel_csv
+from panelkit.sources.csv import export_csv, read_log_csv, read_panel, read_panel_csv
+from panelkit.sources.tables import LOG_SCHEMA
 
 
 def test_wide_csv_panel_is_renamed_and_typed(spark, scratch):
@@ -64,6 +65,29 @@ def test_reports_run_on_csv_panels(spark, data_root, scratch):
     assert a == b
 
 
+def test_csv_panel_needs_no_parquet_copy(spark, scratch):
+    df = spark.createDataFrame([("a \"b\",\nc ", "Chad", 3, 5)], "`Province/State` string, `Country/Region` string, `1/31/20` int, `5/2/21` int")
+    for name in ("confirmed_global", "deaths_global", "recovered_global"):
+        export_csv(df, f"{scratch}/{name}.csv", escape='"')
+    assert read_panel(spark, scratch, "deaths_global").first() == ("a \"b\",\nc ", "Chad", 3, 5)
+    assert [tuple(r) for r in world.active_cases(spark, scratch).collect()] == [("Chad", -5)]
+
+
+def test_log_csv_can_hold_dates(spark, scratch):
+    rows = [(1, "4/5/2020", "x\ny", "Chad", None, 1.0, 0.0, 0.0), (2, "02/30/2020", None, "Chad", None, 1.0, 0.0, 0.0)]
+    export_csv(spark.createDataFrame(rows, LOG_SCHEMA), f"{scratch}/log", escape='"')
+    got = {r.sno: r for r in read_log_csv(spark, f"{scratch}/log", dates=True).collect()}
+    assert got[1].observation_date == dt.date(2020, 4, 5) and got[1].province_state == "x\ny"
+    assert got[2].observation_date is None
+
+
+def test_own_regions(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    two = [r.country_region for r in world.monthly_balance(spark, tables).orderBy("country_region").limit(2).collect()]
+    got = world.recovery_region(spark, tables, "Mine", f"{scratch}/own", regions={"Mine": two})
+    assert [r.country_region for r in got.collect()] == two
+
+
 def test_recovery_csv_folder_reads_back(spark, data_root, scratch):
     tables = f"{data_root}/odd"
     df = world.recovery_world(spark, tables, f"{scratch}/world")
