@@ -1,17 +1,18 @@
-"""Benchmark decontamination: rare n-gram seeds, then local alignment.
+"""Benchmark decontamination: shared n-grams as seeds, then local alignment.
 
 A text that shares a seed with a benchmark item gives a passage around it, and the
 Smith-Waterman score of passage and item tells a copy, edited or not, from a chance hit.
-Seeds are each item's n-grams that are rarest in the corpus, so common phrases start no
-alignment, while an item that was copied very often still keeps its own rarest ones.
+Every n-gram of an item is a seed, because an edited copy may keep any of them.  Pairs whose
+words already rule out the wanted share are not aligned, which changes no result.
 
 Texts are first held against a bit table of fixed size that marks all n-grams of the
 benchmark; only passages around a marked place leave the scan, and the exact join by n-gram is
 a Spark join, so neither the benchmark nor the corpus has to fit anywhere.
 
 Words are compared in lower case without punctuation.  Results for odd input: null and empty
-texts match nothing, nor do items with fewer than ``SEED`` words; repeated rows give one result
-for each pair of document and item ids; an empty benchmark gives an empty result.
+texts match nothing, nor do items with fewer than ``SEED`` words or copies that keep no ``SEED``
+words in a row; repeated rows give one result for each pair of document and item ids; an empty
+benchmark gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.texts import as_bytes, blocks, stored, windows, words_of
@@ -57,6 +58,21 @@ def item_seeds(items: DataFrame, key: str = "item_id", text: str = "text") -> Da
     return items.select(key, text).mapInArrow(cut, f"item_id {kind}, words array<long>, seeds array<long>")
 
 
+def span(words: int, min_share: float) -> int:
+    """The most words of a text that an alignment with an item of ``words`` words can cover.
+
+    With at least ``min_share`` of the full score, matches leave room for only so many gaps.
+    """
+    return words + int(np.ceil(MATCH * words * (1 - min_share) / -GAP))
+
+
+def may_reach(passage: np.ndarray, item: np.ndarray, min_share: float) -> bool:
+    """False only if no stretch of the passage has enough of the item's words for ``min_share``."""
+    known = np.concatenate([[0], np.cumsum(np.isin(passage, item))])
+    size = min(span(len(item), min_share), len(passage))
+    return (known[size:] - known[: len(known) - size]).max() >= min_share * len(item) - 1e-6
+
+
 def alignment(passage: np.ndarray, item: np.ndarray) -> int:
     """The best Smith-Waterman score of two word sequences."""
     best, above = 0, np.zeros(len(passage) + 1, np.int64)
@@ -99,7 +115,7 @@ def passages(docs: DataFrame, marked: np.ndarray, reach: int, key: str = "doc_id
     return docs.where(F.col(text).isNotNull()).select(key, text).mapInArrow(find, f"doc_id {kind}, words array<long>, seeds array<long>")
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", seeds_per_item: int = 24, min_share: float = 0.5) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", min_share: float = 0.5) -> DataFrame:
     """Pairs of documents and benchmark items: ``doc_id``, ``item_id``, ``share``.
 
     ``share`` is the best alignment's score relative to a full copy of the item;
@@ -111,18 +127,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     for batch in slots.toArrow().to_batches():  # at most one row for each of the table's bits
         slot = batch.column(0).to_numpy()
         np.bitwise_or.at(marked, slot >> 3, (1 << (slot & 7)).astype(np.uint8))
-    reach = known.agg(F.max(F.size("words"))).first()[0] or 0
+    reach = span(known.agg(F.max(F.size("words"))).first()[0] or 0, min_share)
 
     found = stored(passages(docs, marked, reach, key, text).withColumn("passage", F.expr("uuid()")))
-    hits = found.select("passage", F.explode("seeds").alias("seed"))
-    per_item = known.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed")).join(hits.groupBy("seed").count(), "seed")
-    rare = Window.partitionBy("item_id").orderBy("count", "seed")
-    chosen = per_item.withColumn("place", F.row_number().over(rare)).where(F.col("place") <= seeds_per_item).select("item_id", "seed")
-    pairs = hits.join(chosen, "seed").select("passage", "item_id").distinct()
+    seeds = known.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed"))
+    pairs = found.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed").select("passage", "item_id").distinct()
 
     @F.arrow_udf("double")
     def share(passage: pa.Array, item: pa.Array) -> pa.Array:
-        return pa.array([alignment(p.values.to_numpy(), i.values.to_numpy()) / (MATCH * len(i.values)) for p, i in zip(passage, item)], pa.float64())
+        both = ((p.values.to_numpy(), i.values.to_numpy()) for p, i in zip(passage, item))
+        return pa.array([alignment(p, i) / (MATCH * len(i)) if may_reach(p, i, min_share) else None for p, i in both], pa.float64())
 
     aligned = pairs.join(found.select("passage", F.col("doc_id").alias(key), "words"), "passage").join(known.select("item_id", F.col("words").alias("item")), "item_id")
     scored = aligned.select(key, "item_id", share("words", "item").alias("share")).where(F.col("share") >= min_share)

@@ -100,6 +100,30 @@ def test_edited_benchmark_copy_is_found(spark, docs):
     assert decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_every_edited_copy_equals_full_alignment(spark):
+    """A full copy beside edited ones: changed, inserted and left out words, and unrelated texts."""
+    from panelkit.llm.toxicity import LETTERS
+
+    items = {k: words(20 + k, 59 - 9 * k).split() for k in range(3)}
+    texts = [words(40, 200), words(41, 9)]
+    for item in items.values():
+        texts.append(" ".join(item))
+        for n in (3, 4, 5, 6):
+            edits = ([f"new{i}" if i % n == 2 else w for i, w in enumerate(item)], [f"{w} new{i}" if i % n == 2 else w for i, w in enumerate(item)], [w for i, w in enumerate(item) if i % n != 2],
+                     item[:3] + [f"{w} new{i}" if i % 2 else w for i, w in enumerate(item[3:])])
+            texts += [f"{words(50 + n, 70)} {' '.join(e)} {words(60 + n, 70)}" for e in edits]
+    cut = lambda t: decontaminate.seeds_of([t.encode().translate(LETTERS)])
+    want = {}
+    for i, t in enumerate(texts):
+        for k, item in items.items():
+            (own, _, _, a), (seeds, _, _, b) = cut(t), cut(" ".join(item))
+            share = decontaminate.alignment(a.hashes(), b.hashes()) / (decontaminate.MATCH * len(item))
+            if share >= 0.5 and set(own) & set(seeds):
+                want[i, k] = share
+    got = decontaminate.find_leaks(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), spark.createDataFrame([(k, " ".join(v)) for k, v in items.items()], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]): r["share"] for r in got.collect()} == want and len(want) > 40
+
+
 def test_language_and_toxicity_on_held_out_texts(spark):
     r = random.Random(5)
     pick = lambda letters: " ".join("".join(r.choice(letters) for _ in range(5)) for _ in range(40))
