@@ -7,6 +7,7 @@ weights that can be broadcast.
 
 An online learner reads its rows in turn, so it runs in one task over at most
 ``max_rows`` labelled texts, picked by the hash of their key; scoring covers every row.
+Only the picked texts go to that task, in an order fixed by their keys.
 
 Results for odd input: null and empty texts get the score of a text without features.
 Rows whose label is null are not learnt from; without any labelled text every score is 0.5.
@@ -63,12 +64,13 @@ class FollowTheLeader:
 def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", max_rows: int = 30_000) -> DataFrame:
     """Texts with their labels, for about ``max_rows`` labels picked by the hash of their key.
 
-    The picked labels are few, so they travel to the documents and no text is shuffled.
+    The picked labels are few, so they travel to the documents and only picked texts are shuffled.
+    ``place`` is the hash of the key, for an order of learning that no partitioning changes.
     """
     labels = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("label"))
     share = min(1.0, max_rows / max(labels.count(), 1))
     picked = labels.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)))
-    return docs.select(key, F.col(text).alias("text")).join(F.broadcast(picked), key).select("text", "label")
+    return docs.select(key, F.col(text).alias("text")).join(F.broadcast(picked), key).select("text", "label", F.xxhash64(key).alias("place"))
 
 
 def train(labelled: DataFrame, passes: int = 4) -> dict[int, float]:
@@ -91,8 +93,9 @@ def train(labelled: DataFrame, passes: int = 4) -> dict[int, float]:
         keep = np.flatnonzero(w)
         yield pa.RecordBatch.from_arrays([pa.array(keep), pa.array(w[keep])], ["bucket", "weight"])
 
-    rows = labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull()).select("text", "label")
-    found = rows.coalesce(1).mapInArrow(fit, "bucket long, weight double").toArrow()
+    rows = labelled.where(F.col("text").isNotNull() & F.col("label").isNotNull()).repartition(1)
+    rows = rows.sortWithinPartitions("place", F.xxhash64("text"), "label").select("text", "label")
+    found = rows.mapInArrow(fit, "bucket long, weight double").toArrow()
     return dict(zip(found["bucket"].to_pylist(), found["weight"].to_pylist()))
 
 

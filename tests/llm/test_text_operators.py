@@ -142,6 +142,25 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert language_id.identify(df, language_id.train(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_toxicity_learns_in_one_order_from_a_parallel_scan(spark):
+    from pyspark import TaskContext
+
+    later_tasks = spark.sparkContext.accumulator(0)
+
+    def scan(batches):
+        for batch in batches:
+            later_tasks.add(int(TaskContext.get().partitionId() > 0))
+            yield batch
+
+    # "badword" stands in for an insult.
+    rows = [(i, words(i, 12) + " badword" * (i % 3 == 0)) for i in range(120)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(120)], "doc_id long, toxic int")
+    learn = lambda rows, parts: toxicity.train(toxicity.labelled_texts(spark.createDataFrame(spark.sparkContext.parallelize(rows, parts), "doc_id long, text string").mapInArrow(scan, "doc_id long, text string"), labels))
+    weights = learn(rows, 4)
+    assert later_tasks.value > 0
+    assert len(weights) > 1 and weights == learn(rows[::-1], 3)
+
+
 def test_model_likelihood_sums_all_paths(spark, docs):
     import itertools
 
