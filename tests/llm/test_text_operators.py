@@ -196,6 +196,13 @@ def test_url_rules_and_reputation(spark):
     assert got[10]["verdict"] == "block"
 
 
+def test_sites_under_a_shared_suffix_are_judged_apart(spark):
+    outcomes = spark.createDataFrame([(f"{host}.{suffix}", bad) for suffix in ("co.uk", "city.example") for host, bad in [("www.bad", True)] * 300 + [("new.bad", None), ("good", None)]], "host string, bad boolean")
+    got = {r["host"]: r["bad_share"] for r in url_reputation.host_reputation(outcomes, suffixes=["co.uk", "city.example", "uk"]).collect()}
+    one = {r["host"]: r["bad_share"] for r in url_reputation.host_reputation(outcomes.where("host like '%uk'")).collect()}
+    assert got["good.co.uk"] < got["new.bad.co.uk"] and got["good.city.example"] < got["new.bad.city.example"] and one["good.co.uk"] < one["new.bad.co.uk"]
+
+
 def test_quality_counts_and_verdicts(docs, spark):
     references = quality_rules.language_references(docs)
     got = {r["doc_id"]: r for r in quality_rules.judge(docs, references).collect()}
