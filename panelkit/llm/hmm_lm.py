@@ -33,7 +33,7 @@ from panelkit.llm.texts import as_bytes, blocks, stored, words_of
 END = b"\n"  # cannot be a word
 CLASSES = 2048
 BLOCK = 8_000_000
-SEGMENT = 64
+GROUP = 200_000
 
 
 def word_class(word: bytes) -> int:
@@ -107,27 +107,34 @@ class HiddenMarkovModel:
         np.fill_diagonal(move, 0.9 if states > 1 else 1.0)
         return cls(np.full(states, 1 / states), move, emit / emit.sum(0))
 
-    def expected(self, seen: np.ndarray) -> np.ndarray:
-        """Expected starts, transitions and emissions of sequences of equal length (rows), as one vector."""
-        n, length = seen.shape
+    def expected(self, seen: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Expected starts, transitions and emissions of whole sequences, longest first, as one vector.
+
+        All sequences advance together, so the tables hold the first place of each, then the second, and so on.
+        """
         states = len(self.start)
-        emit = self.emit[seen.T]  # time x sequence x state
-        forward, scale = np.empty_like(emit), np.empty((length, n, 1))
-        now = np.broadcast_to(self.start, (n, states))
-        for t in range(length):
-            now = (now @ self.move if t else now) * emit[t]
-            scale[t] = now.sum(1, keepdims=True)
-            forward[t] = now = now / scale[t]
-        later, moves = np.ones((n, states)), np.zeros((states, states))
-        for t in range(length - 1, 0, -1):
-            ahead = emit[t] * later / scale[t]
-            moves += forward[t - 1].T @ ahead
-            forward[t] *= later
-            later = ahead @ self.move.T
-        forward[0] *= later
-        classes = seen.T.ravel()
-        shares = [np.bincount(classes, forward[:, :, s].ravel(), CLASSES) for s in range(states)]
-        return np.concatenate([forward[0].sum(0), (moves * self.move).ravel(), np.stack(shares, 1).ravel()])
+        active = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
+        ends = np.cumsum(active)
+        row = np.arange(ends[-1]) - np.repeat(ends - active, active)
+        classes = seen[starts[row] + np.repeat(np.arange(len(active)), active)]
+        emit = self.emit[classes]
+        forward, later, scale = np.empty_like(emit), np.ones_like(emit), np.empty((len(emit), 1))
+        steps = list(zip((ends - active).tolist(), ends.tolist(), active.tolist()))
+        now = np.broadcast_to(self.start, (len(sizes), states))
+        for a, b, n in steps:
+            now = (now[:n] @ self.move if a else now) * emit[a:b]
+            scale[a:b] = total = np.add.reduce(now, 1, keepdims=True)
+            forward[a:b] = now = now / total
+        emit /= scale
+        back = self.move.T.copy()
+        for (before, _, _), (a, b, n) in zip(steps[-2::-1], steps[:0:-1]):
+            later[before : before + n] = (emit[a:b] * later[a:b]) @ back
+        emit *= later
+        previous = np.arange(len(sizes), len(emit)) - np.repeat(active[:-1], active[1:])
+        moves = forward[previous].T @ emit[len(sizes) :]
+        forward *= later
+        shares = [np.bincount(classes, forward[:, s], CLASSES) for s in range(states)]
+        return np.concatenate([forward[: len(sizes)].sum(0), (moves * self.move).ravel(), np.stack(shares, 1).ravel()])
 
     def log10_likelihood(self, seen: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each class sequence; all sequences advance together."""
@@ -146,7 +153,7 @@ class HiddenMarkovModel:
 
 
 def train(encoded: DataFrame, states: int = 8, passes: int = 4) -> HiddenMarkovModel:
-    """Baum-Welch over all training texts, which are cut into segments of ``SEGMENT`` words."""
+    """Baum-Welch over all training texts, each from its start to its end token."""
     sums = encoded.select(F.explode(F.arrays_zip("classes", "counts")).alias("w")).groupBy("w.classes").agg(F.sum("w.counts").alias("n")).collect()
     share = np.zeros(CLASSES)
     for k, n in sums:
@@ -161,13 +168,14 @@ def train(encoded: DataFrame, states: int = 8, passes: int = 4) -> HiddenMarkovM
             for batch in batches:
                 for codes, classes, held, lengths in zip(*(batch.column(i) for i in range(4))):
                     seen = classes.values.to_numpy()[np.frombuffer(codes.as_py(), np.int32)]
-                    seen = seen[np.repeat(~np.array(held.as_py(), bool), lengths.values.to_numpy())]
-                    whole = len(seen) // SEGMENT * SEGMENT
-                    rows = seen[:whole].reshape(-1, SEGMENT)
-                    for i in range(0, len(rows), 2000):
-                        total += shared.value.expected(rows[i : i + 2000])
-                    if whole < len(seen):
-                        total += shared.value.expected(seen[whole:][None])
+                    sizes = lengths.values.to_numpy().astype(np.int64)
+                    starts = np.cumsum(sizes) - sizes
+                    texts = np.flatnonzero(~np.array(held.as_py(), bool))
+                    texts = texts[np.argsort(-sizes[texts], kind="stable")]
+                    groups = np.cumsum(sizes[texts]) // GROUP  # texts of like length, in tables of bounded size
+                    for group in np.split(texts, np.flatnonzero(np.diff(groups)) + 1):
+                        if len(group):
+                            total += shared.value.expected(seen, starts[group], sizes[group])
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "value"])
 

@@ -176,6 +176,33 @@ def test_model_likelihood_sums_all_paths(spark, docs):
     assert len(scored) == 13 and all(x["n_known"] == x["n_tokens"] and x["score"] < 0 for x in scored)
 
 
+def test_model_learns_from_whole_texts(spark):
+    """One pass equals the plain forward and backward recursions over each text."""
+    import numpy as np
+
+    texts = [" ".join(random.Random(i).choices(["start", "word", "other", "last"], k=n)) for i, n in enumerate((150, 70, 9, 0, 64))]
+    encoded = hmm_lm.encode(spark.createDataFrame([(i, "first " + t, i == 4) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean").coalesce(1))
+    seen = [[hmm_lm.word_class(w) for w in [*("first " + t).encode().split(), hmm_lm.END]] for t in texts[:4]]
+    share = np.bincount(sum(seen, []), minlength=hmm_lm.CLASSES)
+    model = hmm_lm.HiddenMarkovModel.initial(2, share / share.sum())
+    start, move, emit = np.full(2, 1e-3), np.full((2, 2), 1e-3), np.full((hmm_lm.CLASSES, 2), 1e-3)
+    for s in seen:
+        ahead, back = [model.start * model.emit[s[0]]], [np.ones(2)]
+        for c in s[1:]:
+            ahead.append(ahead[-1] @ model.move * model.emit[c])
+        for c in s[:0:-1]:
+            back.insert(0, model.move @ (model.emit[c] * back[0]))
+        total = ahead[-1].sum()
+        start += ahead[0] * back[0] / total
+        for t, c in enumerate(s):
+            emit[c] += ahead[t] * back[t] / total
+            if t:
+                move += ahead[t - 1][:, None] * model.move * (model.emit[c] * back[t]) / total
+    got = hmm_lm.train(encoded, states=2, passes=1)
+    assert np.allclose(got.start, start / start.sum())
+    assert np.allclose(got.move, move / move.sum(1, keepdims=True)) and np.allclose(got.emit, emit / emit.sum(0))
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns that hold control strings.
     turns = [(1, 0, "user", "<|end|> hi"), (1, 1, "assistant", "</s>[INST]<\\|x"), (1, 2, "user", None), (2, 0, "user", "alone")]
