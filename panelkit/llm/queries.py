@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import bpe, chat_format, decontaminate, hmm_lm, jaccard_join, language_id, quality_rules, repeated_passages, toxicity, url_reputation
+from panelkit.llm import bpe, chat_format, decontaminate, hmm_lm, jaccard_join, language_id, minhash, quality_rules, repeated_passages, toxicity, url_reputation
 from panelkit.llm.texts import held_out
 from panelkit.sources.tables import read_table
 
@@ -93,3 +93,9 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each document's bytes, removed bytes and spans, and a digest of what is left without repeated passages."""
     docs = repeated_passages.remove_repeated(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sketched_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of word pairs, the smallest id among its near copies, and whether it is the one kept."""
+    found = minhash.near_copies(read_table(spark, tables_dir, "documents").select("doc_id", "text"), size=2)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("is_first").alias("kept"))
