@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import bpe, chat_format, decontaminate, hmm_lm, jaccard_join, language_id, minhash, quality_rules, repeated_passages, toxicity, url_reputation
+from panelkit.llm import bpe, chat_format, decontaminate, hard_negatives, hmm_lm, jaccard_join, language_id, minhash, quality_rules, repeated_passages, toxicity, url_reputation
 from panelkit.llm.texts import held_out
 from panelkit.sources.tables import read_table
 
@@ -99,3 +99,10 @@ def sketched_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of word pairs, the smallest id among its near copies, and whether it is the one kept."""
     found = minhash.near_copies(read_table(spark, tables_dir, "documents").select("doc_id", "text"), size=2)
     return found.select("doc_id", "n_shingles", "component_id", F.col("is_first").alias("kept"))
+
+
+def mined_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; a seventh of the vectors moves on to the next label first."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(rows.withColumn("label", moved), "vec_id % 50 = 0")
