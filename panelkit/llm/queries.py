@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import bpe, chat_format, decontaminate, hard_negatives, hmm_lm, jaccard_join, language_id, minhash, quality_rules, repeated_passages, toxicity, url_reputation
+from panelkit.llm import bpe, chat_format, collocations, decontaminate, hard_negatives, hmm_lm, jaccard_join, language_id, minhash, quality_rules, repeated_passages, toxicity, url_reputation
 from panelkit.llm.texts import held_out
 from panelkit.sources.tables import read_table
 
@@ -106,3 +106,8 @@ def mined_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read_table(spark, tables_dir, "embeddings")
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine(rows.withColumn("label", moved), "vec_id % 50 = 0")
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
