@@ -346,3 +346,26 @@ def state_reopening_comparison(spark: SparkSession, tables_dir: str, days: int =
         *[F.max(F.when(F.col("point") == name, F.col("confirmed"))).alias(name) for name in looked_up])
     found = found.select(STATE, "start_date", "orders", (F.col("eve") - F.col("early")).alias("new_before"), (F.col("late") - F.col("eve")).alias("new_after"))
     return found.withColumn("change", F.when(F.col("new_before") > 0, F.col("new_after") / F.col("new_before") - 1))
+
+
+def state_closure_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each state kept a sector closed, and its new confirmed cases meanwhile.
+
+    On one day reopenings apply before closures.  A closure belongs to the period that ends with the next
+    reopening; a period without one stays open, and its length and cases are NULL.
+    """
+    orders = read_table(spark, tables_dir, "state_policies").where(
+        "action IN ('close', 'reopen') AND province_state IS NOT NULL AND sector IS NOT NULL AND start_date IS NOT NULL")
+    # At most one row per day, so that a window holds no more than a calendar.
+    days = orders.groupBy(STATE, "sector", "start_date").agg(F.bool_or(F.col("action") == "close").alias("closes"), F.bool_or(F.col("action") == "reopen").alias("reopens"))
+    later = Window.partitionBy(STATE, "sector").orderBy("start_date").rowsBetween(1, Window.unboundedFollowing)
+    reopened = F.min(F.when(F.col("reopens"), F.col("start_date"))).over(later)
+    periods = days.withColumn("reopened_on", reopened).where("closes").groupBy(STATE, "sector", "reopened_on").agg(
+        F.min("start_date").alias("closed_on"), F.max("start_date").alias("last_closure"))
+
+    totals = daily_totals(us_panels(spark, tables_dir, ("confirmed",)), [STATE]).select(STATE, F.date_add("obs_date", 1).alias("day"), "confirmed")
+    on = lambda column, name: totals.select(STATE, F.col("day").alias(column), F.col("confirmed").alias(name))
+    found = periods.join(on("closed_on", "before"), [STATE, "closed_on"], "left").join(on("reopened_on", "after"), [STATE, "reopened_on"], "left")
+    return found.select(
+        STATE, "sector", "closed_on", "last_closure", "reopened_on",
+        F.datediff("reopened_on", "closed_on").alias("days"), (F.col("after") - F.col("before")).alias("new_confirmed"))
