@@ -26,7 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.texts import as_bytes, blocks, mixed, stored
+from panelkit.llm.texts import as_bytes, blocks, mixed
+from panelkit.session import stored
 
 TILE = 1024
 HEAD = 2 * TILE

@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.texts import as_bytes, blocks, stored, windows, words_of
+from panelkit.llm.texts import as_bytes, blocks, windows, words_of
+from panelkit.session import stored
 from panelkit.llm.toxicity import LETTERS
 
 SEED = 3

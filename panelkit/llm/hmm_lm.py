@@ -28,7 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.texts import as_bytes, blocks, stored, words_of
+from panelkit.llm.texts import as_bytes, blocks, words_of
+from panelkit.session import stored
 
 END = b"\n"  # cannot be a word
 CLASSES = 2048

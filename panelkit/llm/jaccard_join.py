@@ -28,8 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.components import connected_components
-from panelkit.llm.texts import as_bytes, blocks, mixed, stored, windows, words_of
+from panelkit.operators.components import connected_components
+from panelkit.llm.texts import as_bytes, blocks, mixed, windows, words_of
+from panelkit.session import stored
 
 SLOTS = 1 << 20
 CELLS = 256

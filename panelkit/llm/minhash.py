@@ -7,8 +7,8 @@ set; a smaller set is its own sketch.  The work has these steps:
    sketch, ordered from rare to common, the first few must hold ``SHARED`` common ones; only these few
    go into the lists.  Very common shingles, of which all texts have some, hardly ever do.
 2. Overlaps.  Each set is first compared with the leader of its lists, and links found there
-   join whole groups of copies at once.  Then the sets outside their leader's group are
-   compared with the lists' other members, never two sets already known to be connected.
+   join whole groups of copies at once.  Then groups that meet in enough lists are compared
+   with each other, never two sets already known to be connected.
 3. Estimates.  The smallest values of two sketches together are a fair sample of the union, and
    the part held by both estimates the similarity.  Pairs far below the limit are dropped.
 4. Exact checks on full sets decide the rest.
@@ -32,9 +32,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.components import connected_components
+from panelkit.operators.components import connected_components
 from panelkit.llm.jaccard_join import common_slots, shingle_sets
-from panelkit.llm.texts import as_bytes, blocks, mixed, stored
+from panelkit.llm.texts import as_bytes, blocks, mixed
+from panelkit.session import stored
 
 SKETCH = 128
 SHARED = 4
@@ -154,25 +155,27 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
         sure = _compared(near.where("found = 2"), full, 100, exact)
         return stored(near.where("found = 1").union(sure).select("a", "b"))
 
-    def worth(pairs: DataFrame) -> DataFrame:
-        """Pairs of similar size that meet in enough lists."""
-        need_of = lambda side: F.ceil(F.col(side) * percent / 100)
-        pairs = pairs.where(100 * F.least("m", "n") >= percent * F.greatest("m", "n")).groupBy("a", "b", "m", "n").agg(F.count("*").alias("lists"))
-        return stored(pairs.where(F.col("lists") >= F.least(F.lit(SHARED), need_of("m"), need_of("n"))).select("a", "b"))
+    # Sets that link meet in this many lists.
+    members = members.withColumn("meet", F.least(F.lit(SHARED), F.ceil(F.col("n_shingles") * percent / 100)))
+    close = lambda x_least, x_most, y_least, y_most: (100 * F.col(x_most) >= percent * F.col(y_least)) & (100 * F.col(y_most) >= percent * F.col(x_least))
 
-    sizes = members.where("set = leader").select("value", F.col("n_shingles").alias("n"))
-    led = members.where("set != leader").join(sizes, "value")
-    links = linked(worth(led.select(F.col("leader").alias("a"), F.col("set").alias("b"), F.col("n_shingles").alias("m"), "n")))
+    lead = members.where("set = leader").select("value", F.col("n_shingles").alias("n"), F.col("meet").alias("least"))
+    led = members.where("set != leader").join(lead, "value").where(close("n", "n", "n_shingles", "n_shingles"))
+    led = led.groupBy(F.col("leader").alias("a"), F.col("set").alias("b")).agg(F.count("*").alias("lists"), F.min(F.least("meet", "least")).alias("least"))
+    links = linked(stored(led.where("lists >= least").select("a", "b")))
     roots = connected_components(links)
 
+    # Groups found so far are compared as wholes: a large group meets each of its neighbours once, not in every list.
     rooted = members.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    of_leader = rooted.where("set = leader").select("value", F.col("root").alias("main"))
-    rooted = stored(rooted.join(of_leader, "value").select("value", "set", "n_shingles", "root", (F.col("root") != F.col("main")).alias("loose")))
-    x, y = rooted.where("loose").alias("x"), rooted.alias("y")
-    apart = (F.col("x.value") == F.col("y.value")) & (F.col("x.root") != F.col("y.root")) & (~F.col("y.loose") | (F.col("x.set") < F.col("y.set")))
-    rest = x.join(y, apart).select(F.col("x.set").alias("a"), F.col("y.set").alias("b"), F.col("x.n_shingles").alias("m"), F.col("y.n_shingles").alias("n"))
-    ordered = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("m", "n").alias("m"), F.greatest("m", "n").alias("n"))
-    more = linked(worth(ordered))
+    sizes = F.min("n_shingles").alias("small"), F.max("n_shingles").alias("large"), F.min("meet").alias("meet")
+    groups = stored(rooted.groupBy("value", "root").agg(*sizes))
+    x, y = groups.alias("x"), groups.alias("y")
+    near = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.root") < F.col("y.root")) & close("x.small", "x.large", "y.small", "y.large"))
+    near = near.groupBy(F.col("x.root").alias("x"), F.col("y.root").alias("y")).agg(F.count("*").alias("lists"), F.min(F.least("x.meet", "y.meet")).alias("least"))
+    of_root = rooted.select("root", "set", "n_shingles").distinct()
+    side = lambda root, name, n: of_root.select(F.col("root").alias(root), F.col("set").alias(name), F.col("n_shingles").alias(n))
+    rest = near.where("lists >= least").join(side("x", "a", "m"), "x").join(side("y", "b", "n"), "y").where(close("m", "m", "n", "n"))
+    more = linked(stored(rest.select("a", "b")))
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 

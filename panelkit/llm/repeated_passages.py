@@ -28,7 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.texts import as_bytes, blocks, mixed, stored
+from panelkit.llm.texts import as_bytes, blocks, mixed
+from panelkit.session import stored
 
 SEED = 50
 BAND = 16
