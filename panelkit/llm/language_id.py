@@ -27,19 +27,23 @@ ORDERS = (2, 3)
 UNKNOWN = "und"
 
 
-def ngrams(texts: list[bytes], orders: tuple[int, ...] = ORDERS) -> tuple[list[np.ndarray], np.ndarray]:
-    """Buckets of the n-grams that start at each place, one array per order, and where each text starts."""
+def ngrams(texts: list[bytes], orders: tuple[int, ...] = ORDERS) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Buckets of the n-grams that start at each place, those places whose n-gram ends in the next text, and where each text starts.
+
+    The first two hold one array per order.
+    """
     padded = [f" {t.decode('utf-8', 'replace').lower()} " for t in texts]
     chars = np.frombuffer("".join([*padded, "  "]).encode("utf-32-le"), np.uint32)
-    starts = np.cumsum([0, *map(len, padded)])[:-1]
-    n, found = len(chars) - 2, []
+    ends = np.cumsum([0, *map(len, padded)])
+    n, found, over = len(chars) - 2, [], []
     for order in orders:
         h = np.full(n, order, np.uint32)
         for i in range(order):
             h = (h ^ chars[i : i + n]) * np.uint32(0x9E3779B1)
             h ^= h >> np.uint32(15)
         found.append(h % np.uint32(BUCKETS))
-    return found, starts
+        over.append((ends[1:, None] - np.arange(1, order)).ravel())
+    return found, over, ends[:-1]
 
 
 @dataclass
@@ -50,11 +54,13 @@ class LanguageModel:
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The index of the likeliest language of each text and its posterior probability."""
-        found, starts = ngrams(texts)
+        found, over, starts = ngrams(texts)
         total = np.repeat(self.log_priors[:, None], len(texts), 1)
         for k, grams in enumerate(found):
             for i, row in enumerate(self.log_probs[:, k * BUCKETS : (k + 1) * BUCKETS]):
-                total[i] += np.add.reduceat(row[grams], starts)
+                values = row[grams]
+                values[over[k]] = 0
+                total[i] += np.add.reduceat(values, starts, dtype=np.float64)
         best = total.argmax(0)
         return best, 1 / np.exp(total - total.max(0)).sum(0)
 
@@ -73,8 +79,8 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", smoothing: fl
                 seen[name] = seen.get(name, 0) + len(own)
                 total = sums.setdefault(name, np.zeros(len(ORDERS) * BUCKETS, np.int64))
                 for block in blocks(own):
-                    for k, grams in enumerate(ngrams(block)[0]):
-                        total[k * BUCKETS : (k + 1) * BUCKETS] += np.bincount(grams, minlength=BUCKETS)
+                    for k, (grams, over) in enumerate(zip(*ngrams(block)[:2])):
+                        total[k * BUCKETS : (k + 1) * BUCKETS] += np.bincount(np.delete(grams, over), minlength=BUCKETS)
         for name, total in sums.items():
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
