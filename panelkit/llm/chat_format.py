@@ -38,8 +38,8 @@ def training_examples(turns: DataFrame, reply_role: str = "assistant") -> DataFr
     """One row per reply, and one for turns after the last reply.
 
     Takes ``conv_id``, ``turn``, ``role`` and ``text``.  Returns ``conv_id``, ``example``
-    (from 0), ``is_last``, ``context`` (ends where the reply's text starts), ``target`` (the reply and its
-    end mark; empty where nothing is trainable).  ``context || target`` is the formatted text.
+    (from 0), ``is_last``, ``context`` (ends where the reply's text starts), ``target`` (the reply's text, all that is
+    trainable) and ``ending`` (its end mark; empty where there is no reply).  All three together are the formatted text.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     one = F.struct(
@@ -56,7 +56,8 @@ def training_examples(turns: DataFrame, reply_role: str = "assistant") -> DataFr
     reply = F.get("turns", F.col("place") - 1)
     return rows.select(
         "conv_id", "example", (F.col("example") == F.size("places") - 1).alias("is_last"),
-        F.concat(before, F.coalesce(reply["head"], F.lit(""))).alias("context"), F.coalesce(reply["body"], F.lit("")).alias("target"),
+        F.concat(before, F.coalesce(reply["head"], F.lit(""))).alias("context"), F.coalesce(escape(reply["text"]), F.lit("")).alias("target"),
+        F.when(reply.isNotNull(), END).otherwise("").alias("ending"),
     )
 
 
@@ -66,8 +67,3 @@ def read_turns(formatted: Column) -> Column:
     pieces = F.slice(F.split(formatted, ends), F.lit(1), F.size(F.split(formatted, ends)) - 1)
     return F.transform(pieces, lambda p: F.struct(
         unescape(F.substring(F.split(p, marks)[0], len(TURN) + 1, 2**31 - 1)).alias("role"), unescape(F.split(p, marks)[1]).alias("text")))
-
-
-def read_reply(target: Column) -> Column:
-    """The plain text of a target."""
-    return unescape(F.regexp_replace(target, r"<\|end\|>$", ""))

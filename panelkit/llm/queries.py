@@ -51,12 +51,12 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     The turns come from the last example, the trainable text from the targets of all.
     """
     found = chat_format.training_examples(turns)
-    found = found.withColumn("formatted", F.concat("context", "target"))
+    found = found.withColumn("formatted", F.concat("context", "target", "ending"))
     whole = F.max(F.when(F.col("is_last"), F.col("formatted")))
     per = found.groupBy("conv_id").agg(
         whole.alias("whole"), F.sum(F.length("formatted")).cast("long").alias("formatted_chars"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "target"))), lambda e: chat_format.read_reply(e["target"])), "").alias("loss"),
-        F.count(F.when(F.col("target") != "", 1)).alias("n_replies"))
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "target"))), lambda e: chat_format.unescape(e["target"])), "").alias("loss"),
+        F.count(F.when(F.col("ending") != "", 1)).alias("n_replies"))
     per = per.withColumn("turns", chat_format.read_turns(F.col("whole")))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return per.select(
