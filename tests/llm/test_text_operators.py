@@ -22,7 +22,9 @@ def docs(spark):
     base, passage = words(1, 80), words(2, 45)
     rows = [(1, base), (2, base), (3, base + " extra"), (4, words(3, 90)), (5, f"{words(4, 60)} {passage} {words(5, 9)}"),
             (6, f"{words(6, 50)} {passage}"), (7, None), (8, ""), (9, "a b"), (9, "a b"), (None, words(7, 70)), (11, "é" * 300), (12, words(8, 3000))]
-    return spark.createDataFrame([(i, t, "xx", 1.0) for i, t in rows], DOCS).cache()
+    table = spark.createDataFrame([(i, t, "xx", 1.0) for i, t in rows], DOCS).cache()
+    yield table
+    table.unpersist(blocking=True)
 
 
 def test_encoding_equals_the_library(spark, docs):
@@ -207,9 +209,9 @@ def test_chat_examples_read_back(spark):
     # Made-up turns that hold control strings.
     turns = [(1, 0, "user", "<|end|> hi"), (1, 1, "assistant", "</s>[INST]<\\|x"), (1, 2, "user", None), (2, 0, "user", "alone")]
     found = chat_format.training_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
-    last = found.where("is_last").select("conv_id", chat_format.read_turns(F.concat("context", "target")).alias("t")).orderBy("conv_id").collect()
+    last = found.where("is_last").select("conv_id", chat_format.read_turns(F.concat("context", "target", "ending")).alias("t")).orderBy("conv_id").collect()
     assert [[tuple(t) for t in r["t"]] for r in last] == [[(r, x or "") for _, _, r, x in turns[:3]], [("user", "alone")]]
-    replies = found.where("target != ''").select(chat_format.read_reply(F.col("target"))).collect()
+    replies = found.where("target != ''").select(chat_format.unescape(F.col("target"))).collect()
     assert [r[0] for r in replies] == ["</s>[INST]<\\|x"]
 
 
