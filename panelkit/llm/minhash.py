@@ -9,8 +9,8 @@ set; a smaller set is its own sketch.  The work has these steps:
 2. Overlaps.  Each set is first compared with the leader of its lists, and links found there
    join whole groups of copies at once.  Then groups that meet in enough lists are compared
    with each other, never two sets already known to be connected.
-3. Estimates.  The smallest values of two sketches together are a fair sample of the union, and
-   the part held by both estimates the similarity.  Pairs far below the limit are dropped.
+3. Estimates.  The smallest values of two sketches together are a fair sample of the union.  Where the
+   sketches share fewer values than a link needs in such a sample, the pair is dropped.
 4. Exact checks on full sets decide the rest.
 
 For sets of up to ``SKETCH`` shingles nothing is estimated.  For larger ones, a link at the very
@@ -95,25 +95,54 @@ def _sketched(docs: DataFrame, key: str, text: str, size: int, percent: int) ->
     return docs.select(F.col(key).alias("key"), text).mapInArrow(cut, schema)
 
 
-def _compared(pairs: DataFrame, values: DataFrame, per_block: int, compare) -> DataFrame:
-    """Apply ``compare`` to the ``values`` of each pair (``a``, ``b``) of sets; it returns a small number.
+def shared_values(own: np.ndarray, values: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+    """How many values a set shares with each of ``n`` others, given as sorted values with their owners."""
+    low, high = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
+    many = high - low
+    at = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+    return np.bincount(owners[at], minlength=n)
 
-    Sets are dealt into blocks.  All pairs between two blocks are handled together, so a
-    set's values travel once for a pair of blocks and not once for each of its pairs.
-    """
-    n = values.count() // per_block + 1
-    placed = pairs.withColumn("cell", F.pmod("a", F.lit(n)) * n + F.pmod("b", F.lit(n)))
-    needed = placed.select(F.col("cell").alias("at"), F.explode(F.array("a", "b")).alias("set")).distinct().join(values, "set")
 
-    def check(left: pa.Table, right: pa.Table) -> pa.Table:
-        names = right["set"].to_numpy()
-        held = [np.frombuffer(x, np.uint64) for x in right["value"].to_pylist()]
-        order = np.argsort(names)
-        a, b = (order[np.searchsorted(names, left[side].to_numpy(), sorter=order)].tolist() for side in "ab")
-        found = np.fromiter((compare(held[i], held[j]) for i, j in zip(a, b)), np.int8, left.num_rows)
-        return pa.table([left["a"], left["b"], pa.array(found)], ["a", "b", "found"]).filter(pa.array(found > 0))
+def _against_groups(asks: DataFrame, members: DataFrame, values: DataFrame, per_block: int, judge) -> DataFrame:
+    """Compare sets with whole groups: for each ask (``a``, ``group``) one member ``b``, if ``judge`` finds any.
 
-    return placed.groupBy("cell").cogroup(needed.groupBy("at")).applyInArrow(check, "a long, b long, found byte")
+    ``judge`` gets the number of values shared with each member and the sizes, and returns a number for each; the
+    smallest one above 0 counts and is returned as ``found``.  Both sides of a large group are cut into blocks,
+    and small groups share tasks.  No row is made for a pair, and one link to a group is enough.
+    """
+    n = F.lit(values.count() // per_block + 1)
+    blocks_of = lambda df, name: df.groupBy("group").agg(F.ceil(F.count("*") / per_block).cast("long").alias(name))
+    cut = blocks_of(asks, "rows").join(blocks_of(members, "columns"), "group")
+    every = lambda size, name: F.explode(F.sequence(F.lit(0), F.col(size) - 1)).alias(name)
+    left = asks.join(cut, "group").select(F.pmod("group", n).alias("task"), F.pmod("a", "rows").alias("row"), every("columns", "column"), "group", F.col("a").alias("set"))
+    right = members.join(cut, "group").select(F.pmod("group", n).alias("task"), every("rows", "row"), F.pmod("b", "columns").alias("column"), "group", F.col("b").alias("set"))
+    # New columns on one side, as a cogroup needs.
+    right = right.join(values, "set").select(*(F.col(c).alias(f"{c}_") for c in ("task", "row", "column", "group", "set", "value")))
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        held = {}
+        for group, name, value in zip(*(right[c].to_pylist() for c in ("group_", "set_", "value_"))):
+            held.setdefault(group, ([], []))[0].append(name)
+            held[group][1].append(np.frombuffer(value, np.uint64))
+        out, last = [], None
+        for group, name, value in sorted(zip(*(left[c].to_pylist() for c in ("group", "set", "value")))):
+            if group not in held:
+                continue
+            if group != last:
+                names, sets = held[group]
+                sizes, flat = np.array([len(x) for x in sets]), np.concatenate(sets)
+                order = np.argsort(flat)
+                flat, owners, last = flat[order], np.repeat(np.arange(len(sets)), sizes)[order], group
+            own = np.frombuffer(value, np.uint64)
+            found = judge(shared_values(own, flat, owners, len(sets)), len(own), sizes)
+            if found.any():
+                best = int(np.argmin(np.where(found > 0, found, 9)))
+                out.append((group, name, names[best], int(found[best])))
+        return pa.table([pa.array(c, pa.int64()) for c in (zip(*out) if out else [()] * 4)], ["group", "a", "b", "found"])
+
+    left = left.join(values, "set")
+    keys = ["task", "row", "column"]
+    return left.groupBy(*keys).cogroup(right.groupBy(*(f"{k}_" for k in keys))).applyInArrow(compare, "group long, a long, b long, found long")
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -130,30 +159,25 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
 
     need = least_shared(percent)
 
-    def estimate(x: np.ndarray, y: np.ndarray) -> int:
+    def exact(both: np.ndarray, own: int, others: np.ndarray) -> np.ndarray:
+        return (100 * both >= percent * (own + others - both)).astype(np.int8)
+
+    def estimate(both: np.ndarray, own: int, others: np.ndarray) -> np.ndarray:
         """0: no link, 1: link, 2: may be one."""
-        every = np.sort(np.concatenate([x, y]))
-        both = every[1:][every[1:] == every[:-1]]
-        if max(len(x), len(y)) < SKETCH:
-            return int(100 * len(both) >= percent * (len(every) - len(both)))
-        union = np.unique(every)[:SKETCH]
-        return 2 * int(np.searchsorted(both, union[-1], "right") >= need * len(union) // SKETCH)
-
-    def exact(x: np.ndarray, y: np.ndarray) -> int:
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return int(100 * both >= percent * (len(x) + len(y) - both))
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Those pairs that link.  Full sets are built again, only for texts that an estimate leaves open."""
-        of = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-        sketches = found.where("sketch is not null").join(of, "set", "left_semi").groupBy("set").agg(F.max("sketch").alias("value"))
-        near = stored(_compared(pairs, stored(sketches), 1000, estimate))
-        wanted = near.where("found = 2").select(F.explode(F.array("a", "b")).alias("set")).distinct()
-        wanted = place.join(wanted, "set", "left_semi").select(F.col("key").alias("wanted"))
+        whole = np.maximum(own, others) < SKETCH
+        return np.where(whole, exact(both, own, others), 2 * (both >= need)).astype(np.int8)
+
+    def linked(asks: DataFrame, groups: DataFrame) -> DataFrame:
+        """Links (``a``, ``b``) from asking sets to groups.  Full sets are built again only where sketches leave it open."""
+        used = lambda asks: asks.select(F.col("a").alias("set")).union(groups.join(asks, "group", "left_semi").select("b")).distinct()
+        sketches = found.where("sketch is not null").join(used(asks), "set", "left_semi").groupBy("set").agg(F.max("sketch").alias("value"))
+        near = stored(_against_groups(asks, groups, stored(sketches), 1000, estimate))
+        sure = near.where("found = 1").select("group", "a", "b")
+        open_ = stored(near.where("found = 2").select("group", "a").distinct().join(sure, ["group", "a"], "left_anti"))
+        wanted = place.join(used(open_), "set", "left_semi").select(F.col("key").alias("wanted"))
         texts = docs.select(key, text).join(wanted, F.col(key).eqNullSafe(F.col("wanted")), "left_semi").select(text)
         full = stored(texts.mapInArrow(lambda batches: _full_sets(batches, size), "set long, value binary").dropDuplicates(["set"]))
-        sure = _compared(near.where("found = 2"), full, 100, exact)
-        return stored(near.where("found = 1").union(sure).select("a", "b"))
+        return stored(sure.select("a", "b").union(_against_groups(open_, groups, full, 200, exact).select("a", "b")))
 
     # Sets that link meet in this many lists.
     members = members.withColumn("meet", F.least(F.lit(SHARED), F.ceil(F.col("n_shingles") * percent / 100)))
@@ -162,7 +186,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     lead = members.where("set = leader").select("value", F.col("n_shingles").alias("n"), F.col("meet").alias("least"))
     led = members.where("set != leader").join(lead, "value").where(close("n", "n", "n_shingles", "n_shingles"))
     led = led.groupBy(F.col("leader").alias("a"), F.col("set").alias("b")).agg(F.count("*").alias("lists"), F.min(F.least("meet", "least")).alias("least"))
-    links = linked(stored(led.where("lists >= least").select("a", "b")))
+    led = stored(led.where("lists >= least").select("b", F.col("a").alias("group")))
+    links = linked(led.select(F.col("b").alias("a"), "group"), led.select("group", F.col("group").alias("b")).distinct())
     roots = connected_components(links)
 
     # Groups found so far are compared as wholes: a large group meets each of its neighbours once, not in every list.
@@ -172,10 +197,13 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     x, y = groups.alias("x"), groups.alias("y")
     near = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.root") < F.col("y.root")) & close("x.small", "x.large", "y.small", "y.large"))
     near = near.groupBy(F.col("x.root").alias("x"), F.col("y.root").alias("y")).agg(F.count("*").alias("lists"), F.min(F.least("x.meet", "y.meet")).alias("least"))
-    of_root = rooted.select("root", "set", "n_shingles").distinct()
-    side = lambda root, name, n: of_root.select(F.col("root").alias(root), F.col("set").alias(name), F.col("n_shingles").alias(n))
-    rest = near.where("lists >= least").join(side("x", "a", "m"), "x").join(side("y", "b", "n"), "y").where(close("m", "m", "n", "n"))
-    more = linked(stored(rest.select("a", "b")))
+    of_root = stored(rooted.select(F.col("root").alias("group"), F.col("set").alias("b")).distinct())
+    sizes = of_root.groupBy("group").count()
+    near = near.where("lists >= least").select("x", "y").join(sizes.toDF("x", "m"), "x").join(sizes.toDF("y", "n"), "y")
+    # The sets of the smaller group ask the larger one.
+    asked = near.select(F.when(F.col("m") <= F.col("n"), F.col("x")).otherwise(F.col("y")).alias("small"), F.when(F.col("m") <= F.col("n"), F.col("y")).otherwise(F.col("x")).alias("group"))
+    asks = stored(asked.join(of_root.toDF("small", "a"), "small").select("a", "group"))
+    more = linked(asks, of_root)
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
