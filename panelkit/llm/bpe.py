@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 # Endings that byte-level vocabularies split off when an apostrophe starts a word.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 OTHER, LETTER, NUMBER, SPACE, EDGE = range(5)
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 250_000  # about 50 MB in each task
 BLOCK_CHARS = 1_000_000
 SHORT_WORD = 32
 NEVER = np.int32(2**31 - 1)
@@ -341,5 +341,17 @@ def decode(ids: Column | str, vocabulary: str | None = None) -> Column:
 
 def encode_documents(docs: DataFrame, text: str = "text", vocabulary: str | None = None) -> DataFrame:
     """The documents with two more columns: ``token_ids`` and ``decoded``, the text read back from them."""
-    ids = docs.withColumn("token_ids", encode(F.col(text), vocabulary))
-    return ids.withColumn("decoded", decode("token_ids", vocabulary))
+    spec = _read(vocabulary)
+
+    @F.arrow_udf("struct<ids:array<int>, decoded:string>")
+    def both(batch: pa.Array) -> pa.Array:
+        own, lengths, flat, decoded = codec(spec), [0], [], []
+        for ids in own.encode(t.as_py() for t in batch):
+            lengths.append(len(ids))
+            flat.append(ids)
+            decoded.append(own.decode(ids))
+        tokens = pa.ListArray.from_arrays(np.cumsum(lengths, dtype=np.int32), np.concatenate(flat) if flat else np.zeros(0, np.int32))
+        return pa.StructArray.from_arrays([tokens, pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    coded = docs.withColumn("token_ids", both(text))
+    return coded.withColumns({"decoded": F.col("token_ids.decoded"), "token_ids": F.col("token_ids.ids")})
