@@ -26,8 +26,10 @@ from panelkit.operators.rollup import wide_totals
 from panelkit.operators.selection import in_region, tag_regions
 from panelkit.plans import us, world
 from panelkit.plans.common import COUNTRY, world_panels
+from panelkit.plans.log_panels import panels_from_log
 from panelkit.session import claim_output, default_output, ensure_checkpoint_dir
 from panelkit.sources.csv import export_csv, read_log_csv
+from panelkit.sources.tables import read_log, table_path
 
 
 def analysis_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -71,6 +73,32 @@ def _cells(name: str, report: DataFrame) -> DataFrame:
     return report.select(F.lit(name).alias("report"), F.col(entity).alias("entity"), F.inline(F.array(*items)))
 
 
+def _world_reports(spark: SparkSession, tables_dir: str, regions: Mapping[str, Sequence[str]], as_of: dt.date) -> dict[str, DataFrame]:
+    """Active cases, both rankings, and the recovery balance of the world and of each region, from one roll-up."""
+    ensure_checkpoint_dir(spark)
+    months = presets.month_ends()
+    wide, _ = wide_totals(world_panels(spark, tables_dir), [COUNTRY], sorted(set(months) | {as_of}))
+    wide = wide.checkpoint()  # one row per country
+    active, balance = world.active_from_totals(wide, as_of), world.balance_from_totals(wide, months)
+    reports = {"active_cases": active, "most_active": world.rank_most(active), "least_active": world.rank_least(active), "recovery_world": balance}
+    for region in regions:
+        reports[f"recovery_{region.lower().replace(' ', '_')}"] = balance.where(in_region(F.col(COUNTRY), region, regions))
+    return reports
+
+
+def log_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None, as_of: dt.date = presets.AS_OF) -> DataFrame:
+    """Every world report from the observation log alone, as (report, entity, item, value) rows.
+
+    The log is first turned into the three world panels, which are written to ``output_dir``.
+    """
+    path = output_dir or default_output(spark, "panels_from_log", tables_dir)
+    claim_output(spark, path)
+    for measure, panel in panels_from_log(read_log(spark, tables_dir)).items():
+        panel.write.mode("overwrite").parquet(table_path(path, presets.WORLD_PANELS[measure]))
+    reports = _world_reports(spark, path, presets.REGIONS, as_of)
+    return reduce(DataFrame.unionByName, [_cells(name, report) for name, report in reports.items()])
+
+
 def csv_reports(spark: SparkSession, csv_dir: str, own_regions: Mapping[str, Sequence[str]] | None = None,
                 as_of: dt.date = presets.AS_OF) -> DataFrame:
     """Every standard report from a folder of CSV tables, as (report, entity, item, value) rows.
@@ -79,22 +107,8 @@ def csv_reports(spark: SparkSession, csv_dir: str, own_regions: Mapping[str, Seq
     of the recovery balance beside the preset ones.  ``log_lines`` counts the
     observation log's lines per date.
     """
-    ensure_checkpoint_dir(spark)
-    months = presets.month_ends()
-    wide, _ = wide_totals(world_panels(spark, csv_dir), [COUNTRY], sorted(set(months) | {as_of}))
-    # One row per country; every report but the states' starts from it.
-    wide = wide.checkpoint()
-    active, balance = world.active_from_totals(wide, as_of), world.balance_from_totals(wide, months)
-    reports = {
-        "active_cases": active,
-        "most_active": world.rank_most(active),
-        "least_active": world.rank_least(active),
-        "recovery_world": balance,
-        "state_death_rates": us.state_death_rates(spark, csv_dir),
-    }
-    regions = {**presets.REGIONS, **(own_regions or {})}
-    for region in regions:
-        reports[f"recovery_{region.lower().replace(' ', '_')}"] = balance.where(in_region(F.col(COUNTRY), region, regions))
+    reports = _world_reports(spark, csv_dir, {**presets.REGIONS, **(own_regions or {})}, as_of)
+    reports["state_death_rates"] = us.state_death_rates(spark, csv_dir)
     log = read_log_csv(spark, f"{csv_dir.rstrip('/')}/daily_reports.csv", dates=True).where("observation_date is not null")
     reports["log_lines"] = log.groupBy(F.col("observation_date").cast("string").alias("date")).agg(F.count(F.lit(1)).alias("lines"))
     return reduce(DataFrame.unionByName, [_cells(name, report) for name, report in reports.items()])
