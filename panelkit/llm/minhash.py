@@ -7,8 +7,9 @@ set; a smaller set is its own sketch.  The work has these steps:
    sketch, ordered from rare to common, the first few must hold ``SHARED`` common ones; only these few
    go into the lists.  Very common shingles, of which all texts have some, hardly ever do.
 2. Overlaps.  Each set is first compared with the leader of its lists, and links found there
-   join whole groups of copies at once.  Then groups that meet in enough lists are compared
-   with each other, never two sets already known to be connected.
+   join whole groups of copies at once.  In long lists, the largest group is then compared with all
+   others, a few times over.  Last, groups that meet in enough lists are compared with each other,
+   never two sets already known to be connected.
 3. Estimates.  The smallest values of two sketches together are a fair sample of the union.  Where the
    sketches share fewer values than a link needs in such a sample, the pair is dropped.
 4. Exact checks on full sets decide the rest.
@@ -40,6 +41,8 @@ from panelkit.session import stored
 SKETCH = 128
 SHARED = 4
 SALTS = 8
+TURNS = 3
+LONG_LIST = 30
 
 
 def least_shared(percent: int) -> int:
@@ -190,20 +193,34 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     links = linked(led.select(F.col("b").alias("a"), "group"), led.select("group", F.col("group").alias("b")).distinct())
     roots = connected_components(links)
 
-    # Groups found so far are compared as wholes: a large group meets each of its neighbours once, not in every list.
-    rooted = members.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    sizes = F.min("n_shingles").alias("small"), F.max("n_shingles").alias("large"), F.min("meet").alias("meet")
-    groups = stored(rooted.groupBy("value", "root").agg(*sizes))
-    x, y = groups.alias("x"), groups.alias("y")
-    near = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.root") < F.col("y.root")) & close("x.small", "x.large", "y.small", "y.large"))
-    near = near.groupBy(F.col("x.root").alias("x"), F.col("y.root").alias("y")).agg(F.count("*").alias("lists"), F.min(F.least("x.meet", "y.meet")).alias("least"))
-    of_root = stored(rooted.select(F.col("root").alias("group"), F.col("set").alias("b")).distinct())
-    sizes = of_root.groupBy("group").count()
-    near = near.where("lists >= least").select("x", "y").join(sizes.toDF("x", "m"), "x").join(sizes.toDF("y", "n"), "y")
-    # The sets of the smaller group ask the larger one.
-    asked = near.select(F.when(F.col("m") <= F.col("n"), F.col("x")).otherwise(F.col("y")).alias("small"), F.when(F.col("m") <= F.col("n"), F.col("y")).otherwise(F.col("x")).alias("group"))
-    asks = stored(asked.join(of_root.toDF("small", "a"), "small").select("a", "group"))
-    more = linked(asks, of_root)
+    def grouped(roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The groups found so far: in each list, with their sizes, and their members."""
+        rooted = members.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+        sizes = F.min("n_shingles").alias("small"), F.max("n_shingles").alias("large"), F.min("meet").alias("meet"), F.count("*").alias("sets")
+        return stored(rooted.groupBy("value", "root").agg(*sizes)), stored(rooted.select(F.col("root").alias("group"), F.col("set").alias("b")).distinct())
+
+    def between(x: DataFrame, y: DataFrame, apart, of_root: DataFrame) -> DataFrame:
+        """Links between groups that meet in enough lists; the sets of the smaller group ask the larger one."""
+        near = x.alias("x").join(y.alias("y"), (F.col("x.value") == F.col("y.value")) & apart & close("x.small", "x.large", "y.small", "y.large"))
+        low, high = F.least("x.root", "y.root").alias("x"), F.greatest("x.root", "y.root").alias("y")
+        near = near.groupBy(low, high).agg(F.count("*").alias("lists"), F.min(F.least("x.meet", "y.meet")).alias("least"))
+        sizes = of_root.groupBy("group").count()
+        near = near.where("lists >= least").select("x", "y").join(sizes.toDF("x", "m"), "x").join(sizes.toDF("y", "n"), "y")
+        asked = near.select(F.expr("if(m <= n, x, y)").alias("small"), F.expr("if(m <= n, y, x)").alias("group"))
+        return linked(stored(asked.join(of_root.toDF("small", "a"), "small").select("a", "group")), of_root)
+
+    # In long lists all groups first ask the largest one, which takes in most of them.  Only what is left meets in pairs.
+    groups, of_root = grouped(roots)
+    for _ in range(TURNS):
+        largest = groups.groupBy("value").agg(F.max(F.struct("sets", "root", "small", "large", "meet")).alias("top"), F.count("*").alias("groups"))
+        largest = stored(largest.where(F.col("groups") > LONG_LIST).select("value", "top.*"))
+        more = None if largest.isEmpty() else between(groups, largest, F.col("x.root") != F.col("y.root"), of_root)
+        if more is None or more.isEmpty():
+            break
+        links = links.union(more)
+        roots = connected_components(links)
+        groups, of_root = grouped(roots)
+    more = between(groups, groups, F.col("x.root") < F.col("y.root"), of_root)
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 
