@@ -87,11 +87,12 @@ def host_reputation(outcomes: DataFrame, sigmas: float = 1.64, suffixes: Sequenc
         between = max((total.s / pages - (total.k / pages) ** 2) - within * hosts_seen / pages, 1e-4)
         weight = min(max(within / between - 1, 1.0), 100.0)
 
+    # A host's own pages don't count in what it inherits.
     prior = F.lit(mean)
     for level in LEVELS[:-1]:
         sums = hosts.groupBy(level).agg(F.sum("n_host").alias(f"n_{level}"), F.sum("k_host").alias(f"k_{level}"))
         hosts = hosts.join(sums, level)
-        prior = (F.col(f"k_{level}") + weight * prior) / (F.col(f"n_{level}") + weight)
+        prior = (F.col(f"k_{level}") - k + weight * prior) / (F.col(f"n_{level}") - n + weight)
     share = (k + weight * prior) / (n + weight)
     spread = F.sqrt(share * (1 - share) / (n + weight + 1))
     return hosts.select("host", n.alias("n_labelled"), k.alias("n_bad"), share.alias("bad_share"), F.greatest(F.lit(0.0), share - sigmas * spread).alias("bad_at_least"))
