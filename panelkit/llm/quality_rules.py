@@ -28,7 +28,7 @@ CLASSES = np.array([
     0 if 97 <= b <= 122 else 1 if 65 <= b <= 90 else 2 if 48 <= b <= 57 else 3 if b == 32 or 9 <= b <= 13
     else 4 if b in SYMBOLS else 5 if b >= 128 else 6 if b in b".,;:!?'\"()-" else 7 for b in range(256)], np.int64)
 N_CLASSES = 8
-LONGEST_COMMON_WORD = 5
+HELD_WORDS = 200_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -91,7 +91,10 @@ def divergence(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
 
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang", top: int = 50) -> References:
-    """Histograms per language over all documents, with each language's ``top`` short words."""
+    """Histograms per language over all documents, with each language's ``top`` most frequent words."""
+
+    def counted(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.string(), pa.binary(), pa.int32(), pa.int64()))], ["lang", "word", "class", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes: dict[str, np.ndarray] = {}
@@ -105,12 +108,14 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
                     n = np.bincount(words.codes, minlength=len(words.distinct)).tolist()
                     seen[name, b""] = seen.get((name, b""), 0) + len(words.codes)  # the empty word stands for all
                     for word, k in zip(words.distinct.tolist(), n):
-                        if len(word) <= LONGEST_COMMON_WORD:
-                            seen[name, word] = seen.get((name, word), 0) + k
+                        seen[name, word] = seen.get((name, word), 0) + k
+                    if len(seen) > HELD_WORDS:
+                        yield counted([(name, word, None, n) for (name, word), n in seen.items()])
+                        seen.clear()
         rows = [(name, None, i, n) for name, own in classes.items() for i, n in enumerate(own.tolist())]
         rows += [(name, word, None, n) for (name, word), n in seen.items()]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.string(), pa.binary(), pa.int32(), pa.int64()))], ["lang", "word", "class", "n"])
+            yield counted(rows)
 
     rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(text, lang)
     sums = rows.mapInArrow(count, "lang string, word binary, class int, n long").groupBy("lang", "word", "class").agg(F.sum("n").alias("n"))

@@ -232,6 +232,30 @@ def test_sites_under_a_shared_suffix_are_judged_apart(spark):
     assert got["good.co.uk"] < got["new.bad.co.uk"] and got["good.city.example"] < got["new.bad.city.example"] and one["good.co.uk"] < one["new.bad.co.uk"]
 
 
+def test_own_pages_count_once_for_a_host(spark):
+    hosts = {"a.one.net": (9, 10), "b.one.net": (1, 20), "c.one.net": (0, 0), "two.net": (5, 5), "x.org": (0, 30)}
+    rows = [(h, i < bad) for h, (bad, n) in hosts.items() for i in range(n)] + [("c.one.net", None)]
+    got = {r["host"]: r["bad_share"] for r in url_reputation.host_reputation(spark.createDataFrame(rows, "host string, bad boolean")).collect()}
+    pages, bad = 65, 15
+    within = (bad + 1) / (pages + 2) * (1 - (bad + 1) / (pages + 2))
+    spread = sum(n * (k / n) ** 2 for k, n in hosts.values() if n) / pages - (bad / pages) ** 2 - within * 4 / pages
+    weight = min(max(within / spread - 1, 1), 100)
+    for host in hosts:
+        share = (bad + 1) / (pages + 2)
+        for level in (".net" if host.endswith("net") else ".org", ".one.net" if "one" in host else host):
+            beside = [hosts[h] for h in hosts if h.endswith(level) and h != host]
+            share = (sum(k for k, _ in beside) + weight * share) / (sum(n for _, n in beside) + weight)
+        k, n = hosts[host]
+        assert abs(got[host] - (k + weight * share) / (n + weight)) < 1e-9
+
+
+def test_long_words_enter_the_references(spark):
+    rows = [(i, "слово которое часто стоит " * 5, "ru") for i in range(3)]  # made-up text
+    references = quality_rules.language_references(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {w.decode() for w in references.common} == {"слово", "которое", "часто", "стоит"}
+    assert references.words.tolist() == [[0.25] * 4 + [0]]
+
+
 def test_quality_counts_and_verdicts(docs, spark):
     references = quality_rules.language_references(docs)
     got = {r["doc_id"]: r for r in quality_rules.judge(docs, references).collect()}
