@@ -4,6 +4,10 @@ Wide CSV panels name their day columns ``M/d/yy`` (``1/31/20``); they are
 renamed to the ``d_yyyy_mm_dd`` form used everywhere else, and their cells
 are cast to bigint, so that a day column that happens to be empty (inferred
 as string) cannot break the reshaping.
+
+By default quoted fields may hold line breaks, and one task then reads each
+file whole.  Where no field holds one, pass ``multi_line=False``: a large
+file is then split between tasks.
 """
 
 from __future__ import annotations
@@ -22,9 +26,8 @@ _HEADER_DATE = re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{2})$")
 
 # CSV options that keep text exactly: no trimming.
 _TEXT_EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# An empty field is NULL.  Quoted fields double their quotes and may hold line breaks.  One
-# task then reads each file whole, so store a large CSV table as a folder of files.
-_READ = {"header": "true", "nullValue": "", "multiLine": "true", "escape": '"', **_TEXT_EXACT}
+# An empty field is NULL.  Quoted fields double their quotes.
+_READ = {"header": "true", "nullValue": "", "escape": '"', **_TEXT_EXACT}
 
 
 def _header_date(name: str) -> dt.date | None:
@@ -41,13 +44,13 @@ def _snake(name: str) -> str:
     return re.sub(r"[^0-9a-zA-Z]+", "_", name).strip("_").lower()
 
 
-def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_panel_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A headed wide CSV panel with inferred types, renamed to panel conventions.
 
     ``Province/State`` becomes ``province_state``, ``1/31/20`` becomes
     ``d_2020_01_31`` and every day column is cast to bigint.
     """
-    raw = spark.read.options(inferSchema="true", **_READ).csv(path)
+    raw = spark.read.options(inferSchema="true", multiLine=multi_line, **_READ).csv(path)
     cols = []
     for name in raw.columns:
         d = _header_date(name)
@@ -68,14 +71,14 @@ def read_panel(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         return read_panel_csv(spark, f"{tables_dir.rstrip('/')}/{name}.csv")
 
 
-def read_log_csv(spark: SparkSession, path: str, dates: bool = False) -> DataFrame:
+def read_log_csv(spark: SparkSession, path: str, dates: bool = False, multi_line: bool = True) -> DataFrame:
     """The observation log from CSV with the declared schema, bound by position.
 
     With ``dates``, ``observation_date`` is a date, NULL where the text names
     no real day.  By default it stays text, as ``plans.log.ingest_frame``
     expects, which keeps the text of malformed dates.
     """
-    log = spark.read.schema(LOG_SCHEMA).options(mode="PERMISSIVE", **_READ).csv(path)
+    log = spark.read.schema(LOG_SCHEMA).options(mode="PERMISSIVE", multiLine=multi_line, **_READ).csv(path)
     return log.withColumn("observation_date", parse_report_date("observation_date")) if dates else log
 
 

@@ -81,6 +81,22 @@ def test_log_csv_can_hold_dates(spark, scratch):
     assert got[2].observation_date is None
 
 
+def test_large_csv_files_are_split(spark, scratch):
+    rows = spark.range(20000).selectExpr("id AS `Province/State`", "'Korea, \"South\"' AS `Country/Region`", "id * 2 AS `1/31/20`")
+    export_csv(rows.coalesce(1), f"{scratch}/panel", escape='"')
+    export_csv(spark.range(20000).selectExpr("id", "'4/5/2020'", "'a'", "'b'", "''", "1.0", "0.0", "0.0").coalesce(1), f"{scratch}/log")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        for read, path in ((read_panel_csv, f"{scratch}/panel"), (read_log_csv, f"{scratch}/log")):
+            whole, split = read(spark, path), read(spark, path, multi_line=False)
+            parts = lambda df: df.select(F.spark_partition_id()).distinct().count()
+            assert parts(whole) == 1 and parts(split) > 3
+            assert split.count() == 20000 and split.exceptAll(whole).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_own_regions(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     two = [r.country_region for r in world.monthly_balance(spark, tables).orderBy("country_region").limit(2).collect()]
