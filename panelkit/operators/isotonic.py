@@ -13,9 +13,12 @@ import numpy as np
 
 def nondecreasing_fit(y: np.ndarray) -> np.ndarray:
     """Least-squares nondecreasing fit of ``y`` (pool adjacent violators)."""
+    y = np.asarray(y, dtype=float)
+    if (y[1:] >= y[:-1]).all():  # most series never fall
+        return y.copy()
     sums: list[float] = []
     counts: list[int] = []
-    for v in np.asarray(y, dtype=float).tolist():
+    for v in y.tolist():
         s, c = v, 1
         # Pool while the previous block's mean exceeds this block's mean.
         while sums and sums[-1] * c > s * counts[-1]:
@@ -23,6 +26,4 @@ def nondecreasing_fit(y: np.ndarray) -> np.ndarray:
             c += counts.pop()
         sums.append(s)
         counts.append(c)
-    if not sums:
-        return np.empty(0)
     return np.repeat(np.array(sums) / np.array(counts), counts)

@@ -57,15 +57,19 @@ def global_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_new(spark: SparkSession, tables_dir: str,
-              measures: Sequence[str] = ("confirmed",)) -> DataFrame:
+              measures: Sequence[str] = ("confirmed",), dates: Sequence[dt.date] | None = None) -> DataFrame:
     """Per country and day: totals and new values ``new_<measure>``.
 
     Countries are the non-NULL names of the first measure's panel.  The
-    first day keeps its total; a NULL total voids its day and the next.
+    panel's first day keeps its total; a NULL total voids its day and the next.
+    With ``dates`` only those days are read, as far as the panels have them; a new value needs
+    the day before it too.
     """
     panels = world_panels(spark, tables_dir, measures)
     first = _first_day(panels)
-    df = daily_totals(panels, [COUNTRY]).where(F.col(rows_col(measures[0])) > 0)
+    if dates is not None:
+        dates = sorted(set(dates).intersection(*[{d for d, _ in date_columns(p)} for p in panels.values()])) or [first]
+    df = daily_totals(panels, [COUNTRY], dates).where(F.col(rows_col(measures[0])) > 0)
     for m in measures:
         df = increments(df, [COUNTRY], "obs_date", m, "day", first, f"new_{m}")
     return df
@@ -187,7 +191,8 @@ def growth_rate_fit(spark: SparkSession, tables_dir: str, as_of: dt.date = prese
     slope is positive.
     """
     start = as_of - dt.timedelta(days=days - 1)
-    df = daily_new(spark, tables_dir).where(F.col("obs_date").between(F.lit(start), F.lit(as_of)))
+    read = [start + dt.timedelta(days=i) for i in range(-1, days)]
+    df = daily_new(spark, tables_dir, dates=read).where(F.col("obs_date").between(F.lit(start), F.lit(as_of)))
     new = F.col("new_confirmed")
     usable = new.isNotNull() & (new >= 0)
     x = F.when(usable, F.datediff("obs_date", F.lit(start)).cast("double"))

@@ -22,6 +22,12 @@ def test_snapshot_reads_one_day_column(spark, data_root):
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 
+def test_growth_fit_reads_its_own_days(spark, data_root):
+    text = plan_text(daily.growth_rate_fit(spark, f"{data_root}/sf0.001", days=3))
+    schemas = [line for line in text.splitlines() if "ReadSchema" in line]
+    assert schemas and all(line.count("d_20") == 4 and "d_2021_04_29" in line for line in schemas)
+
+
 def test_recovery_reads_month_ends_only(spark, data_root, scratch):
     from panelkit.plans.world import monthly_balance
 
