@@ -120,6 +120,21 @@ def current_reports(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
+def compact_reports(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the current versions of the table at ``table_path`` as a new table at ``new_path``.
+
+    The new table holds one row per report, and later merges can go on in it.  Switch to it once
+    this returns: the old table stays as it is, so a stop at any moment loses nothing, and
+    removing it is up to its owner.  Lines merged into the old table meanwhile can be merged into the new one
+    again.  ``new_path`` must not hold a table yet.
+    """
+    if exists(spark, new_path):
+        raise FileExistsError(f"{new_path} exists; choose a new folder")
+    claim_output(spark, new_path)
+    current = latest_versions(_versions(spark, table_path)).withColumn("obs_month", F.date_format("obs_date", "yyyy-MM"))
+    current.hint("rebalance", "obs_month").write.partitionBy("obs_month").parquet(new_path)
+
+
 def daily_report_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the observation log into the current-report table and return the table."""
     path = table_dir or default_output(spark, "current_reports", tables_dir)

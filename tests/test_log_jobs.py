@@ -5,6 +5,7 @@ import shutil
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from compare import assert_same_rows
 from panelkit.operators.log import latest_versions, report_lines
@@ -38,6 +39,23 @@ def test_merge_in_any_batches_equals_one_shot(spark, data_root, scratch):
     assert_same_rows(log.current_reports(spark, table).collect(), want)
 
 
+def test_compacted_table_goes_on_as_the_old_one(spark, data_root, scratch):
+    src = f"{data_root}/odd"
+    parts = [os.path.basename(p)[:-8] for p in _split_log(f"{src}/daily_reports.parquet", f"{scratch}/parts", 3, seed=3)]
+    old, new = f"{scratch}/old", f"{scratch}/new"
+    for p in parts[:2]:
+        merge_reports(spark, read_log(spark, f"{scratch}/parts", name=p), old)
+    before = log.current_reports(spark, old).collect()
+    log.compact_reports(spark, old, new)
+    assert_same_rows(log.current_reports(spark, new).collect(), before)
+    assert spark.read.parquet(new).count() == len(before) < spark.read.parquet(old).count()
+    for p in parts:
+        merge_reports(spark, read_log(spark, f"{scratch}/parts", name=p), new)
+    assert_same_rows(log.current_reports(spark, new).collect(), latest_versions(report_lines(read_log(spark, src))).collect())
+    with pytest.raises(FileExistsError):
+        log.compact_reports(spark, old, new)
+
+
 def test_upsert_rerun_is_idempotent(spark, data_root, scratch):
     src = f"{data_root}/sf0.001"
     first = log.daily_report_upsert(spark, src, f"{scratch}/t").collect()
