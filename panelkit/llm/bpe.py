@@ -36,6 +36,7 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 OTHER, LETTER, NUMBER, SPACE, EDGE = range(5)
 MAX_CACHED_WORDS = 250_000  # about 50 MB in each task
 BLOCK_CHARS = 1_000_000
+BLOCK_TOKENS = 250_000
 SHORT_WORD = 32
 NEVER = np.int32(2**31 - 1)
 
@@ -343,15 +344,24 @@ def encode_documents(docs: DataFrame, text: str = "text", vocabulary: str | None
     """The documents with two more columns: ``token_ids`` and ``decoded``, the text read back from them."""
     spec = _read(vocabulary)
 
-    @F.arrow_udf("struct<ids:array<int>, decoded:string>")
-    def both(batch: pa.Array) -> pa.Array:
-        own, lengths, flat, decoded = codec(spec), [0], [], []
-        for ids in own.encode(t.as_py() for t in batch):
-            lengths.append(len(ids))
-            flat.append(ids)
-            decoded.append(own.decode(ids))
-        tokens = pa.ListArray.from_arrays(np.cumsum(lengths, dtype=np.int32), np.concatenate(flat) if flat else np.zeros(0, np.int32))
+    def packed(found: list[np.ndarray], decoded: list[str]) -> pa.Array:
+        tokens = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
         return pa.StructArray.from_arrays([tokens, pa.array(decoded, pa.string())], ["ids", "decoded"])
 
+    @F.arrow_udf("struct<ids:array<int>, decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = codec(spec)
+        for batch in batches:
+            found, decoded, size = [], [], 0
+            for ids in own.encode(t.as_py() for t in batch):
+                found.append(ids)
+                decoded.append(own.decode(ids))
+                size += len(ids)
+                if size >= BLOCK_TOKENS:  # results leave in parts, however long the texts of a batch are
+                    yield packed(found, decoded)
+                    found, decoded, size = [], [], 0
+            if found:
+                yield packed(found, decoded)
+
     coded = docs.withColumn("token_ids", both(text))
     return coded.withColumns({"decoded": F.col("token_ids.decoded"), "token_ids": F.col("token_ids.ids")})
