@@ -6,6 +6,9 @@ value changed are the log.  Each release is written as a whole to a folder of it
 only once Spark has marked that folder as complete, so a load that stops part way is simply done
 again.  A release that brings nothing new leaves the table as it is.
 
+``compact`` stores the current cells as a whole beside the releases.  From then on, reading and loading
+start there and take in only later releases; the log keeps every release.
+
 A county that moves to another state is taken away from the one and added to the other.
 """
 
@@ -42,13 +45,39 @@ def _entries(spark: SparkSession, store: str, first: int, last: int) -> DataFram
     return spark.read.schema(f"{CELLS_SCHEMA}, release int").option("basePath", store).parquet(*paths)
 
 
+def last_compacted(spark: SparkSession, store: str, last: int) -> int:
+    """The newest release up to ``last`` whose cells are stored as a whole; 0 if there is none."""
+    return next((n for n in range(last, 0, -1) if exists(spark, f"{store}/compacted={n}/_SUCCESS")), 0)
+
+
+def _versions(spark: SparkSession, store: str, last: int) -> DataFrame:
+    """Versions of all cells up to release ``last``; those before the last compaction are left out."""
+    start = last_compacted(spark, store, last)
+    later = _entries(spark, store, start + 1, last).select(*CELL, "value", "listed", "release")
+    if not start:
+        return later
+    whole = spark.read.schema(f"uid long, {STATE} string, obs_date date, value long").parquet(f"{store}/compacted={start}")
+    return whole.withColumns({"listed": F.lit(True), "release": F.lit(start)}).union(later)
+
+
 def current_cells(spark: SparkSession, store: str) -> DataFrame:
     """The long table: ``uid``, ``province_state``, ``obs_date`` and ``value`` of every cell of the newest release."""
-    entries = _entries(spark, store, 1, last_release(spark, store))
-    now = entries.groupBy(*CELL).agg(F.max_by("value", "release").alias("value"), F.max_by("listed", "release").alias("listed"))
+    now = _versions(spark, store, last_release(spark, store)).groupBy(*CELL).agg(F.max_by("value", "release").alias("value"), F.max_by("listed", "release").alias("listed"))
     return now.where("listed").drop("listed")
 
 
+def compact(spark: SparkSession, store: str) -> int:
+    """Store the current cells as a whole, so that reading them no longer takes every release; returns the release.
+
+    Removes nothing: if it stops part way, the releases still hold everything and it can be run again.
+    """
+    last = last_release(spark, store)
+    if last_compacted(spark, store, last) < last:
+        claim_output(spark, store)
+        current_cells(spark, store).write.mode("overwrite").parquet(f"{store}/compacted={last}")
+    return last
+
+
 def load_release(panel: DataFrame, store: str) -> int:
     """Merge a release of the wide county panel into ``store``; returns the number of the newest release.
 
@@ -57,7 +86,7 @@ def load_release(panel: DataFrame, store: str) -> int:
     spark = panel.sparkSession
     claim_output(spark, store)
     last = last_release(spark, store)
-    old = _entries(spark, store, 1, last).select(*CELL, "value", "listed", "release")
+    old = _versions(spark, store, last)
     new = unpivot_panel(panel, ["uid", STATE]).select(*CELL, "value", F.lit(True).alias("listed"), F.lit(None).cast("int").alias("release"))
     is_new = F.col("release").isNull()
     both = old.union(new).groupBy(*CELL).agg(

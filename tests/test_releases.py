@@ -50,3 +50,29 @@ def test_a_stopped_load_is_done_again(spark, scratch):
     assert releases.last_release(spark, store) == 1
     assert releases.load_release(panel(spark, second, DAYS[:1]), store) == 2
     assert [tuple(x)[2:5] for x in releases.cell_changes(spark, store, after=1).collect()] == [(1, 2, "revised")]
+
+
+def test_compaction_changes_no_result(spark, scratch):
+    r = random.Random(7)
+    plain, compacted = f"{scratch}/plain", f"{scratch}/compacted"
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    for n in range(1, 6):
+        counties = {uid: (f"s{r.randrange(2)}", {d: r.choice((None, 1, 2)) for d in DAYS}) for uid in range(9) if r.random() < 0.7}
+        for store in (plain, compacted):
+            assert releases.load_release(panel(spark, counties, DAYS), store) == n
+        if n in (2, 4):
+            assert releases.compact(spark, compacted) == n
+            assert all(f"compacted={n}/" in f for f in releases.current_cells(spark, compacted).inputFiles())
+        assert rows(releases.current_cells(spark, compacted)) == rows(releases.current_cells(spark, plain))
+        assert rows(releases.cell_changes(spark, compacted)) == rows(releases.cell_changes(spark, plain))
+
+
+def test_a_stopped_compaction_is_ignored(spark, scratch):
+    store = f"{scratch}/cells"
+    assert releases.compact(spark, store) == 0
+    releases.load_release(panel(spark, {1: ("a", {DAYS[0]: 5})}, DAYS[:1]), store)
+    # What a stop in the middle of writing leaves behind.
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store}/compacted=1")
+    assert releases.current_cells(spark, store).first()["value"] == 5
+    assert releases.compact(spark, store) == 1
+    assert [tuple(x) for x in releases.current_cells(spark, store).collect()] == [(1, "a", DAYS[0], 5)]
