@@ -116,9 +116,12 @@ def shorter_runs(text: bytes, first: np.ndarray, last: np.ndarray, at: np.ndarra
     bottom = top - band + 1
     whole = (bottom >= 0) & (top + length <= len(text))
     ranks = Ranks(text)
-    hull = np.where(whole, ranks.of(np.where(whole, bottom, 0), np.where(whole, top + length, 0)), np.uint64(0))
     starts = np.maximum(np.repeat(first, n), bottom), np.minimum(np.repeat(last, n), top), np.repeat(at, n)
-    return *(s.astype(np.int32) for s in starts), ranks.of(top, bottom + length).view(np.int64), hull.view(np.int64)
+    # Two runs can meet inside one stretch of a text.  Their distances from ``at`` tell them apart, so that it isn't taken for a repeat.
+    distance = (starts[2] - top).astype(np.uint64)
+    core = mixed(ranks.of(top, bottom + length) + distance)
+    hull = np.where(whole, mixed(ranks.of(np.where(whole, bottom, 0), np.where(whole, top + length, 0)) + distance), np.uint64(0))
+    return *(s.astype(np.int32) for s in starts), core.view(np.int64), hull.view(np.int64)
 
 
 def _cut_shorter(docs: DataFrame, text: str, runs: DataFrame, length: int, band: int) -> DataFrame:

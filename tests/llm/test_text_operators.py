@@ -50,9 +50,7 @@ def cut_texts(spark):
     return spark.createDataFrame(rows, DOCS)
 
 
-@pytest.mark.parametrize("cut", [False, True])
-def test_repeated_passages_equal_brute_force(spark, docs, cut):
-    docs = cut_texts(spark) if cut else docs
+def check_removal(docs):
     texts = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
     seen = {}
     for _, t in texts:
@@ -66,6 +64,18 @@ def test_repeated_passages_equal_brute_force(spark, docs, cut):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("cut", [False, True])
+def test_repeated_passages_equal_brute_force(spark, docs, cut):
+    check_removal(cut_texts(spark) if cut else docs)
+
+
+def test_short_repeats_leave_unique_passages(spark):
+    """Made-up texts of a few sentences in ever new order: most repeats are shorter than what is removed."""
+    r = random.Random(8)
+    sentences = [words(400 + i, 6 + i % 9) for i in range(12)]
+    check_removal(spark.createDataFrame([(i, ". ".join(r.choices(sentences, k=8)), "xx", 1.0) for i in range(150)], DOCS))
+
+
 def test_near_copies_share_a_component(docs):
     got = {r["doc_id"]: r for r in jaccard_join.near_duplicate_groups(docs).collect()}
     assert [got[i]["component_id"] for i in (1, 2, 3, 4, 5, 6, 7, 8, 9)] == [1, 1, 1, 4, 5, 6, 7, 8, 9]
