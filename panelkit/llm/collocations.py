@@ -71,7 +71,7 @@ def ids_of(distinct: np.ndarray, words: np.ndarray, langs: np.ndarray, names: li
     """An id for each word occurrence; equal words of two languages differ."""
     own = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.tolist()), np.uint64, len(distinct))
     seeds = np.array([xxhash.xxh3_64_intdigest(name.encode()) for name in names], np.uint64)
-    return mixed(own[words] + seeds[langs])
+    return combined(seeds[langs], own[words])  # not a plain sum, or "de" in English would equal "en" in German
 
 
 def _words(texts: DataFrame) -> DataFrame:

@@ -46,6 +46,13 @@ def test_equal_to_counting_every_phrase(spark, most):
     assert got == want and len(want) > 60
 
 
+def test_words_named_like_a_language(spark):
+    """Made-up texts: the word "de" in English is not the word "en" in German."""
+    rows = [(i, text, lang, 1) for i in range(12) for lang, text in (("en", "anno de facto"), ("de", "peu en fait en"))]
+    got = [tuple(x) for x in collocations.collocations(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert len(got) == len(set(got)) and set(got) == brute_force(rows, 10, 2000, 3)
+
+
 @pytest.mark.parametrize("dense", [1, 40, 9999])
 def test_tiles_count_every_pair(monkeypatch, dense):
     for name, value in {"DENSE": dense, "TILE": 4, "HEAD": 8}.items():
