@@ -6,6 +6,7 @@ import random
 import pytest
 
 from panelkit.operators.geo import EARTH_KM, within_distance
+from panelkit.operators import spelling
 from panelkit.operators.spelling import closest_names
 
 
@@ -44,3 +45,13 @@ def test_suggestions_equal_comparing_all_names(spark):
     got = {x["name"]: (x["edits"], x["suggestion"]) for x in closest_names(rows(names, "name"), rows(known, "known")).collect()}
     assert got == {n: min((edits(n, k), k) for k in known) for n in names}
     assert closest_names(rows(names, "name"), rows([], "known")).count() == 0
+
+
+def test_few_short_names_are_compared(spark):
+    """Names made up of few syllables share many pieces, but are rarely equal after losing three characters."""
+    r = random.Random(5)
+    names = sorted({"".join(r.choice(("ka", "lo", "mi", "ren", "tus", "ova", "bel", "dor")) for _ in range(4)) for _ in range(250)})
+    rows = lambda c: spark.createDataFrame([(x,) for x in names], f"{c} string")
+    pairs = {(x["name"], x["known"]) for x in spelling._sharing_a_rest(rows("name"), rows("known"), 3).distinct().collect()}
+    assert pairs >= {(a, b) for a in names for b in names if edits(a, b) <= 3}
+    assert 4 * len(pairs) < spelling._sharing_a_piece(rows("name"), rows("known"), 3).distinct().count()
