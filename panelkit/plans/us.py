@@ -289,11 +289,12 @@ FIT_SCHEMA = T.StructType([
 ])
 
 
-def _repair_batches(days: list[dt.date]):
+def _repair_batches(days: list[dt.date], counties: int = 100):
+    """Fits for Arrow batches of wide rows; ``counties`` of them at a time become long rows, which take far more memory."""
     day_index = pd.Index(days)
 
     def run(batches):
-        for pdf in batches:
+        for pdf in (batch[at : at + counties] for batch in batches for at in range(0, len(batch), counties)):
             uids = pdf["uid"].to_numpy()
             values = pdf["cells"]
             out_uid, out_day, out_val, out_fit = [], [], [], []

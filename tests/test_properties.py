@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -172,3 +173,12 @@ def test_long_table_rolls_up_like_the_wide_panels(spark, data_root, scratch):
     a = sorted(map(tuple, from_long.select(*wide.columns).collect()), key=str)
     b = sorted(map(tuple, wide.collect()), key=str)
     assert a == b
+
+
+def test_monotone_repair_hands_on_few_counties_at_a_time():
+    days = [dt.date(2020, 1, 22), dt.date(2020, 1, 23)]
+    panel = pd.DataFrame({"uid": range(1050), "cells": [[3, 1]] * 1050})
+    parts = list(us._repair_batches(days)(iter([panel])))
+    assert max(map(len, parts)) <= 200
+    whole = pd.concat(parts)
+    assert list(whole["uid"]) == [uid for uid in range(1050) for _ in days] and (whole["fitted"] == 2).all()
