@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import presets
-from panelkit.operators.reshape import unpivot_panel
+from panelkit.functions.dates import date_columns
+from panelkit.operators.reshape import q, unpivot_panel
 from panelkit.plans.common import STATE
 from panelkit.session import claim_output, exists
 
@@ -81,23 +82,27 @@ def compact(spark: SparkSession, store: str) -> int:
 def load_release(panel: DataFrame, store: str) -> int:
     """Merge a release of the wide county panel into ``store``; returns the number of the newest release.
 
-    The stored and the new cells meet in one aggregation, partly done before the shuffle.
+    Cells are shuffled by county: those of one county then follow each other and compress well.  A first release
+    has nothing to meet and is shuffled as wide rows, in case a county has several.
     """
     spark = panel.sparkSession
     claim_output(spark, store)
     last = last_release(spark, store)
+    path = f"{store}/release={last + 1}"
+    if not last:
+        days = (F.expr(f"max(CAST({q(c)} AS BIGINT))").alias(c) for _, c in date_columns(panel))
+        cells = unpivot_panel(panel.groupBy("uid", STATE).agg(*days), ["uid", STATE])
+        first = cells.select(*CELL, "value", F.lit(True).alias("listed"), F.lit(None).cast("long").alias("old_value"), F.lit(False).alias("was_listed"))
+        first.write.mode("overwrite").parquet(path)
+        return 1
     old = _versions(spark, store, last)
     new = unpivot_panel(panel, ["uid", STATE]).select(*CELL, "value", F.lit(True).alias("listed"), F.lit(None).cast("int").alias("release"))
     is_new = F.col("release").isNull()
-    both = old.union(new).groupBy(*CELL).agg(
+    both = old.union(new).repartition("uid", STATE).groupBy(*CELL).agg(
         F.max(F.when(is_new, F.col("value"))).alias("value"), F.count(F.when(is_new, 1)).alias("n"),
         F.max_by("value", "release").alias("old_value"), F.max_by("listed", "release").alias("was_listed"))
     both = both.select(*CELL, "value", (F.col("n") > 0).alias("listed"), "old_value", F.coalesce("was_listed", F.lit(False)).alias("was_listed"))
     changed = both.where(~F.col("value").eqNullSafe(F.col("old_value")) | (F.col("listed") != F.col("was_listed")))
-    path = f"{store}/release={last + 1}"
-    if not last:
-        changed.write.mode("overwrite").parquet(path)
-        return 1
     changed.write.mode("overwrite").parquet(f"{path}-loading")
     found = spark.read.schema(CELLS_SCHEMA).parquet(f"{path}-loading")
     if found.isEmpty():
