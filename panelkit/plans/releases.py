@@ -63,7 +63,12 @@ def _versions(spark: SparkSession, store: str, last: int) -> DataFrame:
 
 def current_cells(spark: SparkSession, store: str) -> DataFrame:
     """The long table: ``uid``, ``province_state``, ``obs_date`` and ``value`` of every cell of the newest release."""
-    now = _versions(spark, store, last_release(spark, store)).groupBy(*CELL).agg(F.max_by("value", "release").alias("value"), F.max_by("listed", "release").alias("listed"))
+    last = last_release(spark, store)
+    start = last_compacted(spark, store, last)
+    versions = _versions(spark, store, last)
+    if last == max(start, 1):  # one folder holds everything, each cell once
+        return versions.where("listed").select(*CELL, "value")
+    now = versions.repartition("uid", STATE).groupBy(*CELL).agg(F.max_by("value", "release").alias("value"), F.max_by("listed", "release").alias("listed"))
     return now.where("listed").drop("listed")
 
 

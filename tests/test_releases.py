@@ -76,3 +76,13 @@ def test_a_stopped_compaction_is_ignored(spark, scratch):
     assert releases.current_cells(spark, store).first()["value"] == 5
     assert releases.compact(spark, store) == 1
     assert [tuple(x) for x in releases.current_cells(spark, store).collect()] == [(1, "a", DAYS[0], 5)]
+
+
+def test_a_table_in_one_piece_is_read_without_a_shuffle(spark, scratch):
+    store = f"{scratch}/cells"
+    for n in (1, 2):
+        releases.load_release(panel(spark, {1: ("a", {DAYS[0]: n})}, DAYS[:1]), store)
+        releases.compact(spark, store)
+        now = releases.current_cells(spark, store)
+        assert "Exchange" not in now._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(x) for x in now.collect()] == [(1, "a", DAYS[0], n)]
