@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import random
+import re
 import shutil
 from collections import defaultdict
 
@@ -10,7 +12,8 @@ import pandas as pd
 
 from panelkit.operators.log import latest_versions, report_lines
 from panelkit.plans import run, world
-from panelkit.sources.tables import read_log
+from panelkit.plans.log_panels import panels_from_log
+from panelkit.sources.tables import LOG_SCHEMA, read_log
 from panelkit.streaming import silence
 
 
@@ -56,3 +59,23 @@ def test_reports_from_the_log(spark, data_root, scratch):
     assert active == {c: t[0] - t[1] - t[2] for c, t in totals.items() if c in active} and len(active) > 20
     assert {r["report"] for r in got} >= {"most_active", "least_active", "recovery_world", "recovery_asia"}
     assert world.most_active(spark, f"{scratch}/panels").count() == 10
+
+
+def test_panels_fill_days_without_making_rows_for_them(spark):
+    # Made-up log lines: counts before, within and after the panel's days, some of them missing.
+    days = [dt.date(2020, 3, n) for n in range(1, 10)]
+    first, last = days[2], days[6]
+    r = random.Random(5)
+    lines = [(place, day, r.choice((None, 0.0, 4.0, 7.0))) for place in (None, *"abcdefgh") for day in days if r.random() < 0.5]
+    lines += [("late", days[8], 3.0), ("early", days[0], 5.0)]
+    log = spark.createDataFrame([(i, f"{d:%m/%d/%Y}", p, "X", None, v, v, None) for i, (p, d, v) in enumerate(lines)], LOG_SCHEMA)
+    panels = panels_from_log(log, first, last)
+    assert not {"Generate", "Window", "Exchange"} & set(re.findall(r"\w+", panels["deaths"]._jdf.queryExecution().executedPlan().toString()))
+    want = {}
+    for place in {p for p, _, _ in lines}:
+        known = {d: v for p, d, v in lines if p == place and v is not None}
+        at = lambda day: known.get(day, 0) if place is None else next((known[d] for d in reversed(days) if d <= day and d in known), 0)
+        want[place] = [at(day) for day in days[2:7]]
+    for measure in ("confirmed", "deaths"):
+        assert {x[0]: list(x[2:]) for x in panels[measure].collect()} == want
+    assert {x[0]: list(x[2:]) for x in panels["recovered"].collect()} == dict.fromkeys(want, [0] * 5)
