@@ -15,19 +15,23 @@ A county that moves to another state is taken away from the one and added to the
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import presets
 from panelkit.functions.dates import date_columns
-from panelkit.operators.reshape import q, unpivot_panel
+from panelkit.operators.reshape import cells_array, dates_array, q, unpivot_panel
 from panelkit.plans.common import STATE
 from panelkit.session import claim_output, exists
 
 CELL = ["uid", STATE, "obs_date"]
 CELLS_SCHEMA = f"uid long, {STATE} string, obs_date date, value long, listed boolean, old_value long, was_listed boolean"
+CELLS_A_TASK = 500_000
 
 
 def last_release(spark: SparkSession, store: str) -> int:
@@ -61,6 +65,34 @@ def _versions(spark: SparkSession, store: str, last: int) -> DataFrame:
     return whole.withColumns({"listed": F.lit(True), "release": F.lit(start)}).union(later)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring cells of one county and release as one row with lists of days and values."""
+    for batch in batches:
+        if batch.num_rows:
+            keys, cells = batch.columns[:4], batch.columns[4:]
+            ends = np.unique(np.concatenate([pc.run_end_encode(c).run_ends.to_numpy() for c in keys]))
+            bounds = np.concatenate([[0], ends]).astype(np.int32)
+            rows = [c.take(pa.array(bounds[:-1])) for c in keys] + [pa.ListArray.from_arrays(bounds, c) for c in cells]
+            yield pa.RecordBatch.from_arrays(rows, batch.schema.names)
+
+
+def _by_county(versions: DataFrame, panel: DataFrame | None = None) -> DataFrame:
+    """Stored versions and the cells of a new panel (without a ``release``), dealt out by county.
+
+    A county's cells travel in one row, and there are so many tasks that each can hold its cells in memory.
+    """
+    count = versions.count()
+    packed = versions.select("uid", STATE, "listed", "release", "obs_date", "value").mapInArrow(
+        _packed, f"uid long, {STATE} string, listed boolean, release int, obs_date array<date>, value array<long>")
+    if panel is not None:
+        days, columns = zip(*date_columns(panel))
+        count += panel.count() * len(days)
+        packed = packed.union(panel.selectExpr(
+            "uid", STATE, "true", "CAST(NULL AS INT)", dates_array(days), cells_array(columns)))
+    dealt = packed.repartition(count // CELLS_A_TASK + 1, "uid", STATE)
+    return dealt.selectExpr("uid", STATE, "listed", "release", "inline(arrays_zip(obs_date, value))")
+
+
 def current_cells(spark: SparkSession, store: str) -> DataFrame:
     """The long table: ``uid``, ``province_state``, ``obs_date`` and ``value`` of every cell of the newest release."""
     last = last_release(spark, store)
@@ -68,7 +100,7 @@ def current_cells(spark: SparkSession, store: str) -> DataFrame:
     versions = _versions(spark, store, last)
     if last == max(start, 1):  # one folder holds everything, each cell once
         return versions.where("listed").select(*CELL, "value")
-    now = versions.repartition("uid", STATE).groupBy(*CELL).agg(F.max_by("value", "release").alias("value"), F.max_by("listed", "release").alias("listed"))
+    now = _by_county(versions).groupBy(*CELL).agg(F.max_by("value", "release").alias("value"), F.max_by("listed", "release").alias("listed"))
     return now.where("listed").drop("listed")
 
 
@@ -101,9 +133,8 @@ def load_release(panel: DataFrame, store: str) -> int:
         first.write.mode("overwrite").parquet(path)
         return 1
     old = _versions(spark, store, last)
-    new = unpivot_panel(panel, ["uid", STATE]).select(*CELL, "value", F.lit(True).alias("listed"), F.lit(None).cast("int").alias("release"))
     is_new = F.col("release").isNull()
-    both = old.union(new).repartition("uid", STATE).groupBy(*CELL).agg(
+    both = _by_county(old, panel).groupBy(*CELL).agg(
         F.max(F.when(is_new, F.col("value"))).alias("value"), F.count(F.when(is_new, 1)).alias("n"),
         F.max_by("value", "release").alias("old_value"), F.max_by("listed", "release").alias("was_listed"))
     both = both.select(*CELL, "value", (F.col("n") > 0).alias("listed"), "old_value", F.coalesce("was_listed", F.lit(False)).alias("was_listed"))

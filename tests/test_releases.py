@@ -86,3 +86,14 @@ def test_a_table_in_one_piece_is_read_without_a_shuffle(spark, scratch):
         now = releases.current_cells(spark, store)
         assert "Exchange" not in now._jdf.queryExecution().executedPlan().toString()
         assert [tuple(x) for x in now.collect()] == [(1, "a", DAYS[0], n)]
+
+
+def test_more_cells_are_merged_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(releases, "CELLS_A_TASK", 20)
+    store = f"{scratch}/cells"
+    for n in (1, 2):
+        releases.load_release(panel(spark, {uid: ("a", dict.fromkeys(DAYS, n)) for uid in range(40)}, DAYS), store)
+    merged = spark.read.parquet(f"{store}/release=2-loading")
+    assert merged.count() == 160 and len(merged.inputFiles()) > 8
+    now = releases.current_cells(spark, store)
+    assert now.rdd.getNumPartitions() == 17 and {x["value"] for x in now.collect()} == {2}
