@@ -3,19 +3,17 @@
 A text is the set of its word shingles.  Its sketch holds the ``SKETCH`` smallest hashes of the
 set; a smaller set is its own sketch.  The work has these steps:
 
-1. Inverted lists.  Two sets that link share most of their sketches.  So among the values of a
-   sketch, ordered from rare to common, the first few must hold ``SHARED`` common ones; only these few
-   go into the lists.  Very common shingles, of which all texts have some, hardly ever do.
+1. Inverted lists.  The hashes of a set are permuted many times, and the smallest values of
+   ``BAND`` permutations together name a list.  Sets that link meet in one of these lists, while
+   sets that only have some common shingles hardly ever do, however many texts there are.
 2. Overlaps.  Each set is first compared with the leader of its lists, and links found there
-   join whole groups of copies at once.  In long lists, the largest group is then compared with all
-   others, a few times over.  Last, groups that meet in enough lists are compared with each other,
-   never two sets already known to be connected.
+   join whole groups of copies at once.  Sets of a list that are then still apart are compared with
+   each other: in pairs in short lists, in blocks in long ones, where no row is made for a pair.
 3. Estimates.  The smallest values of two sketches together are a fair sample of the union.  Where the
    sketches share fewer values than a link needs in such a sample, the pair is dropped.
 4. Exact checks on full sets decide the rest.
 
-For sets of up to ``SKETCH`` shingles nothing is estimated.  For larger ones, a link at the very
-limit is overlooked with a probability below 1e-9.
+A link at the very limit is overlooked with a probability of about 1e-9, a closer one with less.
 
 Words are split at ASCII white space, A-Z in lower case.  Results for odd input: a text with
 fewer words than a shingle is one shingle of all its words; null and empty texts have an
@@ -26,22 +24,22 @@ result.  Only the key is returned, so other columns can't clash.  Sets are told
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.operators.components import connected_components
-from panelkit.llm.jaccard_join import common_slots, shingle_sets
+from panelkit.llm.jaccard_join import shingle_sets
 from panelkit.llm.texts import as_bytes, blocks, mixed
 from panelkit.session import stored
 
 SKETCH = 128
-SHARED = 4
+BAND = 5
 SALTS = 8
-TURNS = 3
 LONG_LIST = 30
 
 
@@ -58,16 +56,20 @@ def least_shared(percent: int) -> int:
     return SKETCH
 
 
-def rare_values(own: np.ndarray, table: np.ndarray, percent: int) -> np.ndarray:
-    """The values of a set's sketch under which it is listed, rare ones first."""
-    need = -(-percent * len(own) // 100)
-    if 100 * len(own) < percent * SKETCH:  # neither this set nor a partner is larger than a sketch
-        most = len(own) - need
-    else:
-        most = min(len(own), SKETCH) - min(need, least_shared(percent))
-    own = own[:SKETCH]
-    order = np.lexsort((own, table[own & np.uint64(len(table) - 1)]))
-    return own[order[: most + min(SHARED, need)]]
+def permutations(percent: int) -> np.ndarray:
+    """Odd factors that permute 64-bit hashes: ``BAND`` for each list that a set is in."""
+    p = min(percent / 100, 1 - 1e-9) ** BAND
+    lists = math.ceil(math.log(1e-9) / math.log(1 - p))
+    return mixed(np.arange(lists * BAND, dtype=np.uint64)) | np.uint64(1)
+
+
+def lists_of(own: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The lists that a set is in."""
+    least = np.empty(len(factors), np.uint64)
+    for i, factor in enumerate(factors):
+        least[i] = (own * factor).min()
+    least = mixed(least + factors).reshape(-1, BAND)
+    return mixed(least.sum(axis=1, dtype=np.uint64))
 
 
 def name_of(own: np.ndarray) -> int:
@@ -77,11 +79,11 @@ def name_of(own: np.ndarray) -> int:
 
 def _sketched(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """Per row its key, ``n_shingles`` and ``set``; once per set and partition also ``listed`` and ``sketch``."""
-    shared = docs.sparkSession.sparkContext.broadcast(common_slots(docs, text, size))
+    factors = permutations(percent)
     schema = f"key {docs.schema[key].dataType.simpleString()}, n_shingles long, set long, listed array<long>, sketch binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, seen = shared.value, set()
+        seen = set()
         for batch in batches:
             n, names, listed, sketches = [], [], [], []
             for block in blocks(as_bytes(batch.column(1))):
@@ -90,7 +92,7 @@ def _sketched(docs: DataFrame, key: str, text: str, size: int, percent: int) ->
                     names.append(name_of(own))
                     new = len(own) > 0 and names[-1] not in seen
                     seen.add(names[-1])
-                    listed.append(rare_values(own, table, percent).view(np.int64) if new else None)
+                    listed.append(lists_of(own, factors).view(np.int64) if new else None)
                     sketches.append(own[:SKETCH].tobytes() if new else None)
             columns = [pa.array(n, pa.int64()), pa.array(names, pa.int64()), pa.array(listed, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["key", "n_shingles", "set", "listed", "sketch"])
@@ -107,40 +109,50 @@ def shared_values(own: np.ndarray, values: np.ndarray, owners: np.ndarray, n: in
 
 
 def _against_groups(asks: DataFrame, members: DataFrame, values: DataFrame, per_block: int, judge) -> DataFrame:
-    """Compare sets with whole groups: for each ask (``a``, ``group``) one member ``b``, if ``judge`` finds any.
+    """Compare sets with whole groups: links (``a``, ``b``) that connect each ask (``a``, ``group``) with members ``b``.
 
-    ``judge`` gets the number of values shared with each member and the sizes, and returns a number for each; the
-    smallest one above 0 counts and is returned as ``found``.  Both sides of a large group are cut into blocks,
-    and small groups share tasks.  No row is made for a pair, and one link to a group is enough.
+    ``root`` on both sides tells which sets are known to be connected.  ``judge`` gets the number of values shared
+    with each member and the sizes, and returns ``found`` for each: 0 for no link, 1 for a link, 2 for a possible one.
+    Links between sets that others connect already are left out.  Both sides of a large group are cut into blocks,
+    and small groups share tasks.  No row is made for a pair.
     """
     n = F.lit(values.count() // per_block + 1)
     blocks_of = lambda df, name: df.groupBy("group").agg(F.ceil(F.count("*") / per_block).cast("long").alias(name))
     cut = blocks_of(asks, "rows").join(blocks_of(members, "columns"), "group")
     every = lambda size, name: F.explode(F.sequence(F.lit(0), F.col(size) - 1)).alias(name)
-    left = asks.join(cut, "group").select(F.pmod("group", n).alias("task"), F.pmod("a", "rows").alias("row"), every("columns", "column"), "group", F.col("a").alias("set"))
-    right = members.join(cut, "group").select(F.pmod("group", n).alias("task"), every("rows", "row"), F.pmod("b", "columns").alias("column"), "group", F.col("b").alias("set"))
+    spread = lambda name, size: F.pmod(F.xxhash64(name), size)
+    left = asks.join(cut, "group").select(F.pmod("group", n).alias("task"), spread("a", "rows").alias("row"), every("columns", "column"), "group", F.col("a").alias("set"), "root")
+    right = members.join(cut, "group").select(F.pmod("group", n).alias("task"), every("rows", "row"), spread("b", "columns").alias("column"), "group", F.col("b").alias("set"), "root")
     # New columns on one side, as a cogroup needs.
-    right = right.join(values, "set").select(*(F.col(c).alias(f"{c}_") for c in ("task", "row", "column", "group", "set", "value")))
+    right = right.join(values, "set").select(*(F.col(c).alias(f"{c}_") for c in ("task", "row", "column", "group", "set", "root", "value")))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         held = {}
-        for group, name, value in zip(*(right[c].to_pylist() for c in ("group_", "set_", "value_"))):
-            held.setdefault(group, ([], []))[0].append(name)
-            held[group][1].append(np.frombuffer(value, np.uint64))
+        for group, *member in zip(*(right[c].to_pylist() for c in ("group_", "set_", "root_", "value_"))):
+            held.setdefault(group, []).append(member)
         out, last = [], None
-        for group, name, value in sorted(zip(*(left[c].to_pylist() for c in ("group", "set", "value")))):
+        for group, name, root, value in sorted(zip(*(left[c].to_pylist() for c in ("group", "set", "root", "value")))):
             if group not in held:
                 continue
             if group != last:
-                names, sets = held[group]
+                names, roots, sets = zip(*held[group])
+                sets = [np.frombuffer(x, np.uint64) for x in sets]
                 sizes, flat = np.array([len(x) for x in sets]), np.concatenate(sets)
                 order = np.argsort(flat)
                 flat, owners, last = flat[order], np.repeat(np.arange(len(sets)), sizes)[order], group
+                roots, now = np.array(roots), {}  # now: where roots went that were joined to others
+            while root in now:
+                root = now[root]
             own = np.frombuffer(value, np.uint64)
             found = judge(shared_values(own, flat, owners, len(sets)), len(own), sizes)
-            if found.any():
-                best = int(np.argmin(np.where(found > 0, found, 9)))
-                out.append((group, name, names[best], int(found[best])))
+            for other, at in zip(*np.unique(np.where(found == 1, roots, root), return_index=True)):
+                if other != root:
+                    out.append((group, name, names[at], 1))
+                    roots[roots == other] = root
+                    now[int(other)] = root
+            possible = np.flatnonzero((found == 2) & (roots != root))
+            if len(possible):
+                out.append((group, name, names[possible[0]], 2))
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*out) if out else [()] * 4)], ["group", "a", "b", "found"])
 
     left = left.join(values, "set")
@@ -175,52 +187,39 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
         used = lambda asks: asks.select(F.col("a").alias("set")).union(groups.join(asks, "group", "left_semi").select("b")).distinct()
         sketches = found.where("sketch is not null").join(used(asks), "set", "left_semi").groupBy("set").agg(F.max("sketch").alias("value"))
         near = stored(_against_groups(asks, groups, stored(sketches), 1000, estimate))
-        sure = near.where("found = 1").select("group", "a", "b")
-        open_ = stored(near.where("found = 2").select("group", "a").distinct().join(sure, ["group", "a"], "left_anti"))
+        sure = near.where("found = 1").select("a", "b")
+        open_ = stored(asks.join(near.where("found = 2").select("group", "a").distinct(), ["group", "a"], "left_semi"))
         wanted = place.join(used(open_), "set", "left_semi").select(F.col("key").alias("wanted"))
         texts = docs.select(key, text).join(wanted, F.col(key).eqNullSafe(F.col("wanted")), "left_semi").select(text)
         full = stored(texts.mapInArrow(lambda batches: _full_sets(batches, size), "set long, value binary").dropDuplicates(["set"]))
-        return stored(sure.select("a", "b").union(_against_groups(open_, groups, full, 200, exact).select("a", "b")))
+        return stored(sure.union(_against_groups(open_, groups, full, 200, exact).select("a", "b")))
+
+    def close(x: str, y: str) -> Column:
+        return (100 * F.col(x) >= percent * F.col(y)) & (100 * F.col(y) >= percent * F.col(x))
 
-    # Sets that link meet in this many lists.
-    members = members.withColumn("meet", F.least(F.lit(SHARED), F.ceil(F.col("n_shingles") * percent / 100)))
-    close = lambda x_least, x_most, y_least, y_most: (100 * F.col(x_most) >= percent * F.col(y_least)) & (100 * F.col(y_most) >= percent * F.col(x_least))
+    def in_pairs(pairs: DataFrame) -> DataFrame:
+        """Links among pairs (``a``, ``b``) of sets."""
+        pairs = stored(pairs.distinct())
+        return linked(pairs.select("a", F.col("b").alias("group"), F.col("a").alias("root")), pairs.select(F.col("b").alias("group"), "b", F.col("b").alias("root")).distinct())
 
-    lead = members.where("set = leader").select("value", F.col("n_shingles").alias("n"), F.col("meet").alias("least"))
-    led = members.where("set != leader").join(lead, "value").where(close("n", "n", "n_shingles", "n_shingles"))
-    led = led.groupBy(F.col("leader").alias("a"), F.col("set").alias("b")).agg(F.count("*").alias("lists"), F.min(F.least("meet", "least")).alias("least"))
-    led = stored(led.where("lists >= least").select("b", F.col("a").alias("group")))
-    links = linked(led.select(F.col("b").alias("a"), "group"), led.select("group", F.col("group").alias("b")).distinct())
+    lead = members.where("set = leader").select("value", F.col("n_shingles").alias("n"))
+    led = members.where("set != leader").join(lead, "value").where(close("n", "n_shingles"))
+    links = in_pairs(led.select(F.col("set").alias("a"), F.col("leader").alias("b")))
     roots = connected_components(links)
 
-    def grouped(roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The groups found so far: in each list, with their sizes, and their members."""
-        rooted = members.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-        sizes = F.min("n_shingles").alias("small"), F.max("n_shingles").alias("large"), F.min("meet").alias("meet"), F.count("*").alias("sets")
-        return stored(rooted.groupBy("value", "root").agg(*sizes)), stored(rooted.select(F.col("root").alias("group"), F.col("set").alias("b")).distinct())
-
-    def between(x: DataFrame, y: DataFrame, apart, of_root: DataFrame) -> DataFrame:
-        """Links between groups that meet in enough lists; the sets of the smaller group ask the larger one."""
-        near = x.alias("x").join(y.alias("y"), (F.col("x.value") == F.col("y.value")) & apart & close("x.small", "x.large", "y.small", "y.large"))
-        low, high = F.least("x.root", "y.root").alias("x"), F.greatest("x.root", "y.root").alias("y")
-        near = near.groupBy(low, high).agg(F.count("*").alias("lists"), F.min(F.least("x.meet", "y.meet")).alias("least"))
-        sizes = of_root.groupBy("group").count()
-        near = near.where("lists >= least").select("x", "y").join(sizes.toDF("x", "m"), "x").join(sizes.toDF("y", "n"), "y")
-        asked = near.select(F.expr("if(m <= n, x, y)").alias("small"), F.expr("if(m <= n, y, x)").alias("group"))
-        return linked(stored(asked.join(of_root.toDF("small", "a"), "small").select("a", "group")), of_root)
-
-    # In long lists all groups first ask the largest one, which takes in most of them.  Only what is left meets in pairs.
-    groups, of_root = grouped(roots)
-    for _ in range(TURNS):
-        largest = groups.groupBy("value").agg(F.max(F.struct("sets", "root", "small", "large", "meet")).alias("top"), F.count("*").alias("groups"))
-        largest = stored(largest.where(F.col("groups") > LONG_LIST).select("value", "top.*"))
-        more = None if largest.isEmpty() else between(groups, largest, F.col("x.root") != F.col("y.root"), of_root)
-        if more is None or more.isEmpty():
-            break
-        links = links.union(more)
-        roots = connected_components(links)
-        groups, of_root = grouped(roots)
-    more = between(groups, groups, F.col("x.root") < F.col("y.root"), of_root)
+    # Lists whose sets are not all connected yet.  Lists of the same sets count once.
+    rooted = stored(members.join(roots.withColumnRenamed("node", "set"), "set", "left").select("value", "set", "n_shingles", F.coalesce("root", "set").alias("root")))
+    sizes = rooted.groupBy("value", "root").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("sets"))
+    lists = sizes.groupBy("value").agg(F.sum("n").alias("n"), F.sum("sets").alias("sets"), F.count("*").alias("roots"), F.max(F.struct("n", "root"))["root"].alias("top"))
+    apart = stored(rooted.join(lists.where("roots > 1").groupBy("n", "sets").agg(F.min(F.struct("value", "top")).alias("list")).select("n", "list.*"), "value"))
+    short, long_ = apart.where(F.col("n") <= LONG_LIST), apart.where(F.col("n") > LONG_LIST)
+    x, y = (short.select("value", *(F.col(c).alias(f"{c}_{side}") for c in ("set", "n_shingles", "root"))) for side in "xy")
+    pairs = x.join(y, "value").where((F.col("root_x") < F.col("root_y")) & close("n_shingles_x", "n_shingles_y"))
+    more = in_pairs(pairs.select(F.col("set_x").alias("a"), F.col("set_y").alias("b")))
+    if not long_.isEmpty():
+        # Of two sets that are apart, one at least is outside the largest group.
+        asks = long_.where("root != top").select(F.col("set").alias("a"), F.col("value").alias("group"), "root")
+        more = more.union(linked(asks, long_.select(F.col("value").alias("group"), F.col("set").alias("b"), "root")))
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 

@@ -1,7 +1,9 @@
 """Near copies by sketches against comparing all pairs, on texts made up for the test."""
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from panelkit.llm import minhash
@@ -46,6 +48,25 @@ def test_classes_equal_all_pairs(spark, length):
     assert 8 < len({k for _, k, _ in got.values()}) < len(texts) - 20
 
 
+def test_long_lists_compare_all_sets_that_are_apart(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "LONG_LIST", 2)
+    texts = edited_texts(200, 60)
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA).repartition(5)
+    assert {r["doc_id"]: tuple(r)[1:] for r in minhash.near_copies(docs, size=2).collect()} == classes(texts, 2, 80)
+
+
+def test_common_shingles_bring_few_texts_together():
+    """Every text holds the same 60 shingles and 140 of its own; only copies need to be compared."""
+    r = np.random.default_rng(1)
+    common = r.integers(2**64, size=60, dtype=np.uint64)
+    rows = [np.concatenate([common, r.integers(2**64, size=140, dtype=np.uint64)]) for _ in range(600)]
+    factors = minhash.permutations(80)
+    sizes = Counter(x for own in rows for x in minhash.lists_of(own, factors).tolist())
+    assert sum(n * (n - 1) // 2 for n in sizes.values()) < 600 * 600 / 2 / 20
+    near = np.concatenate([rows[0][:190], rows[1][190:]])
+    assert set(minhash.lists_of(rows[0], factors).tolist()) & set(minhash.lists_of(near, factors).tolist())
+
+
 def test_odd_rows(spark):
     rows = [(1, "x y z", "", 0), (1, "x y z", "", 0), (None, "x y z", "", 0), (None, "p q", "", 0), (4, None, "", 0)]
     docs = spark.createDataFrame(rows, SCHEMA)
