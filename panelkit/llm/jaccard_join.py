@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.components import connected_components
-from panelkit.llm.texts import as_bytes, blocks, mixed, windows, words_of
+from panelkit.llm.texts import blocks, few_at_a_time, mixed, windows, words_of
 from panelkit.session import stored
 
 SLOTS = 1 << 20
@@ -59,7 +59,7 @@ def common_slots(docs: DataFrame, text: str, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for block in blocks(as_bytes(batch.column(0))):
+            for block in blocks(few_at_a_time(batch.column(0))):
                 for own in shingle_sets(block, size):
                     total[own & np.uint64(SLOTS - 1)] += 1
         at = np.flatnonzero(total > 3 * total.mean() + 3)
@@ -88,7 +88,7 @@ def _regions(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
         table, seen = shared.value, set()
         for batch in batches:
             n, sets, near, profiles = [], [], [], []
-            for block in blocks(as_bytes(batch.column(1))):
+            for block in blocks(few_at_a_time(batch.column(1))):
                 for own in shingle_sets(block, size):
                     name = int(mixed(own ^ np.uint64(len(own))).sum(dtype=np.uint64).view(np.int64))
                     n.append(len(own))
@@ -212,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The hash of each text's set, and the set itself as bytes."""
     for batch in batches:
-        for block in blocks(as_bytes(batch.column(0))):
+        for block in blocks(few_at_a_time(batch.column(0))):
             sets = shingle_sets(block, size)
             names = [int(mixed(s ^ np.uint64(len(s))).sum(dtype=np.uint64).view(np.int64)) for s in sets]
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set", "shingles"])

@@ -21,21 +21,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.texts import Words, as_bytes, blocks, words_of
+from panelkit.llm.texts import Words, as_bytes, blocks, few_at_a_time, words_of
 
 SYMBOLS = b"#*$%&|<>"
 CLASSES = np.array([
     0 if 97 <= b <= 122 else 1 if 65 <= b <= 90 else 2 if 48 <= b <= 57 else 3 if b == 32 or 9 <= b <= 13
     else 4 if b in SYMBOLS else 5 if b >= 128 else 6 if b in b".,;:!?'\"()-" else 7 for b in range(256)], np.int64)
 N_CLASSES = 8
-HELD_WORDS = 200_000
+HELD_WORDS = 50_000
+HELD_ROWS = 2_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def class_counts(texts: list[bytes]) -> np.ndarray:
     """Characters of each class (bytes, for letters outside ASCII) in each text."""
-    of = np.repeat(np.arange(len(texts)) * N_CLASSES, list(map(len, texts)))
-    return np.bincount(of + CLASSES[np.frombuffer(b"".join(texts), np.uint8)], minlength=len(texts) * N_CLASSES).reshape(-1, N_CLASSES)
+    each = [np.bincount(CLASSES[np.frombuffer(t, np.uint8)], minlength=N_CLASSES) for t in texts]
+    return np.array(each, np.int64).reshape(-1, N_CLASSES)
 
 
 def repeated_words(words: Words, size: int = 3) -> np.ndarray:
@@ -99,7 +100,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes: dict[str, np.ndarray] = {}
         seen: dict[tuple[str, bytes], int] = {}
-        for batch in batches:
+        for batch in (b.slice(start, HELD_ROWS) for b in batches for start in range(0, b.num_rows, HELD_ROWS)):
             langs, texts = np.array(batch.column(1).to_pylist(), object), np.array([*as_bytes(batch.column(0)), None], object)[:-1]
             for name in set(langs):
                 for block in blocks(texts[langs == name].tolist()):
@@ -155,7 +156,7 @@ def judge(
         own = shared.value
         place = {w: i for i, w in enumerate(own.common)}
         parts = []
-        for block in blocks(as_bytes(batch)):
+        for block in blocks(few_at_a_time(batch)):
             words = words_of(block)
             parts.append(text_counts(block, words))
             width = len(own.common) + 1

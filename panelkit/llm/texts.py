@@ -27,6 +27,12 @@ def as_bytes(batch: pa.Array) -> list[bytes]:
     return [t or b"" for t in batch.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()]
 
 
+def few_at_a_time(batch: pa.Array, rows: int = 500) -> Iterator[bytes]:
+    """The texts of ``as_bytes`` one by one, so that a large batch is never held a second time."""
+    for start in range(0, len(batch), rows):
+        yield from as_bytes(batch.slice(start, rows))
+
+
 def blocks(texts: Iterable[bytes], limit: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
     """Consecutive texts in lists of about ``limit`` bytes; a longer text stands alone."""
     block, size = [], 0

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -274,3 +275,12 @@ def test_quality_counts_and_verdicts(docs, spark):
     row = quality_rules.judge(odd, references).first()
     assert [row[c] for c in quality_rules.COUNTS] == [10, 17, 2, 1, 6]
     assert quality_rules.judge(odd, quality_rules.language_references(docs.limit(0))).count() == 1
+
+
+def test_counting_classes_needs_less_memory_than_the_texts():
+    texts = [b"ab, C 1\n" * 250] * 500
+    tracemalloc.start()
+    counts = quality_rules.class_counts(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.sum() == sum(map(len, texts)) and peak < 1_000_000
