@@ -65,9 +65,8 @@ def permutations(percent: int) -> np.ndarray:
 
 def lists_of(own: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The lists that a set is in."""
-    least = np.empty(len(factors), np.uint64)
-    for i, factor in enumerate(factors):
-        least[i] = (own * factor).min()
+    parts = [np.multiply.outer(factors, own[i : i + 1000]).min(axis=1) for i in range(0, len(own), 1000)]
+    least = np.minimum.reduce(parts)
     least = mixed(least + factors).reshape(-1, BAND)
     return mixed(least.sum(axis=1, dtype=np.uint64))
 
