@@ -1,7 +1,8 @@
 """Near copies by sketches against comparing all pairs, on texts made up for the test."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -67,6 +68,36 @@ def test_common_shingles_bring_few_texts_together():
     assert set(minhash.lists_of(rows[0], factors).tolist()) & set(minhash.lists_of(near, factors).tolist())
 
 
+def test_sets_of_many_lists_are_handed_on_once(spark):
+    """Sixty sets that are apart meet in fifty lists around the same copies."""
+    r = random.Random(3)
+    copies, others = range(100), range(100, 160)
+    lists = {v: [*copies, *r.sample(others, 40)] for v in range(1000, 1050)}
+    lists |= {v: [v, v + 1] for v in range(2000, 2100, 2)}  # and pairs on their own
+    groups = groups_of(spark, lists, {s: 0 for s in copies})
+    assert sum(map(len, groups.values())) == 160 + 100
+    assert met(lists.values()) <= met(groups.values())
+
+
+def test_lists_stay_apart_where_one_group_takes_more_comparisons(spark):
+    """Each list holds some of the copies and other sets of its own."""
+    lists = {v: [*range(v, v + 40), *range(10 * v, 10 * v + 30)] for v in range(1000, 2000, 40)}
+    groups = groups_of(spark, lists, {s: 1000 for s in range(1000, 2000)})
+    assert {k: sorted(v) for k, v in groups.items()} == lists
+
+
+def groups_of(spark, lists, roots):
+    members = spark.createDataFrame([(v, s) for v, sets in lists.items() for s in sets], "value long, set long")
+    groups = defaultdict(list)
+    for row in minhash._apart(members, spark.createDataFrame([*roots.items()], "node long, root long")).collect():
+        groups[row["group"]].append(row["set"])
+    return groups
+
+
+def met(groups):
+    return {pair for sets in groups for pair in combinations(sorted(sets), 2)}
+
+
 def test_odd_rows(spark):
     rows = [(1, "x y z", "", 0), (1, "x y z", "", 0), (None, "x y z", "", 0), (None, "p q", "", 0), (4, None, "", 0)]
     docs = spark.createDataFrame(rows, SCHEMA)
